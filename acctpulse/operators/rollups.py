@@ -51,22 +51,25 @@ def dated_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_date").isNotNull())
 
 
-_EVENT_PARTIALS = {
-    "total_events": F.count(F.lit(1)),
-    "meeting_count": F.count_if(F.col("event_type") == "Meeting"),
-    "webinar_count": F.count_if(F.col("event_type") == "Webinar"),
-    "total_duration_mins": F.sum("duration_mins"),
-    "_duration_n": F.count("duration_mins"),
-    "total_participants": F.sum("participants_count"),
-    "_participants_n": F.count("participants_count"),
-    "screen_share_usage_count": F.count_if("used_screen_share"),
-    "recording_usage_count": F.count_if("used_recording"),
-    "breakout_rooms_usage_count": F.count_if("used_breakout_rooms"),
-    "polling_usage_count": F.count_if("used_polling"),
-    "basic_meeting_count": F.count_if("is_basic_meeting"),
-    "first_event_date": F.min("event_date"),
-    "last_event_date": F.max("event_date"),
-}
+def _event_partials() -> dict:
+    """Per-(account, host) partial aggregates of the event metrics."""
+    return {
+        "total_events": F.count(F.lit(1)),
+        "meeting_count": F.count_if(F.col("event_type") == "Meeting"),
+        "webinar_count": F.count_if(F.col("event_type") == "Webinar"),
+        "total_duration_mins": F.sum("duration_mins"),
+        "_duration_n": F.count("duration_mins"),
+        "total_participants": F.sum("participants_count"),
+        "_participants_n": F.count("participants_count"),
+        "screen_share_usage_count": F.count_if("used_screen_share"),
+        "recording_usage_count": F.count_if("used_recording"),
+        "breakout_rooms_usage_count": F.count_if("used_breakout_rooms"),
+        "polling_usage_count": F.count_if("used_polling"),
+        "basic_meeting_count": F.count_if("is_basic_meeting"),
+        "first_event_date": F.min("event_date"),
+        "last_event_date": F.max("event_date"),
+    }
+
 
 _FINAL_MERGE = {
     "first_event_date": F.min,
@@ -89,12 +92,13 @@ def event_rollup(dated: DataFrame) -> DataFrame:
     map-side before shuffling, so a very large account costs one partial row
     per host and partition instead of a skewed count-distinct.
     """
+    partials = _event_partials()
     per_host = dated.groupBy("account_id", "user_id").agg(
-        *[e.alias(name) for name, e in _EVENT_PARTIALS.items()]
+        *[e.alias(name) for name, e in partials.items()]
     )
     merged = per_host.groupBy("account_id").agg(
         F.count("user_id").alias("unique_hosts"),
-        *[_FINAL_MERGE.get(name, F.sum)(name).alias(name) for name in _EVENT_PARTIALS],
+        *[_FINAL_MERGE.get(name, F.sum)(name).alias(name) for name in partials],
     )
     out = merged.select(
         "account_id",

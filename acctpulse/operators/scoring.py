@@ -16,12 +16,29 @@ from pyspark.sql import functions as F
 SCORE_TYPE = "decimal(18,2)"
 RISK_TYPE = "decimal(20,7)"
 
-util = F.col("seat_utilization_pct")
-basic = F.col("basic_meeting_pct")
-basic_only = F.col("is_basic_usage_only")
-events = F.col("total_events")
-seats = F.col("licensed_seats")
-plan = F.col("plan_type")
+
+def _util() -> Column:
+    return F.col("seat_utilization_pct")
+
+
+def _basic() -> Column:
+    return F.col("basic_meeting_pct")
+
+
+def _basic_only() -> Column:
+    return F.col("is_basic_usage_only")
+
+
+def _events() -> Column:
+    return F.col("total_events")
+
+
+def _seats() -> Column:
+    return F.col("licensed_seats")
+
+
+def _plan() -> Column:
+    return F.col("plan_type")
 
 
 def _is_true(c: Column) -> Column:
@@ -60,32 +77,35 @@ def severity_score() -> Column:
     any_unused = None
     for cond in unused_addon_conditions().values():
         any_unused = cond if any_unused is None else any_unused | cond
-    parts = [
-        F.when(_is_true(util < 50), 40).otherwise(0),
-        F.when(_is_true(basic_only), 30).otherwise(0),
-        F.when(any_unused, 10).otherwise(0),
-    ]
-    return (parts[0] + parts[1] + parts[2]).cast(SCORE_TYPE)
+    total = (
+        F.when(_is_true(_util() < 50), 40).otherwise(0)
+        + F.when(_is_true(_basic_only()), 30).otherwise(0)
+        + F.when(any_unused, 10).otherwise(0)
+    )
+    return total.cast(SCORE_TYPE)
 
 
 def revenue_at_risk() -> Column:
     """Monthly cost when util < 25 or basic_only; half of it when util < 50; else 0."""
     cost = F.col("monthly_cost")
     return (
-        F.when(_is_true(util < 25) | _is_true(basic_only), cost)
-        .when(_is_true(util < 50), cost * F.lit(Decimal("0.5")))
+        F.when(_is_true(_util() < 25) | _is_true(_basic_only()), cost)
+        .when(_is_true(_util() < 50), cost * F.lit(Decimal("0.5")))
         .otherwise(F.lit(0))
         .cast(RISK_TYPE)
     )
 
 
 def expansion_score() -> Column:
-    """Pro or Enterprise accounts with add-ons: seats, events, basic and util points (NULL seats give NULL)."""
-    eligible = _is_true(plan.isin("Enterprise", "Pro") & (F.col("total_addons") > 0))
-    seat_pts = F.when(seats > 200, 20).otherwise(F.expr("licensed_seats div 10"))
-    event_pts = F.when(events > 100, 20).otherwise(F.expr("total_events div 5"))
-    basic_pts = F.when(_is_true(basic > 80), 30).when(_is_true(basic > 50), 20).otherwise(10)
-    util_pts = F.when(_is_true(util < 25), 30).when(_is_true(util < 50), 20).otherwise(10)
+    """Pro or Enterprise accounts with add-ons: seat, event, basic and util points.
+
+    Seats and events divide toward zero; NULL seats make the sum NULL.
+    """
+    eligible = _is_true(_plan().isin("Enterprise", "Pro") & (F.col("total_addons") > 0))
+    seat_pts = F.when(_seats() > 200, 20).otherwise(F.expr("licensed_seats div 10"))
+    event_pts = F.when(_events() > 100, 20).otherwise(F.expr("total_events div 5"))
+    basic_pts = F.when(_is_true(_basic() > 80), 30).when(_is_true(_basic() > 50), 20).otherwise(10)
+    util_pts = F.when(_is_true(_util() < 25), 30).when(_is_true(_util() < 50), 20).otherwise(10)
     total = seat_pts + event_pts + basic_pts + util_pts
     return F.when(eligible, total).otherwise(F.lit(0)).cast(SCORE_TYPE)
 
@@ -93,9 +113,9 @@ def expansion_score() -> Column:
 def engagement_level() -> Column:
     """Inactive at 0 events, Low below 10, Medium below 50, else High."""
     return (
-        F.when(events == 0, "Inactive")
-        .when(events < 10, "Low")
-        .when(events < 50, "Medium")
+        F.when(_events() == 0, "Inactive")
+        .when(_events() < 10, "Low")
+        .when(_events() < 50, "Medium")
         .otherwise("High")
     )
 
@@ -103,9 +123,9 @@ def engagement_level() -> Column:
 def health_status() -> Column:
     """Critical, At Risk, Healthy or Moderate."""
     return (
-        F.when(_is_true((util < 25) & basic_only), "Critical")
-        .when(_is_true(F.col("is_underutilized_seats")) | _is_true(basic > 80), "At Risk")
-        .when(_is_true((util > 70) & ~basic_only), "Healthy")
+        F.when(_is_true((_util() < 25) & _basic_only()), "Critical")
+        .when(_is_true(F.col("is_underutilized_seats")) | _is_true(_basic() > 80), "At Risk")
+        .when(_is_true((_util() > 70) & ~_basic_only()), "Healthy")
         .otherwise("Moderate")
     )
 
@@ -113,11 +133,11 @@ def health_status() -> Column:
 def recommended_action() -> Column:
     """Re-engage, consolidate seats, train, upgrade, or monitor."""
     return (
-        F.when(_is_true(events == 0), "Re-engage - No Usage")
-        .when(_is_true(util < 30), "Consolidate Seats")
-        .when(_is_true(F.col("has_premium_features") & basic_only), "Feature Training")
-        .when(_is_true((plan == "Basic") & (events > 50)), "Upgrade to Pro")
-        .when(_is_true((plan == "Pro") & (seats > 200)), "Upgrade to Enterprise")
+        F.when(_is_true(_events() == 0), "Re-engage - No Usage")
+        .when(_is_true(_util() < 30), "Consolidate Seats")
+        .when(_is_true(F.col("has_premium_features") & _basic_only()), "Feature Training")
+        .when(_is_true((_plan() == "Basic") & (_events() > 50)), "Upgrade to Pro")
+        .when(_is_true((_plan() == "Pro") & (_seats() > 200)), "Upgrade to Enterprise")
         .otherwise("Monitor")
     )
 
