@@ -214,3 +214,301 @@ def engagement_level(spark: SparkSession, source_dir: str) -> DataFrame:
     from acctpulse.operators.scoring import engagement_level as level
 
     return usage.select("account_id", level().alias("engagement_level"))
+
+
+# ---------------------------------------------------------------- reports
+
+from acctpulse.functions import rules  # noqa: E402
+from acctpulse.functions.lists import addon_columns, feature_columns  # noqa: E402
+from acctpulse.functions.parse import bounded_decimal, bounded_int, parse_date  # noqa: E402
+from acctpulse.functions.text import canonical_label, clean_email, clean_name, ghost_flag  # noqa: E402
+from acctpulse.plans import audits, reports  # noqa: E402
+from acctpulse.sources.raw import read_all_raw  # noqa: E402
+
+
+def action_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts per recommended action."""
+    return reports.action_plan(scorecard(spark, source_dir))
+
+
+def portfolio_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annual revenue at risk and at-risk account counts over the portfolio."""
+    return reports.portfolio_risk(scorecard(spark, source_dir))
+
+
+def portfolio_seat_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean seat utilization over the portfolio."""
+    return reports.portfolio_seat_utilization(account_user_summary(spark, source_dir))
+
+
+def underutilized_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts using fewer than half of their seats."""
+    return reports.underutilized_accounts(account_user_summary(spark, source_dir))
+
+
+def revenue_at_risk_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue at risk per industry and health status."""
+    return reports.revenue_at_risk_by_industry(scorecard(spark, source_dir))
+
+
+def health_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts and mean utilization per plan and health status."""
+    return reports.health_by_plan(scorecard(spark, source_dir))
+
+
+def engagement_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts per engagement level and recommended action."""
+    return reports.engagement_distribution(scorecard(spark, source_dir))
+
+
+def unused_paid_addons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid add-ons that accounts do not use enough."""
+    return reports.unused_paid_addons(scorecard(spark, source_dir))
+
+
+def top_expansion_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 accounts with the highest expansion opportunity."""
+    return reports.top_expansion_accounts(scorecard(spark, source_dir))
+
+
+def top_revenue_at_risk_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 accounts with the most monthly revenue at risk."""
+    return reports.top_revenue_at_risk_accounts(scorecard(spark, source_dir))
+
+
+def industry_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Utilization, adoption and premium share per industry."""
+    return reports.industry_benchmarks(scorecard(spark, source_dir))
+
+
+def monthly_account_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meetings, hosts, minutes and basic share per account and month."""
+    return reports.monthly_account_usage(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+
+
+def subscription_starts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New subscriptions per start month, plan and status."""
+    return reports.subscription_starts_by_month(clean_subscriptions(spark, source_dir))
+
+
+def top_hosts_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three busiest hosts of every account."""
+    return reports.top_hosts_per_account(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+
+
+def late_event_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meetings that reached the platform more than a day late, per account."""
+    events = staging.clean_events_with_arrival(read_raw(spark, source_dir, "raw_events"))
+    return reports.late_event_arrivals(clean_accounts(spark, source_dir), events)
+
+
+def undated_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned meetings without a usable date, per account."""
+    return reports.undated_events(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+
+
+def approx_unique_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct hosts per account id."""
+    return reports.approx_unique_hosts(clean_events(spark, source_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile meeting length per account."""
+    return reports.approx_duration_quantiles(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+
+
+def approx_utilization_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of seat utilization over the portfolio."""
+    return reports.approx_utilization_quantiles(account_user_summary(spark, source_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+def sentinel_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Placeholder texts per raw table, column and value."""
+    return audits.sentinel_nulls(read_all_raw(spark, source_dir))
+
+
+def cleaned_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows collapsing after cleaning and ids left on several rows, per child table."""
+    raw = read_all_raw(spark, source_dir)
+    parts = [
+        audits.cleaned_duplicate_rows(
+            raw["raw_users"], staging.clean_user_columns(), staging.CLEAN_USER_COLUMNS, "user_id", "raw_users"
+        ),
+        audits.cleaned_duplicate_rows(
+            raw["raw_subscriptions"], staging.clean_subscription_columns(), staging.CLEAN_SUBSCRIPTION_COLUMNS,
+            "subscription_id", "raw_subscriptions",
+        ),
+        audits.cleaned_duplicate_rows(
+            raw["raw_events"], staging.clean_event_columns(), staging.CLEAN_EVENT_COLUMNS, "event_id", "raw_events"
+        ),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def padded_key_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Padded reference keys and how many match only after trimming."""
+    raw = read_all_raw(spark, source_dir)
+    account_ids = staging.clean_accounts(raw["raw_accounts"]).select(F.col("account_id").alias("_ref"))
+    user_ids = staging.clean_users(raw["raw_users"]).select(F.col("user_id").alias("_ref")).distinct()
+    return audits.padded_key_repairs(raw, account_ids, user_ids)
+
+
+def ghost_user_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ghost users of known accounts, for an activation campaign."""
+    return audits.ghost_user_list(clean_accounts(spark, source_dir), clean_users(spark, source_dir))
+
+
+def event_resend_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact copies and resends among raw meeting rows."""
+    return audits.event_resend_audit(read_raw(spark, source_dir, "raw_events"))
+
+
+def account_duplicate_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account ids on several raw records and the record that won."""
+    return audits.account_duplicate_resolution(read_raw(spark, source_dir, "raw_accounts"))
+
+
+def quarantine_invalid_keys(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Write raw rows with unusable ids to a quarantine folder and count them per table and id text."""
+    out = quarantine_dir or sinks.workspace(spark, "quarantine", source_dir)
+    stored = {}
+    for table, rows in audits.quarantined_rows(read_all_raw(spark, source_dir)).items():
+        stored[table] = sinks.publish_table(spark, rows, os.path.join(out, table))
+    return audits.quarantine_counts(stored)
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows whose account matches no clean account."""
+    children = {
+        "clean_users": clean_users(spark, source_dir),
+        "clean_subscriptions": clean_subscriptions(spark, source_dir),
+        "clean_events": clean_events(spark, source_dir),
+    }
+    return audits.orphan_references(clean_accounts(spark, source_dir).select("account_id"), children)
+
+
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls, blanks, placeholders, padding and distinct values of every raw column."""
+    return audits.raw_column_profile(read_all_raw(spark, source_dir))
+
+
+def staging_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, rejected, deduplicated and kept per raw table."""
+    raw = read_all_raw(spark, source_dir)
+    cleaned = {raw_name: clean(raw[raw_name]) for raw_name, clean in staging.STAGING_VIEWS.values()}
+    return audits.staging_row_audit(raw, cleaned)
+
+
+def dedup_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account records through deduplication: raw rows, valid ids, distinct accounts."""
+    raw = read_raw(spark, source_dir, "raw_accounts")
+    from acctpulse.functions.text import is_valid_key
+
+    valid = is_valid_key(F.col("account_id"))
+    return raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(valid).alias("valid_id_rows"),
+        F.count_distinct(F.when(valid, F.trim(F.col("account_id")))).alias("distinct_accounts"),
+    )
+
+
+# ---------------------------------------------------------------- rule tables
+
+def clean_account_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw account name and its title-cased form."""
+    raw = read_raw(spark, source_dir, "raw_accounts")
+    return audits.value_mapping(
+        raw, "account_name", "raw_account_name", {"account_name": clean_name(F.col("account_name"))}, False
+    )
+
+
+def _label_job(table: str, column: str, synonyms, placeholders=rules.LABEL_PLACEHOLDERS):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        raw = read_raw(spark, source_dir, table)
+        label = canonical_label(F.col(column), synonyms, placeholders)
+        return audits.value_mapping(raw, column, f"raw_{column}", {column: label}, True)
+
+    job.__name__ = f"canonical_{column}"
+    job.__doc__ = f"Each distinct raw {column} of {table}, its canonical value and its row count."
+    return job
+
+
+canonical_industry = _label_job("raw_accounts", "industry", rules.INDUSTRY_SYNONYMS, rules.INDUSTRY_PLACEHOLDERS)
+canonical_role = _label_job("raw_users", "role", rules.ROLE_SYNONYMS)
+canonical_plan = _label_job("raw_subscriptions", "plan_type", rules.PLAN_SYNONYMS)
+canonical_status = _label_job("raw_subscriptions", "status", rules.STATUS_SYNONYMS)
+canonical_event_type = _label_job("raw_events", "event_type", rules.EVENT_TYPE_SYNONYMS)
+
+DATE_COLUMNS = (
+    ("raw_accounts", "created_at"),
+    ("raw_users", "created_at"),
+    ("raw_users", "last_active_date"),
+    ("raw_subscriptions", "start_date"),
+    ("raw_events", "event_date"),
+)
+
+
+def _values(spark, source_dir, columns):
+    return audits.multi_column_values(
+        [(table, read_raw(spark, source_dir, table), column) for table, column in columns]
+    )
+
+
+def normalize_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw date text per column and the date it parses to."""
+    values = _values(spark, source_dir, DATE_COLUMNS)
+    return values.select("source_column", "raw_value", parse_date(F.col("raw_value")).alias("parsed_date"))
+
+
+INTEGER_COLUMNS = {
+    "raw_accounts.account_size": rules.MAX_ACCOUNT_SEATS,
+    "raw_events.participants_count": rules.MAX_PARTICIPANTS,
+}
+
+
+def bounded_integers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw seat or participant count and its bounded integer value."""
+    values = _values(spark, source_dir, [tuple(k.split(".")) for k in INTEGER_COLUMNS])
+    value = None
+    for column, upper in INTEGER_COLUMNS.items():
+        parsed = bounded_int(F.col("raw_value"), upper)
+        cond = F.col("source_column") == column
+        value = F.when(cond, parsed) if value is None else value.when(cond, parsed)
+    return values.select("source_column", "raw_value", value.alias("value"))
+
+
+def bounded_decimals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw cost or duration and its bounded decimal value."""
+    values = _values(spark, source_dir, [("raw_subscriptions", "monthly_cost"), ("raw_events", "duration_mins")])
+    return values.select("source_column", "raw_value", bounded_decimal(F.col("raw_value")).alias("value"))
+
+
+def clean_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw email and its validated form."""
+    raw = read_raw(spark, source_dir, "raw_users")
+    return audits.value_mapping(raw, "email", "raw_email", {"email": clean_email(F.col("email"))}, False)
+
+
+def flag_ghost_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw last-active text and whether it marks a ghost user."""
+    raw = read_raw(spark, source_dir, "raw_users")
+    return audits.value_mapping(
+        raw, "last_active_date", "raw_last_active_date",
+        {"is_ghost_user": ghost_flag(F.col("last_active_date"))}, False,
+    )
+
+
+def normalize_addons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw add-on list, its normalized text and the three add-on flags."""
+    raw = read_raw(spark, source_dir, "raw_subscriptions")
+    return audits.value_mapping(raw, "add_ons", "raw_add_ons", addon_columns(F.col("add_ons")), False)
+
+
+def normalize_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw feature list, its normalized text, feature flags and the basic flag."""
+    raw = read_raw(spark, source_dir, "raw_events")
+    return audits.value_mapping(
+        raw, "features_used", "raw_features_used", feature_columns(F.col("features_used")), False
+    )
