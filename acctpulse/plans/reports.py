@@ -25,7 +25,7 @@ def action_plan(card: DataFrame) -> DataFrame:
 def portfolio_risk(card: DataFrame) -> DataFrame:
     """Annual revenue at risk and the number and share of accounts at risk under two readings."""
     agg = card.agg(
-        (F.sum("revenue_at_risk") * 12).cast("decimal(38,7)").alias("annual_revenue_at_risk"),
+        (F.sum("revenue_at_risk") * F.lit(12).cast("decimal(2,0)")).cast("decimal(38,7)").alias("annual_revenue_at_risk"),
         F.count(F.lit(1)).alias("total_accounts"),
         F.count_if(F.col("revenue_at_risk") > 0).alias("accounts_with_revenue_at_risk"),
         F.count_if(F.col("account_health_status").isin(*POOR_HEALTH)).alias("accounts_in_poor_health"),
