@@ -20,9 +20,20 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its explicit schema (no inference)."""
-    return spark.read.schema(raw_schema(name)).parquet(table_path(source_dir, name))
+def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one raw table with its explicit schema (no inference).
+
+    A delivery written as fewer splits than the cluster has cores (one large
+    row group, say) would run all cleaning in a few tasks; with ``spread`` it
+    is dealt round-robin over the default parallelism first.  Large deliveries
+    already arrive as many splits and are left as they are.
+    """
+    df = spark.read.schema(raw_schema(name)).parquet(table_path(source_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def read_all_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
