@@ -236,7 +236,7 @@ def undated_events(accounts: DataFrame, events: DataFrame) -> DataFrame:
     return known.where(F.col("undated_events") > 0)
 
 
-def approx_unique_hosts(events: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_unique_hosts(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct hosts per account id from a mergeable HLL sketch.
 
     The sketch counts exactly while small and stays within a few percent
@@ -244,7 +244,10 @@ def approx_unique_hosts(events: DataFrame, lg_k: int = 12) -> DataFrame:
     sketch per partition.
     """
     dated = rollups.dated_events(events)
-    sketches = dated.groupBy("account_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
+    # The sketch skips empty strings, but '' is a host id like any other:
+    # a fixed prefix keeps ids distinct and makes every non-NULL id countable.
+    host = F.concat(F.lit("#"), F.col("user_id"))
+    sketches = dated.groupBy("account_id").agg(F.hll_sketch_agg(host, lg_k).alias("_sketch"))
     return sketches.select("account_id", F.hll_sketch_estimate("_sketch").alias("approx_unique_hosts"))
 
 
