@@ -24,3 +24,10 @@ def rounded_ratio(numer: str, denom: str, multiplier: int = 1) -> Column:
         f"CASE WHEN ({denom}) > 0 THEN "
         f"CAST(CAST({hundredths} AS DECIMAL(20,0)) * 0.01 AS {RATIO_TYPE}) END"
     )
+
+
+def utc_date(c: str) -> Column:
+    """Calendar date of a timestamp column in UTC, whatever the session time zone."""
+    day = 86400 * 1000000
+    micros = f"unix_micros({c})"
+    return F.expr(f"date_from_unix_date(CAST(({micros} - pmod({micros}, {day})) div {day} AS INT))")

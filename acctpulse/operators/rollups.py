@@ -84,23 +84,28 @@ PCT_COLUMNS = {
 }
 
 
-def event_rollup(dated: DataFrame) -> DataFrame:
-    """All event metrics per account id, in two aggregations.
+def host_partials(dated: DataFrame) -> DataFrame:
+    """Event metric partials per (account_id, user_id); they add up across batches."""
+    partials = _event_partials()
+    return dated.groupBy("account_id", "user_id").agg(*[e.alias(name) for name, e in partials.items()])
 
-    The first groups by (account_id, user_id) and so also yields the distinct
-    hosts; the second merges those partials per account.  Both aggregate
-    map-side before shuffling, so a very large account costs one partial row
-    per host and partition instead of a skewed count-distinct.
+
+def merge_host_partials(partials: DataFrame, regroup: bool = False) -> DataFrame:
+    """Per-account event metrics from per-host partials.
+
+    With ``regroup`` the partials may hold several rows per (account, host),
+    as when they come from several batches; they are summed first.
     """
-    partials = _event_partials()
-    per_host = dated.groupBy("account_id", "user_id").agg(
-        *[e.alias(name) for name, e in partials.items()]
-    )
-    merged = per_host.groupBy("account_id").agg(
+    names = list(_event_partials())
+    if regroup:
+        partials = partials.groupBy("account_id", "user_id").agg(
+            *[_FINAL_MERGE.get(n, F.sum)(n).alias(n) for n in names]
+        )
+    merged = partials.groupBy("account_id").agg(
         F.count("user_id").alias("unique_hosts"),
-        *[_FINAL_MERGE.get(name, F.sum)(name).alias(name) for name in partials],
+        *[_FINAL_MERGE.get(n, F.sum)(n).alias(n) for n in names],
     )
-    out = merged.select(
+    return merged.select(
         "account_id",
         "total_events",
         "unique_hosts",
@@ -119,4 +124,14 @@ def event_rollup(dated: DataFrame) -> DataFrame:
         "first_event_date",
         "last_event_date",
     )
-    return out
+
+
+def event_rollup(dated: DataFrame) -> DataFrame:
+    """All event metrics per account id, in two aggregations.
+
+    The first groups by (account_id, user_id) and so also yields the distinct
+    hosts; the second merges those partials per account.  Both aggregate
+    map-side before shuffling, so a very large account costs one partial row
+    per host and partition instead of a skewed count-distinct.
+    """
+    return merge_host_partials(host_partials(dated))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctpulse.functions.arith import rounded_ratio
+from acctpulse.functions.arith import rounded_ratio, utc_date
 from acctpulse.operators import rollups
 from acctpulse.operators.scoring import unused_addon_conditions
 
@@ -202,13 +202,6 @@ def top_hosts_per_account(accounts: DataFrame, events: DataFrame, per_account: i
     return ranked.select("account_id", "rank_no", "user_id", "events")
 
 
-def utc_date(c: str):
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    day = 86400 * 1000000
-    micros = f"unix_micros({c})"
-    return F.expr(f"date_from_unix_date(CAST(({micros} - pmod({micros}, {day})) div {day} AS INT))")
-
-
 def late_event_arrivals(accounts: DataFrame, events_with_arrival: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per clean account: meetings that arrived more than a day late, and the worst delay."""
     dated = rollups.dated_events(events_with_arrival)
@@ -276,3 +269,22 @@ def approx_utilization_quantiles(user_summary: DataFrame, accuracy: int = 10000)
         "accounts_measured",
         *[F.col("_q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(("p25", "p50", "p75", "p90"))],
     )
+
+
+def daily_usage(events_with_arrival: DataFrame, close_after_days: int = 8) -> DataFrame:
+    """Daily meeting counts by type over meetings that arrived before their day closed.
+
+    A meeting is on time when its first arrival is before 00:00 UTC of
+    event_date + ``close_after_days``.  The batch counterpart of the
+    streaming job, for backfills and checks.
+    """
+    dated = rollups.dated_events(events_with_arrival)
+    timely = dated.where(utc_date("arrived_at") < F.date_add(F.col("event_date"), close_after_days))
+    per_account = timely.groupBy("event_date", "event_type", "account_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("duration_mins").alias("_minutes")
+    )
+    return per_account.groupBy("event_date", "event_type").agg(
+        F.sum("_n").alias("events"),
+        F.sum("_minutes").cast("decimal(28,6)").alias("total_duration_mins"),
+        F.count("account_id").alias("accounts"),
+    )

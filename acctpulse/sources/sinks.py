@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _WORKSPACE_ROOT = "acctpulse"
 
@@ -44,3 +45,46 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Store a table by full overwrite and read it back, cutting the lineage."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
+    """Write the output of one batch under ``batch_id=<id>``, replacing only that batch's files.
+
+    Rerunning a batch after a failure rewrites exactly what its first attempt
+    wrote, so batch outputs are idempotent.
+    """
+    (
+        df.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", *partition_by)
+        .parquet(path)
+    )
+
+
+def read_batches_before(spark: SparkSession, path: str, schema, batch_id: int | None) -> DataFrame:
+    """Rows written by batches before ``batch_id`` (all batches when None); empty if none yet."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    full = schema
+    if "batch_id" not in schema.fieldNames():
+        full = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(path)
+    return df if batch_id is None else df.where(F.col("batch_id") < batch_id)
+
+
+def latest_per_key(df: DataFrame, keys) -> DataFrame:
+    """The row of the highest batch_id per key (a key-value table kept as an append-only change log)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
