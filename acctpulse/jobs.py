@@ -512,3 +512,18 @@ def normalize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.value_mapping(
         raw, "features_used", "raw_features_used", feature_columns(F.col("features_used")), False
     )
+
+
+# ---------------------------------------------------------------- late arrivals
+
+from acctpulse.plans import late_arrivals  # noqa: E402
+
+
+def health_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose health changed after the meetings that arrived past the default cutoff."""
+    return late_arrivals.health_status_transitions(spark, source_dir)
+
+
+def monthly_late_arrival_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly usage rows changed by meetings that arrived past the default cutoff."""
+    return late_arrivals.monthly_late_arrival_rebuild(spark, source_dir)

@@ -1,0 +1,40 @@
+"""DuckDB SQL for the cutoff-based jobs, used to check the Spark jobs."""
+
+from __future__ import annotations
+
+from acctpulse.plans.scorecard_sql import scorecard_ctes_variant
+
+CUTOFF_SQL = "TIMESTAMPTZ '2024-10-01 00:00:00+00'"
+_BEFORE = f"(SELECT * FROM raw_events WHERE ingested_at < {CUTOFF_SQL}) AS raw_events"
+
+HEALTH_STATUS_TRANSITIONS_SQL = f"""WITH {scorecard_ctes_variant(_BEFORE, '_b')},
+{scorecard_ctes_variant('raw_events', '_a')}
+SELECT b.account_id, b.account_health_status AS status_before, a.account_health_status AS status_after,
+    b.total_events AS events_before, a.total_events AS events_after
+FROM scorecard_b b JOIN scorecard_a a ON b.account_id = a.account_id
+WHERE b.account_health_status IS DISTINCT FROM a.account_health_status"""
+
+
+def _monthly(suffix: str) -> str:
+    return f"""monthly{suffix} AS (
+    SELECT account_id, CAST(date_trunc('month', event_date) AS DATE) AS month,
+        count(*) AS total_events, count(DISTINCT user_id) AS unique_hosts,
+        CAST(sum(duration_mins) AS DECIMAL(28,6)) AS total_duration_mins,
+        count(*) FILTER (WHERE is_basic_meeting) AS basic_n
+    FROM stg_events{suffix}
+    WHERE event_date IS NOT NULL AND account_id IN (SELECT account_id FROM stg_accounts{suffix})
+    GROUP BY account_id, CAST(date_trunc('month', event_date) AS DATE)
+)"""
+
+
+MONTHLY_LATE_ARRIVAL_REBUILD_SQL = f"""WITH {scorecard_ctes_variant(_BEFORE, '_b')},
+{scorecard_ctes_variant('raw_events', '_a')},
+{_monthly('_b')},
+{_monthly('_a')}
+SELECT a.account_id, a.month, coalesce(b.total_events, 0) AS events_before, a.total_events AS events_after
+FROM monthly_a a LEFT JOIN monthly_b b ON a.account_id = b.account_id AND a.month = b.month
+WHERE b.account_id IS NULL
+    OR a.total_events IS DISTINCT FROM b.total_events
+    OR a.unique_hosts IS DISTINCT FROM b.unique_hosts
+    OR a.total_duration_mins IS DISTINCT FROM b.total_duration_mins
+    OR a.basic_n * b.total_events IS DISTINCT FROM b.basic_n * a.total_events"""
