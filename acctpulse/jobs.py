@@ -527,3 +527,14 @@ def health_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame
 def monthly_late_arrival_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly usage rows changed by meetings that arrived past the default cutoff."""
     return late_arrivals.monthly_late_arrival_rebuild(spark, source_dir)
+
+
+# ---------------------------------------------------------------- account links
+
+from acctpulse.plans import links  # noqa: E402
+
+
+def email_domain_account_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of accounts connected by users sharing an email domain."""
+    accounts = clean_accounts(spark, source_dir)
+    return links.email_domain_account_links(accounts, clean_users(spark, source_dir))
