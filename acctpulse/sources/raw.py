@@ -52,8 +52,8 @@ def load_raw_csv(
     Padding, case, sentinels and quoted commas, quotes and line breaks are kept.
     A quoted empty field stays '' and an unquoted empty field is NULL (or ''
     when ``blank_as_null`` is false).  Returns ``(rows, rejected)``: rows whose
-    field count differs from the header are set aside in ``rejected`` with
-    their raw line instead of being padded or cut.
+    field count differs from the header are set aside in ``rejected``, with
+    their raw line in ``raw_line``, instead of being padded or cut.
     """
     schema = text_schema(columns).add(CORRUPT_COLUMN, "string")
     reader = (
@@ -71,13 +71,13 @@ def load_raw_csv(
     )
     reader = reader.option("nullValue", _UNUSED_NULL_TOKEN if blank_as_null else "")
     parsed = reader.csv(path)
-    # Spark only materialises the corrupt-record column when it is requested
-    # together with the data, so cache-free filtering needs both projections.
     good = parsed.where(F.col(CORRUPT_COLUMN).isNull()).select(*columns)
     if not blank_as_null:
         good = good.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+    # Spark reads the corrupt-record column only together with data columns,
+    # so rejected rows keep their partly parsed fields next to the raw line.
     rejected = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        F.col(CORRUPT_COLUMN).alias("raw_line")
+        *columns, F.col(CORRUPT_COLUMN).alias("raw_line")
     )
     return good, rejected
 
