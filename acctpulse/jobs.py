@@ -538,3 +538,21 @@ def email_domain_account_links(spark: SparkSession, source_dir: str) -> DataFram
     """Groups of accounts connected by users sharing an email domain."""
     accounts = clean_accounts(spark, source_dir)
     return links.email_domain_account_links(accounts, clean_users(spark, source_dir))
+
+
+# ---------------------------------------------------------------- learned views
+
+from acctpulse.plans import models  # noqa: E402
+
+
+def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts clustered by usage, seats and spend."""
+    return models.usage_segments(scorecard(spark, source_dir))
+
+
+def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancellation risk of every account from a model trained on usage and seat figures."""
+    accounts = clean_accounts(spark, source_dir)
+    labels = models.cancellation_labels(accounts, clean_subscriptions(spark, source_dir))
+    scored, _ = models.cancellation_risk(scorecard(spark, source_dir), labels)
+    return scored
