@@ -166,10 +166,12 @@ def build_account_scorecard(
     """Full rebuild: raw tables -> staging views -> stored rollups -> stored scorecard.
 
     The four cleaned tables are published as temporary views ``stg_*``, each
-    row stamped with the same load time.  The three per-account rollups and
-    the scorecard are written by full overwrite under ``output_dir`` (by
-    default a folder of the shared workspace for this delivery), so a rerun
-    replaces every output.  Returns the stored scorecard.
+    row stamped with the same load time.  The raw tables are cleaned and
+    rolled up once into a wide per-account profile, stored under
+    ``output_dir`` (by default a folder of the shared workspace for this
+    delivery); the three per-account summaries and the scorecard are
+    projections of it, each stored by full overwrite, so a rerun replaces
+    every output.  Returns the stored scorecard.
     """
     out = output_dir or sinks.workspace(spark, "scorecard", source_dir)
     at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -177,17 +179,17 @@ def build_account_scorecard(
     for view, (raw_name, clean) in staging.STAGING_VIEWS.items():
         table = staging.stamp_load_time(clean(read_raw(spark, source_dir, raw_name)), at)
         staged[view] = sinks.publish_view(table, view).drop(staging.LOAD_TIME_COLUMN)
-    accounts = staged["stg_accounts"]
-    stored = {
-        "int_account_user_summary": summaries.account_user_summary(accounts, staged["stg_users"]),
-        "int_account_subscription_features": summaries.account_subscription_features(
-            accounts, staged["stg_subscriptions"]
-        ),
-        "int_account_event_usage": summaries.account_event_usage(accounts, staged["stg_events"]),
-    }
-    for name, df in stored.items():
-        stored[name] = sinks.publish_table(spark, df, os.path.join(out, name))
-    card = sc.account_scorecard(*stored.values())
+    profile = summaries.account_profile(
+        staged["stg_accounts"], staged["stg_users"], staged["stg_subscriptions"], staged["stg_events"]
+    )
+    profile = sinks.publish_table(spark, profile, os.path.join(out, "account_profile"))
+    for name, columns in (
+        ("int_account_user_summary", summaries.USER_SUMMARY_COLUMNS),
+        ("int_account_subscription_features", summaries.SUBSCRIPTION_FEATURE_COLUMNS),
+        ("int_account_event_usage", summaries.EVENT_USAGE_COLUMNS),
+    ):
+        sinks.publish_table(spark, profile.select(*columns), os.path.join(out, name))
+    card = sc.scorecard_from_profile(profile)
     return sinks.publish_table(spark, card, os.path.join(out, "fct_account_utilization"))
 
 

@@ -102,11 +102,13 @@ def refresh_scorecard(spark: SparkSession, state_dir: str, batch_id: int, raw: d
     users = _touching(state["users"], touched).drop("batch_id").distinct()
     subs = _touching(state["subscriptions"], touched).drop("batch_id").distinct()
     metrics = rollups.merge_host_partials(_touching(state["partials"], touched).drop("batch_id"), regroup=True)
-    card = sc.account_scorecard(
-        summaries.account_user_summary(accounts, users),
-        summaries.account_subscription_features(accounts, subs),
-        summaries.attach_event_usage(accounts, metrics),
+    profile = summaries.account_profile_from_rollups(
+        accounts,
+        rollups.user_rollup(users),
+        rollups.subscription_rollup(rollups.active_subscriptions(subs)),
+        metrics,
     )
+    card = sc.scorecard_from_profile(profile)
     stored = _touching(current_scorecard(spark, state_dir, before=batch_id), touched)
     sinks.write_batch_partition(card.subtract(stored), p["scorecard"], batch_id)
     marker = spark.createDataFrame([("done",)], "done string")

@@ -45,15 +45,19 @@ def account_scorecard(user_summary: DataFrame, subscription_features: DataFrame,
     return score_accounts(account_profile(user_summary, subscription_features, event_usage))
 
 
+def scorecard_from_profile(profile: DataFrame) -> DataFrame:
+    """Scorecard from a wide account profile holding every summary column."""
+    return score_accounts(profile.select(*IDENTITY, *SEATS, *SUBSCRIPTION, *USAGE, *FEATURES))
+
+
 def scorecard_from_clean(accounts, users, subscriptions, events) -> DataFrame:
-    """Scorecard straight from the four cleaned tables, as one lazy plan."""
+    """Scorecard straight from the four cleaned tables, as one lazy plan.
+
+    Accounts are joined once to the three rollups.
+    """
     from acctpulse.plans import summaries
 
-    return account_scorecard(
-        summaries.account_user_summary(accounts, users),
-        summaries.account_subscription_features(accounts, subscriptions),
-        summaries.account_event_usage(accounts, events),
-    )
+    return scorecard_from_profile(summaries.account_profile(accounts, users, subscriptions, events))
 
 
 def select_score(scorecard: DataFrame, column: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Per-account summaries: users and seats, subscriptions and add-ons, meeting usage.
 
-Each summary joins clean accounts (left) to one child rollup on account_id.
+Each summary joins clean accounts (left) to child rollups on account_id.
 Both sides are unique on the key, so every summary has exactly one row per
 clean account; child rows whose account_id matches no account drop out here.
 No side is forced to broadcast: both grow with the number of accounts, and
 AQE switches to a broadcast join at run time when a side turns out small.
+
+The column rules are kept as expression lists over the joined rows, so the
+scorecard can join accounts once to all three rollups and reuse them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctpulse.functions import rules
@@ -21,51 +24,11 @@ USER_SUMMARY_COLUMNS = (
     "total_users", "active_users", "ghost_users", "most_recent_user_activity",
     "seat_utilization_pct", "is_underutilized_seats",
 )
-
-
-def account_user_summary(accounts: DataFrame, users: DataFrame) -> DataFrame:
-    """Users, active and ghost users, latest activity, seat utilization and the underuse flag."""
-    joined = accounts.join(rollups.user_rollup(users), "account_id", "left")
-    return joined.select(
-        "account_id",
-        "account_name",
-        "industry",
-        F.col("created_at").alias("account_created_at"),
-        F.col("account_size").alias("licensed_seats"),
-        F.coalesce("total_users", F.lit(0)).alias("total_users"),
-        F.coalesce("active_users", F.lit(0)).alias("active_users"),
-        F.coalesce("ghost_users", F.lit(0)).alias("ghost_users"),
-        "most_recent_user_activity",
-    ).select(
-        *USER_SUMMARY_COLUMNS[:-2],
-        rounded_ratio("active_users", "licensed_seats", 100).alias("seat_utilization_pct"),
-        F.coalesce(
-            (F.col("licensed_seats") > 0) & (F.col("active_users") * 2 < F.col("licensed_seats")),
-            F.lit(False),
-        ).alias("is_underutilized_seats"),
-    )
-
-
-def account_subscription_features(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Plan, cost, start date and add-ons from active subscriptions, and the premium flag."""
-    rolled = rollups.subscription_rollup(rollups.active_subscriptions(subscriptions))
-    joined = accounts.join(rolled, "account_id", "left")
-    plan = F.coalesce("plan_type", F.lit(rules.NO_PLAN_LABEL))
-    flags = [F.coalesce(f, F.lit(False)).alias(f) for f in rollups.ADDON_FLAGS]
-    total = F.coalesce("total_addons", F.lit(0)).cast("int")
-    return joined.select(
-        "account_id",
-        "account_name",
-        "industry",
-        F.col("account_size").alias("licensed_seats"),
-        plan.alias("plan_type"),
-        "monthly_cost",
-        "subscription_start_date",
-        *flags,
-        total.alias("total_addons"),
-        ((plan == "Enterprise") | (total > 0)).alias("has_premium_features"),
-    )
-
+SUBSCRIPTION_FEATURE_COLUMNS = (
+    "account_id", "account_name", "industry", "licensed_seats", "plan_type", "monthly_cost",
+    "subscription_start_date", "has_webinar_addon", "has_large_meeting_addon",
+    "has_cloud_recording_addon", "total_addons", "has_premium_features",
+)
 
 EVENT_ZERO_DEFAULTS = {
     "total_events": "bigint",
@@ -86,26 +49,121 @@ EVENT_ZERO_DEFAULTS = {
     "breakout_rooms_usage_pct": "decimal(18,2)",
     "basic_meeting_pct": "decimal(18,2)",
 }
+EVENT_USAGE_COLUMNS = (
+    "account_id", "account_name", "industry", "licensed_seats", *EVENT_ZERO_DEFAULTS,
+    "first_event_date", "last_event_date", "is_basic_usage_only",
+)
+
+
+def account_columns() -> dict[str, Column]:
+    """Columns taken from the clean account row."""
+    return {
+        "account_id": F.col("account_id"),
+        "account_name": F.col("account_name"),
+        "industry": F.col("industry"),
+        "account_created_at": F.col("created_at"),
+        "licensed_seats": F.col("account_size"),
+    }
+
+
+def user_columns() -> dict[str, Column]:
+    """Seat and user columns over accounts joined to ``rollups.user_rollup``."""
+    active = "coalesce(active_users, 0)"
+    return {
+        "total_users": F.coalesce("total_users", F.lit(0)).alias("total_users"),
+        "active_users": F.expr(active),
+        "ghost_users": F.coalesce("ghost_users", F.lit(0)),
+        "most_recent_user_activity": F.col("most_recent_user_activity"),
+        "seat_utilization_pct": rounded_ratio(active, "account_size", 100),
+        "is_underutilized_seats": F.coalesce(
+            (F.col("account_size") > 0) & (F.expr(active) * 2 < F.col("account_size")), F.lit(False)
+        ),
+    }
+
+
+def subscription_columns() -> dict[str, Column]:
+    """Plan and add-on columns over accounts joined to ``rollups.subscription_rollup``."""
+    plan = F.coalesce("plan_type", F.lit(rules.NO_PLAN_LABEL))
+    total = F.coalesce("total_addons", F.lit(0)).cast("int")
+    cols = {
+        "plan_type": plan,
+        "monthly_cost": F.col("monthly_cost"),
+        "subscription_start_date": F.col("subscription_start_date"),
+    }
+    cols.update({f: F.coalesce(f, F.lit(False)) for f in rollups.ADDON_FLAGS})
+    cols["total_addons"] = total
+    cols["has_premium_features"] = (plan == "Enterprise") | (total > 0)
+    return cols
+
+
+def event_columns() -> dict[str, Column]:
+    """Usage columns over accounts joined to ``rollups.event_rollup``: missing metrics are 0."""
+    cols = {c: F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t) for c, t in EVENT_ZERO_DEFAULTS.items()}
+    cols["first_event_date"] = F.col("first_event_date")
+    cols["last_event_date"] = F.col("last_event_date")
+    cols["is_basic_usage_only"] = F.coalesce(F.col("basic_meeting_pct"), F.lit(0)) >= 90
+    return cols
+
+
+def _project(joined: DataFrame, names, *groups: dict[str, Column]) -> DataFrame:
+    available: dict[str, Column] = {}
+    for group in groups:
+        available.update(group)
+    return joined.select(*[available[n].alias(n) for n in names])
+
+
+def account_user_summary(accounts: DataFrame, users: DataFrame) -> DataFrame:
+    """Users, active and ghost users, latest activity, seat utilization and the underuse flag."""
+    joined = accounts.join(rollups.user_rollup(users), "account_id", "left")
+    return _project(joined, USER_SUMMARY_COLUMNS, account_columns(), user_columns())
+
+
+def account_subscription_features(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Plan, cost, start date and add-ons from active subscriptions, and the premium flag."""
+    rolled = rollups.subscription_rollup(rollups.active_subscriptions(subscriptions))
+    joined = accounts.join(rolled, "account_id", "left")
+    return _project(joined, SUBSCRIPTION_FEATURE_COLUMNS, account_columns(), subscription_columns())
 
 
 def attach_event_usage(accounts: DataFrame, event_metrics: DataFrame) -> DataFrame:
     """Join per-account event metrics to accounts; missing metrics become 0, dates stay NULL."""
     joined = accounts.join(event_metrics, "account_id", "left")
-    defaulted = [
-        F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c) for c, t in EVENT_ZERO_DEFAULTS.items()
-    ]
-    return joined.select(
-        "account_id",
-        "account_name",
-        "industry",
-        F.col("account_size").alias("licensed_seats"),
-        *defaulted,
-        "first_event_date",
-        "last_event_date",
-        (F.coalesce(F.col("basic_meeting_pct"), F.lit(0)) >= 90).alias("is_basic_usage_only"),
-    )
+    return _project(joined, EVENT_USAGE_COLUMNS, account_columns(), event_columns())
 
 
 def account_event_usage(accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Meeting counts, hosts, volumes, feature shares, date span and the basic-only flag."""
     return attach_event_usage(accounts, rollups.event_rollup(rollups.dated_events(events)))
+
+
+PROFILE_COLUMNS = tuple(
+    dict.fromkeys(USER_SUMMARY_COLUMNS + SUBSCRIPTION_FEATURE_COLUMNS + EVENT_USAGE_COLUMNS)
+)
+
+
+def account_profile_from_rollups(
+    accounts: DataFrame, user_rollup: DataFrame, subscription_rollup: DataFrame, event_metrics: DataFrame
+) -> DataFrame:
+    """Every summary column in one row per account, from one join of accounts to the three rollups.
+
+    All inputs are unique on account_id, so the chain of left joins keeps one
+    row per account and shares a single partitioning of the accounts.
+    """
+    joined = (
+        accounts.join(user_rollup, "account_id", "left")
+        .join(subscription_rollup, "account_id", "left")
+        .join(event_metrics, "account_id", "left")
+    )
+    return _project(
+        joined, PROFILE_COLUMNS, account_columns(), user_columns(), subscription_columns(), event_columns()
+    )
+
+
+def account_profile(accounts: DataFrame, users: DataFrame, subscriptions: DataFrame, events: DataFrame) -> DataFrame:
+    """All summary columns per clean account, from the four cleaned tables."""
+    return account_profile_from_rollups(
+        accounts,
+        rollups.user_rollup(users),
+        rollups.subscription_rollup(rollups.active_subscriptions(subscriptions)),
+        rollups.event_rollup(rollups.dated_events(events)),
+    )
