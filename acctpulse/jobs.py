@@ -174,7 +174,7 @@ def build_account_scorecard(
     every output.  Returns the stored scorecard.
     """
     out = output_dir or sinks.workspace(spark, "scorecard", source_dir)
-    at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = loaded_at or dt.datetime.now(dt.timezone.utc)
     staged = {}
     for view, (raw_name, clean) in staging.STAGING_VIEWS.items():
         table = staging.stamp_load_time(clean(read_raw(spark, source_dir, raw_name)), at)
@@ -304,6 +304,12 @@ def late_event_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_event_arrivals(clean_accounts(spark, source_dir), events)
 
 
+def daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily meeting counts by type over meetings that arrived within a week of their day."""
+    events = staging.clean_events_with_arrival(read_raw(spark, source_dir, "raw_events"))
+    return reports.daily_usage(events)
+
+
 def undated_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned meetings without a usable date, per account."""
     return reports.undated_events(clean_accounts(spark, source_dir), clean_events(spark, source_dir))

@@ -150,3 +150,16 @@ UNDATED_EVENTS_SQL = with_summaries(
 FROM stg_events WHERE account_id IN (SELECT account_id FROM stg_accounts)
 GROUP BY account_id HAVING count(*) FILTER (WHERE event_date IS NULL) > 0"""
 )
+
+DAILY_USAGE_SQL = f"""SELECT event_date, event_type, count(*) AS events,
+    CAST(sum(duration_mins) AS DECIMAL(28,6)) AS total_duration_mins,
+    count(DISTINCT account_id) AS accounts
+FROM (
+    SELECT * EXCLUDE (ingested_at), min(ingested_at) AS arrived_at FROM (
+        SELECT {EVENT_CLEAN_SELECT}, ingested_at FROM raw_events WHERE {valid_key_sql('event_id')}
+    ) cleaned
+    GROUP BY ALL
+) arrivals
+WHERE event_date IS NOT NULL
+    AND CAST(timezone('UTC', arrived_at) AS DATE) < event_date + INTERVAL 8 DAY
+GROUP BY event_date, event_type"""

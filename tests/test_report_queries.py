@@ -29,6 +29,7 @@ CASES = {
     "top_hosts_per_account": (jobs.top_hosts_per_account, rs.TOP_HOSTS_PER_ACCOUNT_SQL),
     "late_event_arrivals": (jobs.late_event_arrivals, rs.LATE_EVENT_ARRIVALS_SQL),
     "undated_events": (jobs.undated_events, rs.UNDATED_EVENTS_SQL),
+    "daily_usage": (jobs.daily_usage, rs.DAILY_USAGE_SQL),
     "sentinel_nulls": (jobs.sentinel_nulls, au.SENTINEL_NULLS_SQL),
     "cleaned_duplicate_rows": (jobs.cleaned_duplicate_rows, au.CLEANED_DUPLICATE_ROWS_SQL),
     "padded_key_repairs": (jobs.padded_key_repairs, au.PADDED_KEY_REPAIRS_SQL),
