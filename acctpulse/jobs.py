@@ -13,12 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctpulse.operators import rollups
+from acctpulse.functions import rules
+from acctpulse.functions.lists import addon_columns, feature_columns
+from acctpulse.functions.parse import bounded_decimal, bounded_int, parse_date
+from acctpulse.functions.text import canonical_label, clean_email, clean_name, ghost_flag, is_valid_key
+from acctpulse.operators import rollups, scoring
+from acctpulse.plans import audits, late_arrivals, links, models, reports, staging, summaries
 from acctpulse.plans import scorecard as sc
-from acctpulse.plans import staging, summaries
 from acctpulse.sources import sinks
-from acctpulse.sources.raw import read_raw
-
+from acctpulse.sources.raw import read_all_raw, read_raw
 
 # ---------------------------------------------------------------- staging
 
@@ -213,19 +216,11 @@ recommended_action = _score("recommended_action")
 def engagement_level(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engagement class of each clean account from its dated meetings."""
     usage = account_event_usage(spark, source_dir)
-    from acctpulse.operators.scoring import engagement_level as level
-
-    return usage.select("account_id", level().alias("engagement_level"))
+    return usage.select("account_id", scoring.engagement_level().alias("engagement_level"))
 
 
 # ---------------------------------------------------------------- reports
 
-from acctpulse.functions import rules  # noqa: E402
-from acctpulse.functions.lists import addon_columns, feature_columns  # noqa: E402
-from acctpulse.functions.parse import bounded_decimal, bounded_int, parse_date  # noqa: E402
-from acctpulse.functions.text import canonical_label, clean_email, clean_name, ghost_flag  # noqa: E402
-from acctpulse.plans import audits, reports  # noqa: E402
-from acctpulse.sources.raw import read_all_raw  # noqa: E402
 
 
 def action_plan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,6 +305,16 @@ def daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_usage(events)
 
 
+def seat_rightsizing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seats each account could release and the monthly saving."""
+    return reports.seat_rightsizing(scorecard(spark, source_dir))
+
+
+def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each account's meetings held by its busiest host."""
+    return reports.host_concentration(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+
+
 def undated_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned meetings without a usable date, per account."""
     return reports.undated_events(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
@@ -412,8 +417,6 @@ def staging_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account records through deduplication: raw rows, valid ids, distinct accounts."""
     raw = read_raw(spark, source_dir, "raw_accounts")
-    from acctpulse.functions.text import is_valid_key
-
     valid = is_valid_key(F.col("account_id"))
     return raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
@@ -524,7 +527,6 @@ def normalize_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- late arrivals
 
-from acctpulse.plans import late_arrivals  # noqa: E402
 
 
 def health_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -539,7 +541,6 @@ def monthly_late_arrival_rebuild(spark: SparkSession, source_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- account links
 
-from acctpulse.plans import links  # noqa: E402
 
 
 def email_domain_account_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -550,7 +551,6 @@ def email_domain_account_links(spark: SparkSession, source_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- learned views
 
-from acctpulse.plans import models  # noqa: E402
 
 
 def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -288,3 +288,47 @@ def daily_usage(events_with_arrival: DataFrame, close_after_days: int = 8) -> Da
         F.sum("_minutes").cast("decimal(28,6)").alias("total_duration_mins"),
         F.count("account_id").alias("accounts"),
     )
+
+
+def seat_rightsizing(card: DataFrame) -> DataFrame:
+    """Seats an account could release and what that saves per month.
+
+    For accounts with more seats than active users: keep one seat per active
+    user (at least one), release the rest, and save the plan cost per seat
+    times the released seats, rounded to cents half away from zero (NULL
+    when the cost is unknown).
+    """
+    kept = F.greatest(F.col("active_users"), F.lit(1))
+    eligible = card.where((F.col("licensed_seats") > 0) & (F.col("licensed_seats") > kept))
+    sized = eligible.select(
+        "account_id", "licensed_seats", "active_users", "monthly_cost", "recommended_action",
+        kept.cast("bigint").alias("recommended_seats"),
+        (F.col("licensed_seats") - kept).cast("bigint").alias("releasable_seats"),
+    )
+    return sized.select(
+        "account_id", "licensed_seats", "active_users", "recommended_seats", "releasable_seats",
+        rounded_ratio("monthly_cost * releasable_seats", "licensed_seats").alias("monthly_saving"),
+        "recommended_action",
+    )
+
+
+def host_concentration(accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """Share of each clean account's dated meetings held by its busiest host.
+
+    Ties for the busiest host go to the smallest user id.  Accounts that rely
+    on one champion show a high share.
+    """
+    hosted = rollups.dated_events(events).where(F.col("user_id").isNotNull())
+    per_host = hosted.groupBy("account_id", "user_id").agg(F.count(F.lit(1)).alias("events"))
+    per_account = per_host.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.sum("events").alias("hosted_events"),
+        F.max("events").alias("top_host_events"),
+        F.min_by("user_id", F.struct((-F.col("events")).alias("e"), F.col("user_id").alias("u"))).alias(
+            "top_host"),
+    )
+    known = per_account.join(accounts.select("account_id"), "account_id", "left_semi")
+    return known.select(
+        "account_id", "hosts", "hosted_events", "top_host", "top_host_events",
+        rounded_ratio("top_host_events", "hosted_events", 100).alias("top_host_share_pct"),
+    )

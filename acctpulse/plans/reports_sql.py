@@ -163,3 +163,30 @@ FROM (
 WHERE event_date IS NOT NULL
     AND CAST(timezone('UTC', arrived_at) AS DATE) < event_date + INTERVAL 8 DAY
 GROUP BY event_date, event_type"""
+
+SEAT_RIGHTSIZING_SQL = with_scorecard(
+    f"""SELECT account_id, licensed_seats, active_users, recommended_seats,
+    CAST(licensed_seats - recommended_seats AS BIGINT) AS releasable_seats,
+    {ratio_sql("CAST(monthly_cost * 1000000 AS HUGEINT) * (licensed_seats - recommended_seats)",
+               "CAST(licensed_seats AS BIGINT) * 1000000")} AS monthly_saving,
+    recommended_action
+FROM (SELECT *, CAST(greatest(active_users, 1) AS BIGINT) AS recommended_seats FROM scorecard) s
+WHERE licensed_seats > 0 AND licensed_seats > recommended_seats"""
+)
+
+HOST_CONCENTRATION_SQL = with_summaries(
+    f"""SELECT account_id, count(*) AS hosts, CAST(sum(events) AS BIGINT) AS hosted_events,
+    max(user_id) FILTER (WHERE rn = 1) AS top_host,
+    max(events) AS top_host_events,
+    {ratio_sql("max(events)", "sum(events)", 100)} AS top_host_share_pct
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY events DESC, user_id ASC) AS rn
+    FROM (
+        SELECT account_id, user_id, count(*) AS events FROM stg_events
+        WHERE event_date IS NOT NULL AND user_id IS NOT NULL
+            AND account_id IN (SELECT account_id FROM stg_accounts)
+        GROUP BY account_id, user_id
+    ) per_host
+) ranked
+GROUP BY account_id"""
+)

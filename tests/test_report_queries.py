@@ -30,6 +30,8 @@ CASES = {
     "late_event_arrivals": (jobs.late_event_arrivals, rs.LATE_EVENT_ARRIVALS_SQL),
     "undated_events": (jobs.undated_events, rs.UNDATED_EVENTS_SQL),
     "daily_usage": (jobs.daily_usage, rs.DAILY_USAGE_SQL),
+    "seat_rightsizing": (jobs.seat_rightsizing, rs.SEAT_RIGHTSIZING_SQL),
+    "host_concentration": (jobs.host_concentration, rs.HOST_CONCENTRATION_SQL),
     "sentinel_nulls": (jobs.sentinel_nulls, au.SENTINEL_NULLS_SQL),
     "cleaned_duplicate_rows": (jobs.cleaned_duplicate_rows, au.CLEANED_DUPLICATE_ROWS_SQL),
     "padded_key_repairs": (jobs.padded_key_repairs, au.PADDED_KEY_REPAIRS_SQL),
