@@ -30,8 +30,12 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = Tru
     """
     df = spark.read.schema(raw_schema(name)).parquet(table_path(source_dir, name))
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            return df
+        if splits < target:
             df = df.repartition(target)
     return df
 

@@ -18,17 +18,29 @@ def shared_dir(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir``.  Only a local-mode session without
     that setting gets a fresh private folder; a cluster must name one.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
+    if not base and context is not None:
+        base = context.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        master = context.master if context is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="acctpulse-")
         spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def workspace(spark: SparkSession, job: str, source_dir: str) -> str:
     """Stable output folder of a job for one delivery, so a rerun replaces its outputs."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
@@ -48,10 +60,14 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Whether a stored table exists at ``path``, on whatever file system the path names."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).limit(1).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
@@ -73,12 +89,17 @@ def read_batches_before(spark: SparkSession, path: str, schema, batch_id: int |
     """Rows written by batches before ``batch_id`` (all batches when None); empty if none yet."""
     from pyspark.sql.types import IntegerType, StructField, StructType
 
+    from pyspark.errors import AnalysisException
+
     full = schema
     if "batch_id" not in schema.fieldNames():
         full = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
-    if not path_exists(spark, path):
+    try:
+        df = spark.read.schema(full).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(path)
     return df if batch_id is None else df.where(F.col("batch_id") < batch_id)
 
 
