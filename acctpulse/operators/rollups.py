@@ -90,6 +90,14 @@ def host_partials(dated: DataFrame) -> DataFrame:
     return dated.groupBy("account_id", "user_id").agg(*[e.alias(name) for name, e in partials.items()])
 
 
+def fold_host_partials(partials: DataFrame) -> DataFrame:
+    """Sum partials that share an (account_id, user_id) into one row, keeping their types."""
+    types = {f.name: f.dataType for f in partials.schema.fields}
+    return partials.groupBy("account_id", "user_id").agg(
+        *[_FINAL_MERGE.get(n, F.sum)(n).cast(types[n]).alias(n) for n in _event_partials()]
+    )
+
+
 def merge_host_partials(partials: DataFrame, regroup: bool = False) -> DataFrame:
     """Per-account event metrics from per-host partials.
 
@@ -98,9 +106,7 @@ def merge_host_partials(partials: DataFrame, regroup: bool = False) -> DataFrame
     """
     names = list(_event_partials())
     if regroup:
-        partials = partials.groupBy("account_id", "user_id").agg(
-            *[_FINAL_MERGE.get(n, F.sum)(n).alias(n) for n in names]
-        )
+        partials = fold_host_partials(partials)
     merged = partials.groupBy("account_id").agg(
         F.count("user_id").alias("unique_hosts"),
         *[_FINAL_MERGE.get(n, F.sum)(n).alias(n) for n in names],

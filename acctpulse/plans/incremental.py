@@ -8,10 +8,13 @@ State kept under one folder, every table written per batch id:
     ledger/      cleaned meeting rows first seen in the batch (see streaming.ledger)
     partials/    per (account, host) meeting metric partials of those rows
     scorecard/   scorecard rows that changed in the batch (a keyed change log)
+    snapshots/   every few batches, each table above (but the ledger) folded as of then
     batches/     one marker per finished batch, written last
 
 A batch recomputes only the accounts it touches, from the state of all
 batches so far, and appends only rows that differ from the stored ones.
+State is read as the latest snapshot plus the batches after it, so reads do
+not grow with the number of batches processed.
 Reads of state look at earlier batches only, so a batch interrupted half
 way is simply redone; finished batches are skipped on restart.
 """
@@ -68,10 +71,39 @@ def _touching(df: DataFrame, touched: DataFrame, column: str = "account_id") ->
     return df.join(touched, df[column] == touched["_touched"], "left_semi")
 
 
-def refresh_scorecard(spark: SparkSession, state_dir: str, batch_id: int, raw: dict[str, DataFrame]) -> bool:
+def _snapshot_path(state_dir: str, table: str) -> str:
+    return os.path.join(state_dir, "snapshots", table)
+
+
+SNAPSHOT_TABLES = ("accounts", "users", "subscriptions", "partials", "scorecard")
+
+
+def _state(spark: SparkSession, state_dir: str, table: str, schemas: dict, before: int | None) -> DataFrame:
+    return sinks.read_state(spark, _paths(state_dir)[table], _snapshot_path(state_dir, table), schemas[table],
+                            before)
+
+
+def write_snapshots(spark: SparkSession, state_dir: str, upto: int) -> None:
+    """Fold the state of all batches before ``upto`` into one snapshot per table."""
+    schemas = _schemas(spark)
+    folded = {
+        "accounts": _state(spark, state_dir, "accounts", schemas, upto).drop("batch_id").distinct(),
+        "users": _state(spark, state_dir, "users", schemas, upto).drop("batch_id").distinct(),
+        "subscriptions": _state(spark, state_dir, "subscriptions", schemas, upto).drop("batch_id").distinct(),
+        "partials": rollups.fold_host_partials(_state(spark, state_dir, "partials", schemas, upto)),
+        "scorecard": current_scorecard(spark, state_dir, before=upto),
+    }
+    for table, df in folded.items():
+        sinks.write_snapshot(df, _snapshot_path(state_dir, table), upto)
+
+
+def refresh_scorecard(
+    spark: SparkSession, state_dir: str, batch_id: int, raw: dict[str, DataFrame], snapshot_every: int = 8
+) -> bool:
     """Fold one batch of raw rows into the stored scorecard; False when it was done before.
 
     ``raw`` maps raw table names to the batch's rows (any table may be empty).
+    After every ``snapshot_every`` batches the state is folded into snapshots.
     """
     if batch_id in finished_batches(spark, state_dir):
         return False
@@ -87,9 +119,10 @@ def refresh_scorecard(spark: SparkSession, state_dir: str, batch_id: int, raw: d
     sinks.write_batch_partition(rollups.host_partials(rollups.dated_events(fresh)), p["partials"], batch_id)
 
     upto = batch_id + 1
-    state = {t: sinks.read_batches_before(spark, p[t], schemas[t], upto)
-             for t in ("accounts", "users", "subscriptions", "partials")}
-    this = {t: df.where(F.col("batch_id") == batch_id) for t, df in state.items()}
+    tables = ("accounts", "users", "subscriptions", "partials")
+    state = {t: _state(spark, state_dir, t, schemas, upto) for t in tables}
+    this = {t: sinks.read_batches_before(spark, p[t], schemas[t], upto).where(F.col("batch_id") == batch_id)
+            for t in tables}
     touched = (
         this["accounts"].select(F.col("_key").alias("_touched"))
         .unionByName(this["users"].select(F.col("account_id").alias("_touched")))
@@ -111,6 +144,8 @@ def refresh_scorecard(spark: SparkSession, state_dir: str, batch_id: int, raw: d
     card = sc.scorecard_from_profile(profile)
     stored = _touching(current_scorecard(spark, state_dir, before=batch_id), touched)
     sinks.write_batch_partition(card.subtract(stored), p["scorecard"], batch_id)
+    if snapshot_every and upto % snapshot_every == 0:
+        write_snapshots(spark, state_dir, upto)
     marker = spark.createDataFrame([("done",)], "done string")
     sinks.write_batch_partition(marker, p["batches"], batch_id)
     return True
@@ -118,5 +153,5 @@ def refresh_scorecard(spark: SparkSession, state_dir: str, batch_id: int, raw: d
 
 def current_scorecard(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
     """The stored scorecard: the latest row of every account (as of ``before``, if given)."""
-    log = sinks.read_batches_before(spark, _paths(state_dir)["scorecard"], _schemas(spark)["scorecard"], before)
+    log = _state(spark, state_dir, "scorecard", _schemas(spark), before)
     return sinks.latest_per_key(log, ["account_id"]).select(*sc.SCORECARD_COLUMNS)

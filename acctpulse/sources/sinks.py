@@ -109,3 +109,41 @@ def latest_per_key(df: DataFrame, keys) -> DataFrame:
 
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
+
+
+def write_snapshot(df: DataFrame, path: str, upto: int) -> None:
+    """Store the folded state of all batches before ``upto`` under ``upto=<id>`` (idempotent)."""
+    (
+        df.withColumn("batch_id", F.lit(upto - 1))
+        .withColumn("upto", F.lit(upto))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(path)
+    )
+
+
+def read_state(spark: SparkSession, log_path: str, snapshot_path: str, schema, before: int | None) -> DataFrame:
+    """State of all batches before ``before``: the latest snapshot that fits plus the later batches.
+
+    Without snapshots this is every batch of the log; with them, reads stay
+    bounded by the batches since the last snapshot.
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    with_batch = schema if "batch_id" in schema.fieldNames() else StructType(
+        list(schema.fields) + [StructField("batch_id", IntegerType())])
+    snap_schema = StructType(list(with_batch.fields) + [StructField("upto", IntegerType())])
+    try:
+        stored = spark.read.schema(snap_schema).parquet(snapshot_path)
+        points = [r.upto for r in stored.select("upto").distinct().collect()
+                  if before is None or r.upto <= before]
+    except AnalysisException:
+        points = []
+    log = read_batches_before(spark, log_path, with_batch, before)
+    if not points:
+        return log
+    base_point = max(points)
+    base = stored.where(F.col("upto") == base_point).drop("upto")
+    return base.unionByName(log.where(F.col("batch_id") >= base_point))
