@@ -33,8 +33,8 @@ def parse_date(c: Column, layouts=DATE_LAYOUTS) -> Column:
     for shape, pattern in layouts:
         parsed = F.try_to_date(c, pattern)
         expr = F.when(c.rlike(shape), parsed) if expr is None else expr.when(c.rlike(shape), parsed)
-    year_zero = c.rlike(r"^0000[-/]") | c.rlike(r"[-/]0000\z")
-    return F.when(~year_zero, expr.otherwise(F.lit(None).cast("date")))
+    parsed = expr.otherwise(F.lit(None).cast("date"))
+    return F.when(F.year(parsed) != 0, parsed)
 
 
 def _magnitude_digits(c: Column) -> Column:
