@@ -20,7 +20,8 @@ def test_links_match_sql(spark, folder):
 
 
 def test_long_chain_settles(spark):
-    # A chain A0 - A1 - ... - A19 where neighbours share one domain, plus a loner.
+    # Made-up accounts and addresses: a chain A00 - A01 - ... - A19 where neighbours
+    # share one domain, plus a loner without email.
     n = 20
     accounts = spark.createDataFrame([(f"A{i:02d}",) for i in range(n)] + [("Z",)], "account_id string")
     users = spark.createDataFrame(

@@ -2,6 +2,7 @@
 
 Expected values were derived by reading the rules, independently of the SQL
 restatement, so a misreading shared by both implementations shows up here.
+All ids, names and email addresses below are made up for the tests.
 """
 
 from __future__ import annotations
