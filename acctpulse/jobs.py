@@ -375,7 +375,7 @@ def ghost_user_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_resend_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact copies and resends among raw meeting rows."""
-    return audits.event_resend_audit(read_raw(spark, source_dir, "raw_events"))
+    return audits.event_resend_audit(read_raw(spark, source_dir, "raw_events", spread=False))
 
 
 def account_duplicate_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -404,7 +404,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, blanks, placeholders, padding and distinct values of every raw column."""
-    return audits.raw_column_profile(read_all_raw(spark, source_dir))
+    return audits.raw_column_profile(read_all_raw(spark, source_dir, spread=False))
 
 
 def staging_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = Tru
     A delivery written as fewer splits than the cluster has cores (one large
     row group, say) would run all cleaning in a few tasks; with ``spread`` it
     is dealt round-robin over the default parallelism first.  Large deliveries
-    already arrive as many splits and are left as they are.
+    already arrive as many splits and are left as they are.  Jobs that only
+    hash raw values before their first shuffle gain nothing from it and pass
+    ``spread=False``.
     """
     df = spark.read.schema(raw_schema(name)).parquet(table_path(source_dir, name))
     if spread:
@@ -40,9 +42,9 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = Tru
     return df
 
 
-def read_all_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def read_all_raw(spark: SparkSession, source_dir: str, spread: bool = True) -> dict[str, DataFrame]:
     """The four raw tables of a delivery, keyed by table name."""
-    return {name: read_raw(spark, source_dir, name) for name in RAW_COLUMNS}
+    return {name: read_raw(spark, source_dir, name, spread) for name in RAW_COLUMNS}
 
 
 def load_raw_csv(
