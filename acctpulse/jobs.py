@@ -315,6 +315,13 @@ def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.host_concentration(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
 
 
+def addon_usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly use of each owned add-on's feature, per account."""
+    return reports.addon_usage_trend(
+        clean_accounts(spark, source_dir), active_subscriptions(spark, source_dir), clean_events(spark, source_dir)
+    )
+
+
 def undated_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned meetings without a usable date, per account."""
     return reports.undated_events(clean_accounts(spark, source_dir), clean_events(spark, source_dir))

@@ -332,3 +332,55 @@ def host_concentration(accounts: DataFrame, events: DataFrame) -> DataFrame:
         "account_id", "hosts", "hosted_events", "top_host", "top_host_events",
         rounded_ratio("top_host_events", "hosted_events", 100).alias("top_host_share_pct"),
     )
+
+
+def _addon_use() -> dict:
+    """The feature each paid add-on pays for, as a count over one month's dated meetings."""
+    return {
+        "webinar": F.count_if(F.col("event_type") == "Webinar"),
+        "large_meeting": F.count_if(F.col("participants_count") >= 50),
+        "cloud_recording": F.count_if("used_recording"),
+    }
+
+
+def addon_usage_trend(accounts: DataFrame, active: DataFrame, events: DataFrame) -> DataFrame:
+    """Monthly use of each paid add-on's feature by the clean accounts that own it.
+
+    An account owns an add-on when an active subscription includes it.  For
+    every month with dated meetings, each owned add-on gets the meetings that
+    used its feature (webinars; meetings of 50 or more participants; recorded
+    meetings), their share of the month's meetings, and whether the month
+    falls below the scorecard's bar for that add-on (no webinars; mean
+    participants under 50; under 10% recorded), so adoption can be followed
+    month by month after purchase.
+    """
+    owned = rollups.subscription_rollup(active)
+    flags = {"webinar": "has_webinar_addon", "large_meeting": "has_large_meeting_addon",
+             "cloud_recording": "has_cloud_recording_addon"}
+    addons = owned.select(
+        "account_id",
+        F.explode(F.array_compact(F.array(*[F.when(F.col(f), F.lit(a)) for a, f in flags.items()]))).alias("addon"),
+    )
+    dated = rollups.dated_events(events).withColumn("month", _month("event_date"))
+    per_month = dated.groupBy("account_id", "month").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("participants_count").alias("_participants"),
+        F.count("participants_count").alias("_participants_n"),
+        *[use.alias(f"_{a}") for a, use in _addon_use().items()],
+    )
+    known = per_month.join(accounts.select("account_id"), "account_id", "left_semi")
+    joined = known.join(addons, "account_id")
+    uses = F.coalesce(*[F.when(F.col("addon") == a, F.col(f"_{a}")) for a in flags])
+    measured = joined.select(
+        "account_id", "addon", "month", "events", uses.alias("addon_events"),
+        rounded_ratio("_participants", "_participants_n").alias("avg_participants_per_event"),
+    ).withColumn("addon_event_pct", rounded_ratio("addon_events", "events", 100))
+    below = (
+        F.when(F.col("addon") == "webinar", F.col("addon_events") == 0)
+        .when(F.col("addon") == "large_meeting", F.col("avg_participants_per_event") < 50)
+        .otherwise(F.col("addon_event_pct") < 10)
+    )
+    return measured.select(
+        "account_id", "addon", "month", "events", "addon_events", "addon_event_pct",
+        "avg_participants_per_event", F.coalesce(below, F.lit(True)).alias("below_bar"),
+    )

@@ -190,3 +190,33 @@ FROM (
 ) ranked
 GROUP BY account_id"""
 )
+
+ADDON_USAGE_TREND_SQL = with_summaries(
+    f"""SELECT account_id, addon, month, events, addon_events,
+    {ratio_sql("addon_events", "events", 100)} AS addon_event_pct,
+    avg_participants_per_event,
+    coalesce(CASE addon WHEN 'webinar' THEN addon_events = 0
+        WHEN 'large_meeting' THEN avg_participants_per_event < 50
+        ELSE {ratio_sql("addon_events", "events", 100)} < 10 END, true) AS below_bar
+FROM (
+    SELECT m.account_id, o.addon, m.month, m.events,
+        CASE o.addon WHEN 'webinar' THEN m.webinars WHEN 'large_meeting' THEN m.large_meetings
+            ELSE m.recorded END AS addon_events,
+        m.avg_participants_per_event
+    FROM (
+        SELECT account_id, CAST(date_trunc('month', event_date) AS DATE) AS month, count(*) AS events,
+            count(*) FILTER (WHERE event_type = 'Webinar') AS webinars,
+            count(*) FILTER (WHERE participants_count >= 50) AS large_meetings,
+            count(*) FILTER (WHERE used_recording) AS recorded,
+            {ratio_sql("sum(participants_count)", "count(participants_count)")} AS avg_participants_per_event
+        FROM stg_events
+        WHERE event_date IS NOT NULL AND account_id IN (SELECT account_id FROM stg_accounts)
+        GROUP BY account_id, CAST(date_trunc('month', event_date) AS DATE)
+    ) m
+    JOIN (
+        SELECT account_id, 'webinar' AS addon FROM subscription_rollup WHERE has_webinar_addon
+        UNION ALL SELECT account_id, 'large_meeting' FROM subscription_rollup WHERE has_large_meeting_addon
+        UNION ALL SELECT account_id, 'cloud_recording' FROM subscription_rollup WHERE has_cloud_recording_addon
+    ) o ON o.account_id = m.account_id
+) t"""
+)
