@@ -4,13 +4,19 @@ Each batch appends the cleaned rows that no earlier batch produced, with
 their first arrival time, under ``batch_id=<id>/event_day=<day>``.  A batch
 compares only with the days it touches (partition pruning) and only with
 earlier batches, so replaying a batch after a failure gives the same result.
+
+Rows are compared by a stored 32-byte key, the SHA-256 of the row's JSON
+form (JSON keeps NULL apart from '' and needs no delimiter), so the state
+side of the comparison reads and shuffles two narrow columns instead of
+every cleaned column.  Two different rows would have to collide in SHA-256
+to be mistaken for each other.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType, TimestampType
 
 from acctpulse.plans.staging import CLEAN_EVENT_COLUMNS, clean_events_with_arrival
 from acctpulse.sources import sinks
@@ -19,10 +25,11 @@ UNDATED = "undated"
 
 
 def ledger_schema(clean_schema: StructType) -> StructType:
-    """Schema of ledger rows: the cleaned columns, first arrival and the event-day partition."""
+    """Schema of ledger rows: the cleaned columns, first arrival, row key and the event-day partition."""
     return StructType(
         list(clean_schema.fields)
-        + [StructField("arrived_at", TimestampType()), StructField("event_day", StringType())]
+        + [StructField("arrived_at", TimestampType()), StructField("row_key", BinaryType()),
+           StructField("event_day", StringType())]
     )
 
 
@@ -30,17 +37,22 @@ def _event_day(c: str = "event_date"):
     return F.coalesce(F.concat(F.lit("d"), F.date_format(F.col(c), "yyyy-MM-dd")), F.lit(UNDATED))
 
 
+def row_key():
+    """SHA-256 of the cleaned columns' JSON form, as 32 bytes."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*CLEAN_EVENT_COLUMNS)), 256))
+
+
 def new_clean_rows(spark: SparkSession, ledger_dir: str, raw_batch: DataFrame, batch_id: int) -> DataFrame:
     """Cleaned rows of ``raw_batch`` that no earlier batch produced, stored into the ledger.
 
     Returns the stored new rows (read back, so later steps do not recompute them).
     """
-    cleaned = clean_events_with_arrival(raw_batch).withColumn("event_day", _event_day())
+    cleaned = clean_events_with_arrival(raw_batch).select(
+        *CLEAN_EVENT_COLUMNS, "arrived_at", row_key().alias("row_key"), _event_day().alias("event_day"))
     days = [r.event_day for r in cleaned.select("event_day").distinct().collect()]
     schema = ledger_schema(StructType([cleaned.schema[c] for c in CLEAN_EVENT_COLUMNS]))
     seen = sinks.read_batches_before(spark, ledger_dir, schema, batch_id).where(F.col("event_day").isin(days))
-    cond = [cleaned[c].eqNullSafe(seen[c]) for c in CLEAN_EVENT_COLUMNS]
-    fresh = cleaned.join(seen, cond, "left_anti")
+    fresh = cleaned.join(seen.select("event_day", "row_key"), ["event_day", "row_key"], "left_anti")
     sinks.write_batch_partition(fresh, ledger_dir, batch_id, partition_by=("event_day",))
     return sinks.read_batches_before(spark, ledger_dir, schema, batch_id + 1).where(F.col("batch_id") == batch_id)
 
