@@ -9,8 +9,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from acctpulse.sources.schemas import raw_schema
-from acctpulse.streaming.ledger import ledger_rows, new_clean_rows
+from acctpulse.streaming.ledger import BROADCAST_KEY_ROWS, ledger_rows, new_clean_rows, unseen_rows
 
 
 def _at(hour: int) -> dt.datetime:
@@ -25,13 +27,14 @@ def _batch(spark, rows):
     return spark.createDataFrame(rows, raw_schema("raw_events"))
 
 
-def test_ledger_keeps_first_arrival_and_tells_null_from_text(spark):
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_KEY_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_ledger_keeps_first_arrival_and_tells_null_from_text(spark, broadcast_rows):
     ledger = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "ledger")
     first = _batch(spark, [
         _row("EVT00000000001", "USR000000001", 1),
         _row("EVT00000000002", "USR000000002", 1, date="NULL"),
     ])
-    got0 = new_clean_rows(spark, ledger, first, 0)
+    got0 = new_clean_rows(spark, ledger, first, 0, broadcast_rows)
     assert got0.count() == 2
 
     second = _batch(spark, [
@@ -40,15 +43,31 @@ def test_ledger_keeps_first_arrival_and_tells_null_from_text(spark):
         _row("EVT00000000001", "USR000000001", 7, features=None),  # no features: a new row
         _row("EVT00000000002", "USR000000002", 8, date="N/A"),     # undated again: already stored
     ])
-    got1 = new_clean_rows(spark, ledger, second, 1)
+    got1 = new_clean_rows(spark, ledger, second, 1, broadcast_rows)
     new = {(r.user_id, r.features_used, r.arrived_at) for r in got1.collect()}
     assert new == {(None, "chat", _at(6)), ("USR000000001", None, _at(7))}
 
     # Replaying a batch after a failure stores the same rows again, not more.
-    again = new_clean_rows(spark, ledger, second, 1)
+    again = new_clean_rows(spark, ledger, second, 1, broadcast_rows)
     assert again.count() == 2
 
     stored = ledger_rows(spark, ledger, got0.select(*got0.columns[:13]).schema)
     assert stored.count() == 4
     firsts = {(r.event_id, r.user_id, r.features_used): r.arrived_at for r in stored.collect()}
     assert firsts[("EVT00000000001", "USR000000001", "chat")] == _at(1)
+
+
+def test_broadcast_comparison_does_not_shuffle_the_stored_keys(spark, tmp_path):
+    rows = [("d2024-09-02", bytes([n]) * 32) for n in range(6)]
+    stored = str(tmp_path / "stored")
+    spark.createDataFrame(rows[:4], "event_day string, row_key binary").write.parquet(stored)
+    seen = spark.read.parquet(stored)
+    batch = spark.createDataFrame(rows[2:], "event_day string, row_key binary")
+
+    fresh = unseen_rows(batch, seen, broadcast=True)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    assert plan.count("BroadcastHashJoin") == 2
+    assert sorted(r.row_key for r in fresh.collect()) == [bytes([4]) * 32, bytes([5]) * 32]
+    assert sorted(r.row_key for r in unseen_rows(batch, seen, broadcast=False).collect()) == [
+        bytes([4]) * 32, bytes([5]) * 32]
