@@ -315,6 +315,12 @@ def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.host_concentration(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
 
 
+def user_activation_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup month: users of clean accounts, how many became active and how many hosted a meeting."""
+    return reports.user_activation_cohorts(
+        clean_accounts(spark, source_dir), clean_users(spark, source_dir), clean_events(spark, source_dir))
+
+
 def addon_usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly use of each owned add-on's feature, per account."""
     return reports.addon_usage_trend(

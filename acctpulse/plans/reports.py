@@ -384,3 +384,31 @@ def addon_usage_trend(accounts: DataFrame, active: DataFrame, events: DataFrame)
         "account_id", "addon", "month", "events", "addon_events", "addon_event_pct",
         "avg_participants_per_event", F.coalesce(below, F.lit(True)).alias("below_bar"),
     )
+
+
+def user_activation_cohorts(accounts: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
+    """Activation of the clean accounts' user rows by signup month.
+
+    Per month of the user's cleaned creation date (NULL when it could not be
+    parsed): user rows, those active and ghost, and those that hosted at least
+    one dated meeting of their own account, with both shares in percent.
+    Hosts are reduced to one row per (account, user) map-side before the join,
+    so a very busy host or account costs no more than any other.
+    """
+    hosts = (
+        rollups.dated_events(events).where(F.col("user_id").isNotNull())
+        .groupBy("account_id", "user_id").agg(F.lit(True).alias("hosted"))
+    )
+    known = users.join(accounts.select("account_id"), "account_id", "left_semi")
+    flagged = known.join(hosts, ["account_id", "user_id"], "left")
+    cohorts = flagged.groupBy(F.trunc("created_at", "month").alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(~F.col("is_ghost_user")).alias("active_users"),
+        F.count_if(F.col("is_ghost_user")).alias("ghost_users"),
+        F.count_if(F.col("hosted").isNotNull()).alias("hosting_users"),
+    )
+    return cohorts.select(
+        "signup_month", "users", "active_users", "ghost_users", "hosting_users",
+        rounded_ratio("active_users", "users", 100).alias("active_pct"),
+        rounded_ratio("hosting_users", "users", 100).alias("hosting_pct"),
+    )

@@ -220,3 +220,20 @@ FROM (
     ) o ON o.account_id = m.account_id
 ) t"""
 )
+
+USER_ACTIVATION_COHORTS_SQL = with_summaries(
+    f"""SELECT signup_month, count(*) AS users,
+    count(*) FILTER (WHERE NOT is_ghost_user) AS active_users,
+    count(*) FILTER (WHERE is_ghost_user) AS ghost_users,
+    count(*) FILTER (WHERE hosted) AS hosting_users,
+    {ratio_sql("count(*) FILTER (WHERE NOT is_ghost_user)", "count(*)", 100)} AS active_pct,
+    {ratio_sql("count(*) FILTER (WHERE hosted)", "count(*)", 100)} AS hosting_pct
+FROM (
+    SELECT CAST(date_trunc('month', u.created_at) AS DATE) AS signup_month, u.is_ghost_user,
+        EXISTS (SELECT 1 FROM stg_events e WHERE e.event_date IS NOT NULL
+            AND e.account_id = u.account_id AND e.user_id = u.user_id) AS hosted
+    FROM stg_users u
+    WHERE u.account_id IN (SELECT account_id FROM stg_accounts)
+) flagged
+GROUP BY signup_month"""
+)
