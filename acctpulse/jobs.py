@@ -310,6 +310,11 @@ def seat_rightsizing(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.seat_rightsizing(scorecard(spark, source_dir))
 
 
+def silent_paying_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paying accounts with no dated meeting in the 30 days before the delivery's latest meeting."""
+    return reports.silent_paying_accounts(scorecard(spark, source_dir), clean_events(spark, source_dir))
+
+
 def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each account's meetings held by its busiest host."""
     return reports.host_concentration(clean_accounts(spark, source_dir), clean_events(spark, source_dir))

@@ -412,3 +412,23 @@ def user_activation_cohorts(accounts: DataFrame, users: DataFrame, events: DataF
         rounded_ratio("active_users", "users", 100).alias("active_pct"),
         rounded_ratio("hosting_users", "users", 100).alias("hosting_pct"),
     )
+
+
+def silent_paying_accounts(card: DataFrame, events: DataFrame, quiet_days: int = 30) -> DataFrame:
+    """Paying accounts that have gone quiet: an early warning before renewal.
+
+    The as-of date is the latest dated meeting of the delivery, so the report
+    reads the same whenever it is run.  An account with a positive monthly
+    cost is listed when its last dated meeting is more than ``quiet_days``
+    before that date, or when it has no dated meeting at all (``days_silent``
+    NULL).  The as-of date is one scalar subquery, evaluated once and handed
+    to every task; no join.
+    """
+    as_of = rollups.dated_events(events).select(F.max("event_date")).scalar()
+    silent = F.datediff(as_of, F.col("last_event_date"))
+    return card.where(
+        (F.col("monthly_cost") > 0) & (F.col("last_event_date").isNull() | (silent > quiet_days))
+    ).select(
+        "account_id", "plan_type", "monthly_cost", "licensed_seats", "last_event_date",
+        as_of.alias("as_of_date"), silent.alias("days_silent"), "recommended_action",
+    )

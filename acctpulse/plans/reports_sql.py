@@ -237,3 +237,14 @@ FROM (
 ) flagged
 GROUP BY signup_month"""
 )
+
+SILENT_PAYING_ACCOUNTS_SQL = with_scorecard(
+    """SELECT account_id, plan_type, monthly_cost, licensed_seats, last_event_date,
+    (SELECT max(event_date) FROM stg_events) AS as_of_date,
+    CAST(datediff('day', last_event_date, (SELECT max(event_date) FROM stg_events)) AS INTEGER) AS days_silent,
+    recommended_action
+FROM scorecard
+WHERE monthly_cost > 0
+    AND (last_event_date IS NULL
+        OR datediff('day', last_event_date, (SELECT max(event_date) FROM stg_events)) > 30)"""
+)
