@@ -326,6 +326,12 @@ def user_activation_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
         clean_accounts(spark, source_dir), clean_users(spark, source_dir), clean_events(spark, source_dir))
 
 
+def role_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user role: users, hosts, hosted meetings and minutes, recording and screen-share shares."""
+    return reports.role_usage(
+        clean_accounts(spark, source_dir), clean_users(spark, source_dir), clean_events(spark, source_dir))
+
+
 def addon_usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly use of each owned add-on's feature, per account."""
     return reports.addon_usage_trend(

@@ -432,3 +432,38 @@ def silent_paying_accounts(card: DataFrame, events: DataFrame, quiet_days: int =
         "account_id", "plan_type", "monthly_cost", "licensed_seats", "last_event_date",
         as_of.alias("as_of_date"), silent.alias("days_silent"), "recommended_action",
     )
+
+
+def role_usage(accounts: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
+    """Meeting use per canonical user role, to aim training and adoption work by role.
+
+    Per role of the clean accounts' user rows (NULL for an unrecognised role):
+    user rows, those that hosted a dated meeting of their own account, the
+    meetings and minutes they hosted, and the shares of those meetings that
+    were recorded or shared a screen.  A user id on several rows counts its
+    meetings once per row.  Meetings are reduced to one row per (account,
+    host) map-side before the join, so a very busy host costs one row.
+    """
+    hosts = rollups.host_partials(rollups.dated_events(events)).where(F.col("user_id").isNotNull())
+    known = users.join(accounts.select("account_id"), "account_id", "left_semi").select(
+        "account_id", "user_id", "role")
+    rows = known.join(
+        hosts.select("account_id", "user_id", "total_events", "total_duration_mins",
+                     "recording_usage_count", "screen_share_usage_count"),
+        ["account_id", "user_id"], "left",
+    )
+    per_role = rows.groupBy("role").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("total_events").alias("hosting_users"),
+        F.coalesce(F.sum("total_events"), F.lit(0)).alias("hosted_events"),
+        F.sum("total_duration_mins").alias("hosted_minutes"),
+        F.coalesce(F.sum("recording_usage_count"), F.lit(0)).alias("recorded_events"),
+        F.coalesce(F.sum("screen_share_usage_count"), F.lit(0)).alias("screen_share_events"),
+    )
+    return per_role.select(
+        "role", "users", "hosting_users",
+        rounded_ratio("hosting_users", "users", 100).alias("hosting_pct"),
+        "hosted_events", "hosted_minutes",
+        rounded_ratio("recorded_events", "hosted_events", 100).alias("recording_pct"),
+        rounded_ratio("screen_share_events", "hosted_events", 100).alias("screen_share_pct"),
+    )

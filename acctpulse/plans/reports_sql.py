@@ -248,3 +248,22 @@ WHERE monthly_cost > 0
     AND (last_event_date IS NULL
         OR datediff('day', last_event_date, (SELECT max(event_date) FROM stg_events)) > 30)"""
 )
+
+ROLE_USAGE_SQL = with_summaries(
+    f"""SELECT u.role, count(*) AS users, count(h.events) AS hosting_users,
+    {ratio_sql("count(h.events)", "count(*)", 100)} AS hosting_pct,
+    CAST(coalesce(sum(h.events), 0) AS BIGINT) AS hosted_events,
+    sum(h.minutes) AS hosted_minutes,
+    {ratio_sql("coalesce(sum(h.recorded), 0)", "coalesce(sum(h.events), 0)", 100)} AS recording_pct,
+    {ratio_sql("coalesce(sum(h.shared), 0)", "coalesce(sum(h.events), 0)", 100)} AS screen_share_pct
+FROM stg_users u
+LEFT JOIN (
+    SELECT account_id, user_id, count(*) AS events, sum(duration_mins) AS minutes,
+        count(*) FILTER (WHERE used_recording) AS recorded,
+        count(*) FILTER (WHERE used_screen_share) AS shared
+    FROM stg_events WHERE event_date IS NOT NULL AND user_id IS NOT NULL
+    GROUP BY account_id, user_id
+) h ON u.account_id = h.account_id AND u.user_id = h.user_id
+WHERE u.account_id IN (SELECT account_id FROM stg_accounts)
+GROUP BY u.role"""
+)

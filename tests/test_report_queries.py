@@ -34,6 +34,7 @@ CASES = {
     "host_concentration": (jobs.host_concentration, rs.HOST_CONCENTRATION_SQL),
     "user_activation_cohorts": (jobs.user_activation_cohorts, rs.USER_ACTIVATION_COHORTS_SQL),
     "silent_paying_accounts": (jobs.silent_paying_accounts, rs.SILENT_PAYING_ACCOUNTS_SQL),
+    "role_usage": (jobs.role_usage, rs.ROLE_USAGE_SQL),
     "addon_usage_trend": (jobs.addon_usage_trend, rs.ADDON_USAGE_TREND_SQL),
     "sentinel_nulls": (jobs.sentinel_nulls, au.SENTINEL_NULLS_SQL),
     "cleaned_duplicate_rows": (jobs.cleaned_duplicate_rows, au.CLEANED_DUPLICATE_ROWS_SQL),
