@@ -437,7 +437,7 @@ def silent_paying_accounts(card: DataFrame, events: DataFrame, quiet_days: int =
 def role_usage(accounts: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
     """Meeting use per canonical user role, to aim training and adoption work by role.
 
-    Per role of the clean accounts' user rows (NULL for an unrecognised role):
+    Per cleaned role of the clean accounts' user rows (NULL where it was missing):
     user rows, those that hosted a dated meeting of their own account, the
     meetings and minutes they hosted, and the shares of those meetings that
     were recorded or shared a screen.  A user id on several rows counts its
