@@ -320,6 +320,11 @@ def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.host_concentration(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
 
 
+def host_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account and month: hosts, hosts of the month before, and how many of them kept hosting."""
+    return reports.host_retention(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+
+
 def user_activation_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per signup month: users of clean accounts, how many became active and how many hosted a meeting."""
     return reports.user_activation_cohorts(

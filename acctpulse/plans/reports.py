@@ -467,3 +467,37 @@ def role_usage(accounts: DataFrame, users: DataFrame, events: DataFrame) -> Data
         rounded_ratio("recorded_events", "hosted_events", 100).alias("recording_pct"),
         rounded_ratio("screen_share_events", "hosted_events", 100).alias("screen_share_pct"),
     )
+
+
+def host_retention(accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """Hosts who keep hosting, per clean account and calendar month.
+
+    For every month in which an account has dated meetings with a host:
+    its hosts, the hosts of the month before, how many of this month's hosts
+    also hosted the month before, and that number as a percentage of the
+    month before's hosts (NULL when there were none).  Meetings collapse to
+    one row per (account, host, month) map-side first; the month-before
+    lookups are equi-joins on shifted months, and accounts are filtered on
+    the small per-month rows.
+    """
+    host_months = (
+        rollups.dated_events(events).where(F.col("user_id").isNotNull())
+        .select("account_id", "user_id", F.trunc("event_date", "month").alias("month")).distinct()
+    )
+    before = host_months.select("account_id", "user_id", F.add_months("month", 1).alias("month"),
+                                F.lit(True).alias("hosted_before"))
+    per_month = host_months.join(before, ["account_id", "user_id", "month"], "left").groupBy(
+        "account_id", "month").agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.count("hosted_before").alias("retained_hosts"),
+    )
+    previous = per_month.select("account_id", F.add_months("month", 1).alias("month"),
+                                F.col("hosts").alias("prev_month_hosts"))
+    known = per_month.join(accounts.select("account_id"), "account_id", "left_semi")
+    joined = known.join(previous, ["account_id", "month"], "left")
+    return joined.select(
+        "account_id", "month", "hosts",
+        F.coalesce("prev_month_hosts", F.lit(0).cast("bigint")).alias("prev_month_hosts"),
+        "retained_hosts",
+        rounded_ratio("retained_hosts", "prev_month_hosts", 100).alias("retention_pct"),
+    )

@@ -267,3 +267,23 @@ LEFT JOIN (
 WHERE u.account_id IN (SELECT account_id FROM stg_accounts)
 GROUP BY u.role"""
 )
+
+_HOST_MONTHS = """(
+    SELECT DISTINCT account_id, user_id, CAST(date_trunc('month', event_date) AS DATE) AS month
+    FROM stg_events WHERE event_date IS NOT NULL AND user_id IS NOT NULL
+)"""
+
+HOST_RETENTION_SQL = with_summaries(
+    f"""SELECT m.account_id, m.month, m.hosts, coalesce(p.hosts, 0) AS prev_month_hosts, m.retained_hosts,
+    {ratio_sql("m.retained_hosts", "coalesce(p.hosts, 0)", 100)} AS retention_pct
+FROM (
+    SELECT c.account_id, c.month, count(*) AS hosts, count(b.user_id) AS retained_hosts
+    FROM {_HOST_MONTHS} c
+    LEFT JOIN {_HOST_MONTHS} b ON b.account_id = c.account_id AND b.user_id = c.user_id
+        AND b.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+    GROUP BY c.account_id, c.month
+) m
+LEFT JOIN (SELECT account_id, month, count(*) AS hosts FROM {_HOST_MONTHS} h GROUP BY account_id, month) p
+    ON p.account_id = m.account_id AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+WHERE m.account_id IN (SELECT account_id FROM stg_accounts)"""
+)

@@ -35,6 +35,7 @@ CASES = {
     "user_activation_cohorts": (jobs.user_activation_cohorts, rs.USER_ACTIVATION_COHORTS_SQL),
     "silent_paying_accounts": (jobs.silent_paying_accounts, rs.SILENT_PAYING_ACCOUNTS_SQL),
     "role_usage": (jobs.role_usage, rs.ROLE_USAGE_SQL),
+    "host_retention": (jobs.host_retention, rs.HOST_RETENTION_SQL),
     "addon_usage_trend": (jobs.addon_usage_trend, rs.ADDON_USAGE_TREND_SQL),
     "sentinel_nulls": (jobs.sentinel_nulls, au.SENTINEL_NULLS_SQL),
     "cleaned_duplicate_rows": (jobs.cleaned_duplicate_rows, au.CLEANED_DUPLICATE_ROWS_SQL),
