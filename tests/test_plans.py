@@ -19,7 +19,8 @@ LAZY_JOBS = [
     "cleaned_duplicate_rows", "padded_key_repairs", "ghost_user_list", "event_resend_audit",
     "account_duplicate_resolution", "orphan_references", "raw_column_profile", "staging_row_audit",
     "dedup_funnel", "normalize_dates", "bounded_integers", "bounded_decimals", "daily_usage",
-    "health_status_transitions",
+    "health_status_transitions", "seat_rightsizing", "host_concentration", "addon_usage_trend",
+    "user_activation_cohorts", "silent_paying_accounts", "role_usage", "host_retention",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
