@@ -476,28 +476,26 @@ def host_retention(accounts: DataFrame, events: DataFrame) -> DataFrame:
     its hosts, the hosts of the month before, how many of this month's hosts
     also hosted the month before, and that number as a percentage of the
     month before's hosts (NULL when there were none).  Meetings collapse to
-    one row per (account, host, month) map-side first; the month-before
-    lookups are equi-joins on shifted months, and accounts are filtered on
-    the small per-month rows.
+    one row per (account, host, month) map-side first; "the month before" is
+    a look-back over those few rows per host and then per account, so the
+    meetings are read once and no group holds more rows than there are months.
     """
     host_months = (
         rollups.dated_events(events).where(F.col("user_id").isNotNull())
         .select("account_id", "user_id", F.trunc("event_date", "month").alias("month")).distinct()
     )
-    before = host_months.select("account_id", "user_id", F.add_months("month", 1).alias("month"),
-                                F.lit(True).alias("hosted_before"))
-    per_month = host_months.join(before, ["account_id", "user_id", "month"], "left").groupBy(
-        "account_id", "month").agg(
+    by_host = Window.partitionBy("account_id", "user_id").orderBy("month")
+    flagged = host_months.withColumn(
+        "hosted_before", F.lag("month").over(by_host) == F.add_months("month", -1))
+    per_month = flagged.groupBy("account_id", "month").agg(
         F.count(F.lit(1)).alias("hosts"),
-        F.count("hosted_before").alias("retained_hosts"),
+        F.count_if("hosted_before").alias("retained_hosts"),
     )
-    previous = per_month.select("account_id", F.add_months("month", 1).alias("month"),
-                                F.col("hosts").alias("prev_month_hosts"))
+    by_account = Window.partitionBy("account_id").orderBy("month")
+    prev = F.when(F.lag("month").over(by_account) == F.add_months("month", -1),
+                  F.lag("hosts").over(by_account)).otherwise(F.lit(0).cast("bigint"))
     known = per_month.join(accounts.select("account_id"), "account_id", "left_semi")
-    joined = known.join(previous, ["account_id", "month"], "left")
-    return joined.select(
-        "account_id", "month", "hosts",
-        F.coalesce("prev_month_hosts", F.lit(0).cast("bigint")).alias("prev_month_hosts"),
-        "retained_hosts",
+    return known.withColumn("prev_month_hosts", prev).select(
+        "account_id", "month", "hosts", "prev_month_hosts", "retained_hosts",
         rounded_ratio("retained_hosts", "prev_month_hosts", 100).alias("retention_pct"),
-    )
+    )
\ No newline at end of file
