@@ -312,7 +312,8 @@ def seat_rightsizing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silent_paying_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paying accounts with no dated meeting in the 30 days before the delivery's latest meeting."""
-    return reports.silent_paying_accounts(scorecard(spark, source_dir), clean_events(spark, source_dir))
+    dates = staging.event_dates(read_raw(spark, source_dir, "raw_events", spread=False))
+    return reports.silent_paying_accounts(scorecard(spark, source_dir), dates)
 
 
 def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -414,7 +414,7 @@ def user_activation_cohorts(accounts: DataFrame, users: DataFrame, events: DataF
     )
 
 
-def silent_paying_accounts(card: DataFrame, events: DataFrame, quiet_days: int = 30) -> DataFrame:
+def silent_paying_accounts(card: DataFrame, event_dates: DataFrame, quiet_days: int = 30) -> DataFrame:
     """Paying accounts that have gone quiet: an early warning before renewal.
 
     The as-of date is the latest dated meeting of the delivery, so the report
@@ -422,9 +422,10 @@ def silent_paying_accounts(card: DataFrame, events: DataFrame, quiet_days: int =
     cost is listed when its last dated meeting is more than ``quiet_days``
     before that date, or when it has no dated meeting at all (``days_silent``
     NULL).  The as-of date is one scalar subquery, evaluated once and handed
-    to every task; no join.
+    to every task; no join.  ``event_dates`` needs only the cleaned
+    ``event_date`` of the meeting rows; copies do not change the maximum.
     """
-    as_of = rollups.dated_events(events).select(F.max("event_date")).scalar()
+    as_of = rollups.dated_events(event_dates).select(F.max("event_date")).scalar()
     silent = F.datediff(as_of, F.col("last_event_date"))
     return card.where(
         (F.col("monthly_cost") > 0) & (F.col("last_event_date").isNull() | (silent > quiet_days))
