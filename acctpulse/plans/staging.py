@@ -130,16 +130,6 @@ def clean_events(raw_events: DataFrame) -> DataFrame:
     return distinct_rows(valid.select(*clean_event_columns()))
 
 
-def event_dates(raw_events: DataFrame) -> DataFrame:
-    """Cleaned dates of the valid meeting rows, copies kept.
-
-    For bounds such as the latest meeting date, which copies cannot change:
-    one narrow column and no deduplication shuffle.
-    """
-    valid = drop_invalid_keys(raw_events, "event_id")
-    return valid.select(parse_date(F.col("event_date")).alias("event_date"))
-
-
 def clean_events_with_arrival(raw_events: DataFrame, arrival: str = "ingested_at") -> DataFrame:
     """``clean_events`` plus ``arrived_at``: the earliest arrival among the raw rows of each cleaned row."""
     valid = drop_invalid_keys(raw_events, "event_id")
