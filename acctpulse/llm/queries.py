@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctpulse.llm import decontamination, quality_rules, sharding, simhash, token_counts
+from acctpulse.llm import (
+    decontamination,
+    ngram_model,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
+from acctpulse.llm.labelled import held_out
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +57,33 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from toxic examples and unlabelled text."""
+    docs = table(spark, folder, "documents")
+    return toxicity.score_documents(docs, toxicity.train(docs, table(spark, folder, "labels")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from labelled ones."""
+    docs = table(spark, folder, "documents")
+    vectors = quality_classifier.word_vectors(docs)
+    network = quality_classifier.train(docs, table(spark, folder, "labels"), vectors)
+    return quality_classifier.score_documents(docs, vectors, network)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of those outside the held-out seventh."""
+    docs = table(spark, folder, "documents")
+    test = held_out(F.col("doc_id"), 7, 2)
+    model = ngram_model.train(docs.where(~test))
+    return ngram_model.score_documents(docs, model).select(
+        "doc_id", test.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

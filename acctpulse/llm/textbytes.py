@@ -19,6 +19,7 @@ SPACES = b" \t\n\v\f\r"
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[list(SPACES)] = True
+_WORD = (~_SPACE).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _VALUES = np.random.Generator(np.random.PCG64(20240607)).integers(1, 2**63, 256, dtype=np.uint64)
@@ -88,22 +89,22 @@ class Hasher:
         return mix((self._sum[end] - self._sum[start]) * self._down[start])
 
 
-def words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of each word."""
+def words(
+    flat: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of each word.
+
+    ``kinds`` gives each byte value a kind: words are then runs of one kind, and kind 0 separates them.
+    """
     if not len(flat):
         none = np.zeros(0, np.int64)
         return none, none, none
-    edge = np.zeros(len(flat) + 1, bool)
+    kind = (_WORD if kinds is None else kinds)[flat]
+    edge = np.ones(len(flat) + 1, bool)
+    np.not_equal(kind[1:], kind[:-1], out=edge[1:-1])
     edge[offsets] = True
-    inside = ~_SPACE[flat]
-    before = np.empty(len(flat), bool)
-    before[0] = True
-    np.logical_not(inside[:-1], out=before[1:])
-    start = np.flatnonzero(inside & (before | edge[:-1]))
-    after = np.empty(len(flat), bool)
-    after[-1] = True
-    np.logical_not(inside[1:], out=after[:-1])
-    end = np.flatnonzero(inside & (after | edge[1:])) + 1
+    start = np.flatnonzero(edge[:-1] & (kind > 0))
+    end = np.flatnonzero(edge[1:] & (kind > 0)) + 1
     return start, end, np.searchsorted(offsets, start, side="right") - 1
 
 
