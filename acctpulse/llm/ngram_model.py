@@ -14,7 +14,6 @@ a token.  Null and empty texts are the end token alone.  The shared folder must
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -25,14 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctpulse.llm import textbytes as tb
-from acctpulse.llm.storage import mounted, new_folder
+from acctpulse.llm.hash_arrays import BLOCK, Arrays, blocks, cut, find, hash_bucket, merged_buckets, save
+from acctpulse.llm.storage import new_folder
 
 END = np.uint64(0x5B1D6F0B3C2A9E47)
 #: Documents whose words one bucket holds on average.
 BUCKET_DOCUMENTS = 4000
-#: Entries that a counting task holds before it hands them on.
-RUN_ENTRIES = 4 << 20
-_BLOCK = "bucket int, keys binary, counts binary"
 SCORES = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 
 
@@ -45,72 +42,6 @@ def tokens(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(tb.Hasher(flat)(start, end), ends, END), np.insert(owner, ends, np.arange(n))
 
 
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with summed counts."""
-    flat = np.concatenate(keys)
-    order = np.argsort(flat)
-    flat, summed = flat[order], np.concatenate(counts)[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]])) if len(flat) else np.zeros(0, np.int64)
-    return flat[first], np.add.reduceat(summed, first) if len(flat) else summed
-
-
-def _blocks(runs: Iterator[tuple[np.ndarray, np.ndarray]], bucket_of, count_type) -> Iterator[pa.RecordBatch]:
-    """Merge small runs of sorted keys and cut them into one block per bucket."""
-    keys, counts, held = [], [], 0
-    for own, n in runs:
-        keys.append(own)
-        counts.append(n)
-        held += len(own)
-        if held >= RUN_ENTRIES:
-            yield _cut(*_merge(keys, counts), bucket_of, count_type)
-            keys, counts, held = [], [], 0
-    if held:
-        yield _cut(*_merge(keys, counts), bucket_of, count_type)
-
-
-def _cut(keys: np.ndarray, counts: np.ndarray, bucket_of, count_type) -> pa.RecordBatch:
-    bucket = bucket_of(keys)
-    order = np.argsort(bucket, kind="stable")
-    keys, counts, bucket = keys[order], counts[order].astype(count_type), bucket[order]
-    first = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-    ends = [*first[1:].tolist(), len(keys)]
-    rows = [(int(bucket[a]), keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(first.tolist(), ends)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary())],
-        ["bucket", "keys", "counts"],
-    )
-
-
-def _merged(batches: Iterator[pa.RecordBatch], key_type, count_type) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The buckets of a task's blocks, each merged."""
-    parts: dict[int, tuple[list, list]] = {}
-    for batch in batches:
-        for bucket, keys, counts in zip(*(batch.column(i) for i in range(3))):
-            own = parts.setdefault(bucket.as_py(), ([], []))
-            own[0].append(np.frombuffer(keys.as_buffer(), key_type))
-            own[1].append(np.frombuffer(counts.as_buffer(), count_type))
-    for bucket in sorted(parts):
-        yield bucket, *_merge(*parts.pop(bucket))
-
-
-def _save(folder: str, name: str, values: np.ndarray) -> None:
-    """Write an array so that readers see all of it or none; a repeated task writes the same again."""
-    path = os.path.join(mounted(folder), f"{name}.npy")
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    part = f"{path}.{os.getpid()}.{os.urandom(4).hex()}"
-    with open(part, "wb") as f:
-        np.save(f, values)
-    os.replace(part, path)
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each key in a sorted table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
-
-
 @dataclass
 class Model:
     """Where a model's arrays lie, and its few totals.  Words are numbered in order of their hashes."""
@@ -138,7 +69,7 @@ class Model:
         return int(self.first_id[-1])
 
     def word_bucket(self, hashes: np.ndarray) -> np.ndarray:
-        return _word_bucket(hashes, self.buckets)
+        return hash_bucket(hashes, self.buckets)
 
     def ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id and count of each word of a sorted array; unknown words have the id after the start's."""
@@ -146,7 +77,7 @@ class Model:
         bucket = self.word_bucket(hashes)
         for b in np.unique(bucket).tolist():
             lo, hi = np.searchsorted(bucket, [b, b + 1])
-            at, known = _find(self.arrays[f"words-{b}"], hashes[lo:hi])
+            at, known = find(self.arrays[f"words-{b}"], hashes[lo:hi])
             ids[lo:hi][known] = self.first_id[b] + at[known]
             counts[lo:hi][known] = self.arrays[f"word-counts-{b}"][at[known]]
         return ids, counts
@@ -154,27 +85,10 @@ class Model:
     def pair_bucket(self, pairs: np.ndarray) -> np.ndarray:
         """Followers of a word share a bucket, unless the word is so common that its pairs are spread."""
         before = pairs >> np.uint64(32)
-        spread = _find(self.common, before.astype(np.int64))[1]
+        spread = find(self.common, before.astype(np.int64))[1]
         return (tb.mix(np.where(spread, pairs, before)) % np.uint64(self.buckets)).astype(np.int32)
 
 
-class Arrays:
-    """Memory-mapped arrays of a model folder; a missing file is an empty array."""
-
-    def __init__(self, folder: str):
-        self.folder, self.open = mounted(folder), {}
-
-    def __getitem__(self, name: str) -> np.ndarray:
-        if name not in self.open:
-            path = os.path.join(self.folder, f"{name}.npy")
-            self.open[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
-        return self.open[name]
-
-
-def _word_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-
-
 def _discounts(counts: np.ndarray) -> np.ndarray:
     """Discounts of counts 0, 1, 2 and 3 or more, from how many entries have counts 1 to 4."""
     one, two, three, four = np.maximum(counts[:4].astype(float), 1)
@@ -189,20 +103,20 @@ def _count_words(docs: DataFrame, folder: str, buckets: int) -> Model:
             for batch in batches
             for _, _, flat, offsets in tb.slices(batch.column(0))
         )
-        return _blocks(runs, lambda k: _word_bucket(k, buckets), np.uint32)
+        return blocks(runs, lambda k: hash_bucket(k, buckets), np.uint32)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, keys, counts in _merged(batches, np.uint64, np.uint32):
-            _save(folder, f"words-{bucket}", keys)
-            _save(folder, f"word-counts-{bucket}", counts)
+        for bucket, keys, counts in merged_buckets(batches, np.uint64, np.uint32):
+            save(folder, f"words-{bucket}", keys)
+            save(folder, f"word-counts-{bucket}", counts)
             top = np.sort(np.argpartition(-counts, min(4 * buckets, len(counts)) - 1)[: 4 * buckets])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([bucket], pa.int32()), pa.array([len(keys)]), pa.array([int(counts.sum())]), pa.array([top.tolist()]), pa.array([counts[top].tolist()])],
                 ["bucket", "words", "tokens", "top", "top_counts"],
             )
 
-    blocks = docs.select("text").mapInArrow(count, _BLOCK).repartition(buckets, "bucket")
-    stored = blocks.mapInArrow(store, "bucket int, words long, tokens long, top array<long>, top_counts array<long>").collect()
+    counted = docs.select("text").mapInArrow(count, BLOCK).repartition(buckets, "bucket")
+    stored = counted.mapInArrow(store, "bucket int, words long, tokens long, top array<long>, top_counts array<long>").collect()
     size = np.zeros(buckets, np.int64)
     for r in stored:
         size[r.bucket] = r.words
@@ -240,32 +154,32 @@ def _count_pairs(docs: DataFrame, model: Model) -> None:
             for batch in batches
             for _, _, flat, offsets in tb.slices(batch.column(0))
         )
-        return _blocks(runs, model.pair_bucket, np.uint32)
+        return blocks(runs, model.pair_bucket, np.uint32)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep each bucket's pairs and followers' totals; hand on how many pairs end in each word."""
-        for bucket, keys, counts in _merged(batches, np.uint64, np.uint32):
-            _save(model.folder, f"pairs-{bucket}", keys)
-            _save(model.folder, f"pair-counts-{bucket}", counts.astype(np.uint32))
+        for bucket, keys, counts in merged_buckets(batches, np.uint64, np.uint32):
+            save(model.folder, f"pairs-{bucket}", keys)
+            save(model.folder, f"pair-counts-{bucket}", counts.astype(np.uint32))
             before, stats = _follower_stats((keys >> np.uint64(32)).astype(np.int64), counts)
-            shared = _find(model.common, before)[1]
-            _save(model.folder, f"firsts-{bucket}", before[~shared].astype(np.uint32))
-            _save(model.folder, f"first-stats-{bucket}", stats[~shared].astype(np.uint32))
-            _save(model.folder, f"common-{bucket}", np.column_stack([before[shared], stats[shared]]))
-            _save(model.folder, f"sizes-{bucket}", np.array([np.sum(counts == i) for i in range(1, 5)] + [len(counts)]))
+            shared = find(model.common, before)[1]
+            save(model.folder, f"firsts-{bucket}", before[~shared].astype(np.uint32))
+            save(model.folder, f"first-stats-{bucket}", stats[~shared].astype(np.uint32))
+            save(model.folder, f"common-{bucket}", np.column_stack([before[shared], stats[shared]]))
+            save(model.folder, f"sizes-{bucket}", np.array([np.sum(counts == i) for i in range(1, 5)] + [len(counts)]))
             last, n = np.unique((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), return_counts=True)
-            yield _cut(last, n, lambda k: np.searchsorted(model.first_id, k, side="right").astype(np.int32) - 1, np.uint32)
+            yield cut(last, n, lambda k: np.searchsorted(model.first_id, k, side="right").astype(np.int32) - 1, np.uint32)
 
     def endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Store, for each word of a bucket, with how many different words before it it was seen."""
-        for bucket, keys, counts in _merged(batches, np.uint32, np.uint32):
+        for bucket, keys, counts in merged_buckets(batches, np.uint32, np.uint32):
             dense = np.zeros(model.first_id[bucket + 1] - model.first_id[bucket], np.uint32)
             dense[keys - model.first_id[bucket]] = counts
-            _save(model.folder, f"endings-{bucket}", dense)
+            save(model.folder, f"endings-{bucket}", dense)
             sizes = [int(np.sum(counts == i)) for i in range(1, 5)] + [len(counts)]
             yield pa.RecordBatch.from_arrays([pa.array([sizes])], ["sizes"])
 
-    pairs = docs.select("text").mapInArrow(count, _BLOCK).repartition(model.buckets, "bucket").mapInArrow(store, _BLOCK)
+    pairs = docs.select("text").mapInArrow(count, BLOCK).repartition(model.buckets, "bucket").mapInArrow(store, BLOCK)
     ends = pairs.repartition(model.buckets, "bucket").mapInArrow(endings, "sizes array<long>").collect()
     lower = np.sum([r.sizes for r in ends], axis=0)
     sizes, stats = np.zeros(5, np.int64), np.zeros((len(model.common), 4), np.int64)
@@ -307,11 +221,11 @@ def _probabilities(pairs: np.ndarray, model: Model) -> np.ndarray:
     order = np.argsort(bucket, kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
         b = int(bucket[own[0]])
-        at, seen = _find(model.arrays[f"pairs-{b}"], pairs[own])
+        at, seen = find(model.arrays[f"pairs-{b}"], pairs[own])
         counts[own[seen]] = model.arrays[f"pair-counts-{b}"][at[seen]]
-        at, seen = _find(model.arrays[f"firsts-{b}"], before[own].astype(np.uint32))
+        at, seen = find(model.arrays[f"firsts-{b}"], before[own].astype(np.uint32))
         stats[own[seen]] = model.arrays[f"first-stats-{b}"][at[seen]]
-    at, seen = _find(model.common, before)
+    at, seen = find(model.common, before)
     stats[seen] = model.common_stats[at[seen]]
     total = stats[:, 0]
     share = counts - model.discounts[np.minimum(counts, 3)] + stats[:, 1:] @ model.discounts[1:] * lower

@@ -15,6 +15,7 @@ from acctpulse.llm import (
     quality_rules,
     sharding,
     simhash,
+    suffix_dedup,
     token_counts,
     toxicity,
 )
@@ -87,3 +88,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", test.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of earlier documents are removed."""
+    docs = table(spark, folder, "documents")
+    return suffix_dedup.removal_report(docs, suffix_dedup.find_repeats(docs))

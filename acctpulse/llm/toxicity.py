@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,8 +135,14 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most
     text = docs.where(~held_out(F.col("doc_id"), 5, 0)).select("doc_id", "text")
     share = min(1.0, most_unlabelled / max(1, docs.count()))
     some = text.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 34) < int(share * (1 << 30)))
-    arrays = lambda df: [np.array(r.w, np.int64).view(np.uint64) for r in df.select(distinct_words(F.col("text")).alias("w")).collect()]
-    return fit(arrays(text.join(ids, "doc_id", "left_semi")), arrays(some), prior)
+    return fit(_word_arrays(text.join(ids, "doc_id", "left_semi")), _word_arrays(some), prior)
+
+
+def _word_arrays(docs: DataFrame) -> list[np.ndarray]:
+    """Distinct word hashes of each text of a bounded sample, on the driver."""
+    lists = docs.select(distinct_words(F.col("text")).alias("w")).toArrow()["w"].combine_chunks()
+    flat = lists.flatten().to_numpy().view(np.uint64)
+    return np.split(flat, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))[:-1]) if len(lists) else []
 
 
 def score_documents(docs: DataFrame, model: WordModel, threshold: float = 0.5) -> DataFrame:
