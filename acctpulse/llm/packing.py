@@ -37,7 +37,7 @@ class WordIds:
     Only for tokenizers that drop white space, so that a text's ids are its words' ids in a row.
     """
 
-    def __init__(self, tokenizer, limit: int = 1 << 20):
+    def __init__(self, tokenizer, limit: int = 1 << 22):
         self.tokenizer, self.limit = tokenizer, limit
         self.clear()
 
