@@ -97,8 +97,13 @@ def context_rows(flat: np.ndarray, anchor: np.ndarray, first: np.ndarray, last:
 
 
 def row_hashes(rows: np.ndarray) -> np.ndarray:
-    start = np.arange(len(rows)) * ROW
-    return tb.Hasher(rows.ravel())(start, start + ROW)
+    """Hash of each row, some thousand rows at a time."""
+    step = tb.SLICE_BYTES // (2 * ROW)
+    parts = [np.zeros(0, np.uint64)]
+    for i in range(0, len(rows), step):
+        start = np.arange(len(rows[i : i + step])) * ROW
+        parts.append(tb.Hasher(rows[i : i + step].ravel())(start, start + ROW))
+    return np.concatenate(parts)
 
 
 def front_coded(rows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
@@ -248,11 +253,10 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
     """Exchange sorted runs of suffixes, merge them and store each window's smallest document."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, rows, ids, held = Arrays(repeats.folder), [], [], 0
+        arrays, rows, ids, buckets, held = Arrays(repeats.folder), [], [], [], 0
 
         def hand_on() -> pa.RecordBatch:
-            flat, docs = np.concatenate(rows), np.concatenate(ids)
-            bucket = hash_bucket(tb.Hasher(flat.ravel())(np.arange(len(flat)) * ROW, np.arange(len(flat)) * ROW + CORE), repeats.buckets)
+            flat, docs, bucket = np.concatenate(rows), np.concatenate(ids), np.concatenate(buckets)
             parts = []
             for b in np.unique(bucket).tolist():
                 own = np.flatnonzero(bucket == b)
@@ -268,10 +272,11 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
                 at = repeats.known(arrays, cores)
                 rows.append(context_rows(flat, anchor[at], first[at], last[at]))
                 ids.append(names[numbers[np.searchsorted(offsets, anchor[at], side="right") - 1]])
+                buckets.append(hash_bucket(cores[at], repeats.buckets))
                 held += len(at)
                 if held >= RUN_ROWS:
                     yield hand_on()
-                    rows, ids, held = [], [], 0
+                    rows, ids, buckets, held = [], [], [], 0
         if held:
             yield hand_on()
 
