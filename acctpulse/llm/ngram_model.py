@@ -115,7 +115,7 @@ def _count_words(docs: DataFrame, folder: str, buckets: int) -> Model:
                 ["bucket", "words", "tokens", "top", "top_counts"],
             )
 
-    counted = docs.select("text").mapInArrow(count, BLOCK).repartition(buckets, "bucket")
+    counted = docs.select("text").mapInArrow(count, BLOCK).repartitionById(buckets, F.col("bucket"))
     stored = counted.mapInArrow(store, "bucket int, words long, tokens long, top array<long>, top_counts array<long>").collect()
     size = np.zeros(buckets, np.int64)
     for r in stored:
@@ -179,8 +179,8 @@ def _count_pairs(docs: DataFrame, model: Model) -> None:
             sizes = [int(np.sum(counts == i)) for i in range(1, 5)] + [len(counts)]
             yield pa.RecordBatch.from_arrays([pa.array([sizes])], ["sizes"])
 
-    pairs = docs.select("text").mapInArrow(count, BLOCK).repartition(model.buckets, "bucket").mapInArrow(store, BLOCK)
-    ends = pairs.repartition(model.buckets, "bucket").mapInArrow(endings, "sizes array<long>").collect()
+    pairs = docs.select("text").mapInArrow(count, BLOCK).repartitionById(model.buckets, F.col("bucket")).mapInArrow(store, BLOCK)
+    ends = pairs.repartitionById(model.buckets, F.col("bucket")).mapInArrow(endings, "sizes array<long>").collect()
     lower = np.sum([r.sizes for r in ends], axis=0)
     sizes, stats = np.zeros(5, np.int64), np.zeros((len(model.common), 4), np.int64)
     for b in range(model.buckets):  # a handful of numbers from each bucket

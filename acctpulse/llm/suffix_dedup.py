@@ -36,7 +36,7 @@ CORE = 24
 REACH = LENGTH - CORE
 #: A row: the suffix from the anchor, its length, the bytes before it, their number.
 ROW = LENGTH + REACH + 2
-BUCKET_DOCUMENTS = 4000
+BUCKET_DOCUMENTS = 2500
 RUN_ROWS = 1 << 18
 RUNS = "bucket int, shared binary, rests binary, docs binary"
 
@@ -246,7 +246,7 @@ def _find_cores(docs: DataFrame, folder: str, buckets: int) -> None:
             save(folder, f"cores-{bucket}", keys[counts > 1])
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32())], ["bucket"])
 
-    docs.select("text").mapInArrow(count, BLOCK).repartition(buckets, "bucket").mapInArrow(store, "bucket int").count()
+    docs.select("text").mapInArrow(count, BLOCK).repartitionById(buckets, F.col("bucket")).mapInArrow(store, "bucket int").count()
 
 
 def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
@@ -300,7 +300,7 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32())], ["bucket"])
 
     named = docs.where("doc_id is not null").select("text", F.col("doc_id").cast("long").alias("doc_id"))
-    named.mapInArrow(runs, RUNS).repartition(repeats.buckets, "bucket").mapInArrow(store, "bucket int").count()
+    named.mapInArrow(runs, RUNS).repartitionById(repeats.buckets, F.col("bucket")).mapInArrow(store, "bucket int").count()
 
 
 def find_repeats(docs: DataFrame, buckets: int | None = None) -> Repeats:
