@@ -41,6 +41,11 @@ RUN_ROWS = 1 << 18
 RUNS = "bucket int, shared binary, rests binary, docs binary"
 
 
+def core_bucket(cores: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each core; anchors have small hashes, so these are mixed anew."""
+    return hash_bucket(tb.mix(cores), buckets)
+
+
 def stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Bytes, offsets, rows and first positions of stretches that together hold every window once.
 
@@ -218,7 +223,7 @@ class Repeats:
 
     def known(self, arrays: Arrays, cores: np.ndarray) -> np.ndarray:
         """Places of the cores that occur in two documents, in order of their buckets."""
-        bucket = hash_bucket(cores, self.buckets)
+        bucket = core_bucket(cores, self.buckets)
         order = np.argsort(bucket, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
         return np.concatenate([*(g[find(arrays[f"cores-{bucket[g[0]]}"], cores[g])[1]] for g in groups), np.zeros(0, np.int64)]).astype(np.int64)
@@ -239,7 +244,7 @@ def _find_cores(docs: DataFrame, folder: str, buckets: int) -> None:
                         several = np.minimum.reduceat(text, first) < np.maximum.reduceat(text, first)
                         yield cores[first], 1 + several
 
-        return blocks(runs(), lambda k: hash_bucket(k, buckets), np.uint32)
+        return blocks(runs(), lambda k: core_bucket(k, buckets), np.uint32)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, keys, counts in merged_buckets(batches, np.uint64, np.uint32):
@@ -272,7 +277,7 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
                 at = repeats.known(arrays, cores)
                 rows.append(context_rows(flat, anchor[at], first[at], last[at]))
                 ids.append(names[numbers[np.searchsorted(offsets, anchor[at], side="right") - 1]])
-                buckets.append(hash_bucket(cores[at], repeats.buckets))
+                buckets.append(core_bucket(cores[at], repeats.buckets))
                 held += len(at)
                 if held >= RUN_ROWS:
                     yield hand_on()
@@ -318,7 +323,7 @@ def _repeated(flat: np.ndarray, offsets: np.ndarray, own: np.ndarray, repeats: R
     at = repeats.known(arrays, cores)
     anchor, first, last, cores = anchor[at], first[at], last[at], cores[at]
     doc = own[np.searchsorted(offsets, anchor, side="right") - 1]
-    keys, bucket = row_hashes(context_rows(flat, anchor, first, last)), hash_bucket(cores, repeats.buckets)
+    keys, bucket = row_hashes(context_rows(flat, anchor, first, last)), core_bucket(cores, repeats.buckets)
     starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for g in np.split(np.arange(len(at)), np.flatnonzero(np.diff(bucket)) + 1) if len(at) else []:
         b = int(bucket[g[0]])
