@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,10 +36,23 @@ def is_valid_key(c: Column, invalid: Iterable[str] = rules.INVALID_KEY_TEXTS) ->
 def title_case(c: Column) -> Column:
     """Upper-case the first character of each letter/digit run and lower-case the rest.
 
-    Every other character is kept, so " o'neil-SMITH" becomes " O'Neil-Smith".
+    Every other character is kept, so " o'neil-SMITH" becomes " O'Neil-Smith".  So are characters
+    whose other case takes more than one character, such as the German sharp s.
     """
     pieces = F.split(c, _WORD_START_SPLIT, -1)
-    return F.array_join(F.transform(pieces, lambda piece: F.initcap(piece)), "")
+    return F.array_join(F.transform(pieces, _capitalized), "")
+
+
+def _capitalized(piece: Column) -> Column:
+    first, rest = F.substring(piece, 1, 1), F.substring(piece, F.lit(2), F.length(piece))
+    one_by_one = F.array_join(F.transform(F.split(rest, ""), lambda x: _recased(x, F.lower)), "")
+    lowered = F.when(F.length(F.lower(rest)) == F.length(rest), F.lower(rest)).otherwise(one_by_one)
+    return F.concat(_recased(first, F.upper), lowered)
+
+
+def _recased(text: Column, recase: Callable[[Column], Column]) -> Column:
+    """One character in another case, if that is one character too."""
+    return F.when(F.length(recase(text)) == F.length(text), recase(text)).otherwise(text)
 
 
 def clean_name(c: Column) -> Column:

@@ -25,24 +25,31 @@ from acctpulse.sources.raw import read_all_raw, read_raw
 
 # ---------------------------------------------------------------- staging
 
+def _staged(spark: SparkSession, source_dir: str, view: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Clean one raw table, publish it as a view with one load time, and return it without that time."""
+    raw_name, clean = staging.STAGING_VIEWS[view]
+    table = staging.stamp_load_time(clean(read_raw(spark, source_dir, raw_name)), loaded_at or dt.datetime.now(dt.timezone.utc))
+    return sinks.publish_view(table, view).drop(staging.LOAD_TIME_COLUMN)
+
+
 def clean_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per valid account id, keeping the best raw record."""
-    return staging.clean_accounts(read_raw(spark, source_dir, "raw_accounts"))
+    return _staged(spark, source_dir, "stg_accounts")
 
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed user rows with the ghost flag, identical rows collapsed."""
-    return staging.clean_users(read_raw(spark, source_dir, "raw_users"))
+    return _staged(spark, source_dir, "stg_users")
 
 
 def clean_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed subscription rows with add-on flags, identical rows collapsed."""
-    return staging.clean_subscriptions(read_raw(spark, source_dir, "raw_subscriptions"))
+    return _staged(spark, source_dir, "stg_subscriptions")
 
 
 def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed meeting rows with feature flags, identical rows (and resends) collapsed."""
-    return staging.clean_events(read_raw(spark, source_dir, "raw_events"))
+    return _staged(spark, source_dir, "stg_events")
 
 
 def active_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,10 +185,7 @@ def build_account_scorecard(
     """
     out = output_dir or sinks.workspace(spark, "scorecard", source_dir)
     at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    staged = {}
-    for view, (raw_name, clean) in staging.STAGING_VIEWS.items():
-        table = staging.stamp_load_time(clean(read_raw(spark, source_dir, raw_name)), at)
-        staged[view] = sinks.publish_view(table, view).drop(staging.LOAD_TIME_COLUMN)
+    staged = {view: _staged(spark, source_dir, view, at) for view in staging.STAGING_VIEWS}
     profile = summaries.account_profile(
         staged["stg_accounts"], staged["stg_users"], staged["stg_subscriptions"], staged["stg_events"]
     )
@@ -404,7 +408,7 @@ def ghost_user_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_resend_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact copies and resends among raw meeting rows."""
-    return audits.event_resend_audit(read_raw(spark, source_dir, "raw_events", spread=False))
+    return audits.event_resend_audit(read_raw(spark, source_dir, "raw_events"))
 
 
 def account_duplicate_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,7 +437,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, blanks, placeholders, padding and distinct values of every raw column."""
-    return audits.raw_column_profile(read_all_raw(spark, source_dir, spread=False))
+    return audits.raw_column_profile(read_all_raw(spark, source_dir))
 
 
 def staging_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,13 +25,14 @@ def _min_label(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.min("label").alias("label"))
 
 
-def link_components(accounts: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_components(accounts: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every account: (account_id, component_id, component_size)."""
     from acctpulse.sources.sinks import shared_dir
 
     shared_dir(accounts.sparkSession)
-    labels = accounts.select("account_id", F.col("account_id").alias("label"))
-    for _ in range(max_rounds):
+    edges = edges.checkpoint()  # else every round would clean users and accounts again
+    labels = accounts.select("account_id", F.col("account_id").alias("label")).checkpoint()
+    while True:  # labels only decrease, so this ends
         by_domain = _min_label(edges.join(labels, "account_id"), "domain")
         from_domains = edges.join(by_domain, "domain").select("account_id", "label")
         merged = _min_label(labels.unionByName(from_domains), "account_id")
@@ -45,8 +46,6 @@ def link_components(accounts: DataFrame, edges: DataFrame, max_rounds: int = 100
         labels = updated
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "account_id", F.col("label").alias("component_id"), "component_size"

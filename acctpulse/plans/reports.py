@@ -438,15 +438,15 @@ def role_usage(accounts: DataFrame, users: DataFrame, events: DataFrame) -> Data
     """Meeting use per canonical user role, to aim training and adoption work by role.
 
     Per cleaned role of the clean accounts' user rows (NULL where it was missing):
-    user rows, those that hosted a dated meeting of their own account, the
+    users, those that hosted a dated meeting of their own account, the
     meetings and minutes they hosted, and the shares of those meetings that
-    were recorded or shared a screen.  A user id on several rows counts its
-    meetings once per row.  Meetings are reduced to one row per (account,
+    were recorded or shared a screen.  A user on several rows of a role counts
+    once in it.  Meetings are reduced to one row per (account,
     host) map-side before the join, so a very busy host costs one row.
     """
     hosts = rollups.host_partials(rollups.dated_events(events)).where(F.col("user_id").isNotNull())
     known = users.join(accounts.select("account_id"), "account_id", "left_semi").select(
-        "account_id", "user_id", "role")
+        "account_id", "user_id", "role").distinct()
     rows = known.join(
         hosts.select("account_id", "user_id", "total_events", "total_duration_mins",
                      "recording_usage_count", "screen_share_usage_count"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from acctpulse.plans.scorecard_sql import with_scorecard
 from acctpulse.plans.staging_sql import EVENT_CLEAN_SELECT, valid_key_sql
 from acctpulse.plans.summaries_sql import ratio_sql, with_summaries
 
@@ -12,21 +11,6 @@ def mean2_sql(x: str) -> str:
     return ratio_sql(f"CAST(sum({x}) * 100 AS HUGEINT)", f"count({x}) * 100")
 
 
-ACTION_PLAN_SQL = with_scorecard(
-    "SELECT recommended_action, count(*) AS accounts FROM scorecard GROUP BY recommended_action"
-)
-
-PORTFOLIO_RISK_SQL = with_scorecard(
-    f"""SELECT CAST(sum(revenue_at_risk) * 12 AS DECIMAL(38,7)) AS annual_revenue_at_risk,
-    count(*) AS total_accounts,
-    count(*) FILTER (WHERE revenue_at_risk > 0) AS accounts_with_revenue_at_risk,
-    {ratio_sql("count(*) FILTER (WHERE revenue_at_risk > 0)", "count(*)", 100)} AS revenue_at_risk_share_pct,
-    count(*) FILTER (WHERE account_health_status IN ('Critical', 'At Risk')) AS accounts_in_poor_health,
-    {ratio_sql("count(*) FILTER (WHERE account_health_status IN ('Critical', 'At Risk'))", "count(*)", 100)}
-        AS poor_health_share_pct
-FROM scorecard"""
-)
-
 PORTFOLIO_SEAT_UTILIZATION_SQL = with_summaries(
     f"""SELECT {mean2_sql('seat_utilization_pct')} AS avg_seat_utilization_pct,
     count(seat_utilization_pct) AS accounts_measured,
@@ -40,59 +24,6 @@ UNDERUTILIZED_ACCOUNTS_SQL = with_summaries(
 FROM user_summary WHERE is_underutilized_seats"""
 )
 
-REVENUE_AT_RISK_BY_INDUSTRY_SQL = with_scorecard(
-    """SELECT industry, account_health_status, count(*) AS accounts,
-    CAST(sum(revenue_at_risk) AS DECIMAL(38,7)) AS monthly_revenue_at_risk,
-    CAST(sum(monthly_cost) AS DECIMAL(38,6)) AS monthly_cost_total
-FROM scorecard GROUP BY industry, account_health_status"""
-)
-
-HEALTH_BY_PLAN_SQL = with_scorecard(
-    f"""SELECT plan_type, account_health_status, count(*) AS accounts,
-    {mean2_sql('seat_utilization_pct')} AS avg_seat_utilization_pct
-FROM scorecard GROUP BY plan_type, account_health_status"""
-)
-
-ENGAGEMENT_DISTRIBUTION_SQL = with_scorecard(
-    """SELECT engagement_level, recommended_action, count(*) AS accounts
-FROM scorecard GROUP BY engagement_level, recommended_action"""
-)
-
-UNUSED_PAID_ADDONS_SQL = with_scorecard(
-    """SELECT account_id, 'webinar' AS addon, monthly_cost FROM scorecard
-    WHERE has_webinar_addon AND webinar_count = 0
-UNION ALL
-SELECT account_id, 'large_meeting', monthly_cost FROM scorecard
-    WHERE has_large_meeting_addon AND avg_participants_per_event < 50
-UNION ALL
-SELECT account_id, 'cloud_recording', monthly_cost FROM scorecard
-    WHERE has_cloud_recording_addon AND recording_usage_pct < 10"""
-)
-
-TOP_EXPANSION_ACCOUNTS_SQL = with_scorecard(
-    """SELECT * FROM (
-    SELECT CAST(row_number() OVER (ORDER BY expansion_opportunity_score DESC, monthly_cost DESC NULLS LAST,
-            account_id ASC) AS INTEGER) AS rank_no,
-        account_id, expansion_opportunity_score, plan_type, monthly_cost, licensed_seats
-    FROM scorecard WHERE expansion_opportunity_score > 0
-) WHERE rank_no <= 50"""
-)
-
-TOP_REVENUE_AT_RISK_ACCOUNTS_SQL = with_scorecard(
-    """SELECT * FROM (
-    SELECT CAST(row_number() OVER (ORDER BY revenue_at_risk DESC, account_id ASC) AS INTEGER) AS rank_no,
-        account_id, revenue_at_risk, account_health_status, recommended_action
-    FROM scorecard WHERE revenue_at_risk > 0
-) WHERE rank_no <= 100"""
-)
-
-INDUSTRY_BENCHMARKS_SQL = with_scorecard(
-    f"""SELECT industry, count(*) AS accounts,
-    {mean2_sql('seat_utilization_pct')} AS avg_seat_utilization_pct,
-    {mean2_sql('feature_adoption_score')} AS avg_feature_adoption_score,
-    count(*) FILTER (WHERE has_premium_features) AS premium_accounts
-FROM scorecard GROUP BY industry"""
-)
 
 MONTHLY_ACCOUNT_USAGE_SQL = with_summaries(
     f"""SELECT account_id, CAST(date_trunc('month', event_date) AS DATE) AS month,
@@ -164,15 +95,6 @@ WHERE event_date IS NOT NULL
     AND CAST(timezone('UTC', arrived_at) AS DATE) < event_date + INTERVAL 8 DAY
 GROUP BY event_date, event_type"""
 
-SEAT_RIGHTSIZING_SQL = with_scorecard(
-    f"""SELECT account_id, licensed_seats, active_users, recommended_seats,
-    CAST(licensed_seats - recommended_seats AS BIGINT) AS releasable_seats,
-    {ratio_sql("CAST(monthly_cost * 1000000 AS HUGEINT) * (licensed_seats - recommended_seats)",
-               "CAST(licensed_seats AS BIGINT) * 1000000")} AS monthly_saving,
-    recommended_action
-FROM (SELECT *, CAST(greatest(active_users, 1) AS BIGINT) AS recommended_seats FROM scorecard) s
-WHERE licensed_seats > 0 AND licensed_seats > recommended_seats"""
-)
 
 HOST_CONCENTRATION_SQL = with_summaries(
     f"""SELECT account_id, count(*) AS hosts, CAST(sum(events) AS BIGINT) AS hosted_events,
@@ -238,16 +160,6 @@ FROM (
 GROUP BY signup_month"""
 )
 
-SILENT_PAYING_ACCOUNTS_SQL = with_scorecard(
-    """SELECT account_id, plan_type, monthly_cost, licensed_seats, last_event_date,
-    (SELECT max(event_date) FROM stg_events) AS as_of_date,
-    CAST(datediff('day', last_event_date, (SELECT max(event_date) FROM stg_events)) AS INTEGER) AS days_silent,
-    recommended_action
-FROM scorecard
-WHERE monthly_cost > 0
-    AND (last_event_date IS NULL
-        OR datediff('day', last_event_date, (SELECT max(event_date) FROM stg_events)) > 30)"""
-)
 
 ROLE_USAGE_SQL = with_summaries(
     f"""SELECT u.role, count(*) AS users, count(h.events) AS hosting_users,
@@ -256,7 +168,7 @@ ROLE_USAGE_SQL = with_summaries(
     sum(h.minutes) AS hosted_minutes,
     {ratio_sql("coalesce(sum(h.recorded), 0)", "coalesce(sum(h.events), 0)", 100)} AS recording_pct,
     {ratio_sql("coalesce(sum(h.shared), 0)", "coalesce(sum(h.events), 0)", 100)} AS screen_share_pct
-FROM stg_users u
+FROM (SELECT DISTINCT account_id, user_id, role FROM stg_users) u
 LEFT JOIN (
     SELECT account_id, user_id, count(*) AS events, sum(duration_mins) AS minutes,
         count(*) FILTER (WHERE used_recording) AS recorded,

@@ -97,8 +97,12 @@ def subscription_columns() -> dict[str, Column]:
 
 
 def event_columns() -> dict[str, Column]:
-    """Usage columns over accounts joined to ``rollups.event_rollup``: missing metrics are 0."""
-    cols = {c: F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t) for c, t in EVENT_ZERO_DEFAULTS.items()}
+    """Usage columns over accounts joined to ``rollups.event_rollup``.
+
+    Accounts without dated meetings get 0; sums and means over meetings without a usable value stay NULL.
+    """
+    idle = F.col("total_events").isNull()
+    cols = {c: F.when(idle, F.lit(0)).otherwise(F.col(c)).cast(t) for c, t in EVENT_ZERO_DEFAULTS.items()}
     cols["first_event_date"] = F.col("first_event_date")
     cols["last_event_date"] = F.col("last_event_date")
     cols["is_basic_usage_only"] = F.coalesce(F.col("basic_meeting_pct"), F.lit(0)) >= 90
@@ -126,7 +130,7 @@ def account_subscription_features(accounts: DataFrame, subscriptions: DataFrame)
 
 
 def attach_event_usage(accounts: DataFrame, event_metrics: DataFrame) -> DataFrame:
-    """Join per-account event metrics to accounts; missing metrics become 0, dates stay NULL."""
+    """Join per-account event metrics to accounts; those without meetings get 0 and no dates."""
     joined = accounts.join(event_metrics, "account_id", "left")
     return _project(joined, EVENT_USAGE_COLUMNS, account_columns(), event_columns())
 

@@ -122,10 +122,10 @@ event_usage AS (
         coalesce(e.unique_hosts, 0) AS unique_hosts,
         coalesce(e.meeting_count, 0) AS meeting_count,
         coalesce(e.webinar_count, 0) AS webinar_count,
-        coalesce(e.total_duration_mins, 0)::DECIMAL(28,6) AS total_duration_mins,
-        coalesce(e.avg_duration_mins, 0)::DECIMAL(18,2) AS avg_duration_mins,
-        coalesce(e.total_participants, 0) AS total_participants,
-        coalesce(e.avg_participants_per_event, 0)::DECIMAL(18,2) AS avg_participants_per_event,
+        (CASE WHEN e.total_events IS NULL THEN 0 ELSE e.total_duration_mins END)::DECIMAL(28,6) AS total_duration_mins,
+        (CASE WHEN e.total_events IS NULL THEN 0 ELSE e.avg_duration_mins END)::DECIMAL(18,2) AS avg_duration_mins,
+        CASE WHEN e.total_events IS NULL THEN 0 ELSE e.total_participants END AS total_participants,
+        (CASE WHEN e.total_events IS NULL THEN 0 ELSE e.avg_participants_per_event END)::DECIMAL(18,2) AS avg_participants_per_event,
         coalesce(e.screen_share_usage_count, 0) AS screen_share_usage_count,
         coalesce(e.recording_usage_count, 0) AS recording_usage_count,
         coalesce(e.breakout_rooms_usage_count, 0) AS breakout_rooms_usage_count,

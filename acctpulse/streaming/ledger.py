@@ -30,10 +30,6 @@ from acctpulse.sources import sinks
 
 UNDATED = "undated"
 
-# Largest batch (in cleaned rows) whose keys are broadcast: about 64 bytes
-# per key in the hash relation, so at most about 64 MB per executor.
-BROADCAST_KEY_ROWS = 1_000_000
-
 
 def ledger_schema(clean_schema: StructType) -> StructType:
     """Schema of ledger rows: the cleaned columns, first arrival, row key and the event-day partition."""
@@ -53,47 +49,29 @@ def row_key():
     return F.unhex(F.sha2(F.to_json(F.struct(*CLEAN_EVENT_COLUMNS)), 256))
 
 
-def new_clean_rows(
-    spark: SparkSession, ledger_dir: str, raw_batch: DataFrame, batch_id: int,
-    broadcast_rows: int = BROADCAST_KEY_ROWS,
-) -> DataFrame:
+def new_clean_rows(spark: SparkSession, ledger_dir: str, raw_batch: DataFrame, batch_id: int) -> DataFrame:
     """Cleaned rows of ``raw_batch`` that no earlier batch produced, stored into the ledger.
 
     Returns the stored new rows (read back, so later steps do not recompute them).
-    ``broadcast_rows`` bounds the batch size for the broadcast comparison.
     """
     cleaned = clean_events_with_arrival(raw_batch).select(
         *CLEAN_EVENT_COLUMNS, "arrived_at", row_key().alias("row_key"), _event_day().alias("event_day")
-    ).persist()  # counted, compared and written: clean the batch once
+    ).persist()  # asked for its days, compared and written: clean the batch once
     schema = ledger_schema(StructType([cleaned.schema[c] for c in CLEAN_EVENT_COLUMNS]))
     try:
         # One row per touched day: bounded by the calendar, not by the data.
-        per_day = cleaned.groupBy("event_day").count().collect()
-        days = [r.event_day for r in per_day]
-        rows = sum(r["count"] for r in per_day)
+        days = [r.event_day for r in cleaned.select("event_day").distinct().collect()]
         seen = (sinks.read_batches_before(spark, ledger_dir, schema, batch_id)
                 .where(F.col("event_day").isin(days)).select("event_day", "row_key"))
-        fresh = unseen_rows(cleaned, seen, broadcast=rows <= broadcast_rows)
-        sinks.write_batch_partition(fresh, ledger_dir, batch_id, partition_by=("event_day",))
+        # Only keys that the batch holds too matter, so the stored side shrinks before the second join.
+        keys = ["event_day", "row_key"]
+        fresh = cleaned.join(seen.join(cleaned.select(*keys), keys, "left_semi"), keys, "left_anti")
+        sinks.write_batch_partition(fresh.repartition("event_day"), ledger_dir, batch_id, partition_by=("event_day",))
     finally:
         cleaned.unpersist()
     return sinks.read_batches_before(spark, ledger_dir, schema, batch_id + 1).where(F.col("batch_id") == batch_id)
 
 
-def unseen_rows(batch: DataFrame, seen: DataFrame, broadcast: bool) -> DataFrame:
-    """Rows of ``batch`` whose (event_day, row_key) is not in ``seen``.
-
-    With ``broadcast`` (only for a batch of checked size) the stored keys are
-    filtered against the broadcast batch keys inside the scan tasks, and the
-    matches, no more than the batch, are broadcast back; nothing shuffles.
-    """
-    keys = ["event_day", "row_key"]
-    if not broadcast:
-        return batch.join(seen, keys, "left_anti")
-    hits = seen.join(F.broadcast(batch.select(*keys)), keys, "left_semi")
-    return batch.join(F.broadcast(hits), keys, "left_anti")
-
-
 def ledger_rows(spark: SparkSession, ledger_dir: str, clean_schema: StructType) -> DataFrame:
     """Every cleaned row stored so far, each once."""
     return sinks.read_batches_before(spark, ledger_dir, ledger_schema(clean_schema), None)

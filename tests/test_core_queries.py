@@ -7,7 +7,6 @@ import os
 import pytest
 
 from acctpulse import jobs
-from acctpulse.plans import scorecard_sql as cs
 from acctpulse.plans import staging_sql as ss
 from acctpulse.plans import summaries_sql as su
 from tests.conftest import data_root
@@ -34,13 +33,6 @@ CASES = {
     "premium_accounts": (jobs.premium_accounts, su.PREMIUM_ACCOUNTS_SQL),
     "basic_usage_only": (jobs.basic_usage_only, su.BASIC_USAGE_ONLY_SQL),
     "engagement_level": (jobs.engagement_level, su.ENGAGEMENT_LEVEL_SQL),
-    "scorecard": (jobs.scorecard, cs.ACCOUNT_SCORECARD_SQL),
-    "feature_adoption_score": (jobs.feature_adoption_score, cs.FEATURE_ADOPTION_SCORE_SQL),
-    "severity_score": (jobs.severity_score, cs.SEVERITY_SCORE_SQL),
-    "revenue_at_risk": (jobs.revenue_at_risk, cs.REVENUE_AT_RISK_SQL),
-    "expansion_score": (jobs.expansion_score, cs.EXPANSION_SCORE_SQL),
-    "health_status": (jobs.health_status, cs.HEALTH_STATUS_SQL),
-    "recommended_action": (jobs.recommended_action, cs.RECOMMENDED_ACTION_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")

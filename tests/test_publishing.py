@@ -41,3 +41,20 @@ def test_quarantine_keeps_rejected_rows(spark):
         assert rejected.exceptAll(stored.drop("source_table")).count() == 0
         total = counts.where(F.col("source_table") == table).agg(F.sum("rows")).first()[0]
         assert total == rejected.count()
+
+
+def test_a_cleaning_job_publishes_its_stamped_view(spark, sf0001):
+    from acctpulse import jobs
+    from acctpulse.plans.staging import LOAD_TIME_COLUMN
+
+    spark.catalog.dropTempView("stg_users")
+    users = jobs.clean_users(spark, sf0001)
+    view = spark.table("stg_users")
+    assert LOAD_TIME_COLUMN not in users.columns and view.count() == users.count()
+    assert view.select(LOAD_TIME_COLUMN).distinct().count() == 1
+
+
+def test_raw_tables_are_read_without_an_extra_shuffle(spark, sf0001):
+    from acctpulse import jobs
+
+    assert "RoundRobin" not in jobs.scorecard(spark, sf0001)._jdf.queryExecution().toString()

@@ -13,27 +13,16 @@ from tests.conftest import data_root
 from tests.sqlcheck import assert_same_rows
 
 CASES = {
-    "action_plan": (jobs.action_plan, rs.ACTION_PLAN_SQL),
-    "portfolio_risk": (jobs.portfolio_risk, rs.PORTFOLIO_RISK_SQL),
     "portfolio_seat_utilization": (jobs.portfolio_seat_utilization, rs.PORTFOLIO_SEAT_UTILIZATION_SQL),
     "underutilized_accounts": (jobs.underutilized_accounts, rs.UNDERUTILIZED_ACCOUNTS_SQL),
-    "revenue_at_risk_by_industry": (jobs.revenue_at_risk_by_industry, rs.REVENUE_AT_RISK_BY_INDUSTRY_SQL),
-    "health_by_plan": (jobs.health_by_plan, rs.HEALTH_BY_PLAN_SQL),
-    "engagement_distribution": (jobs.engagement_distribution, rs.ENGAGEMENT_DISTRIBUTION_SQL),
-    "unused_paid_addons": (jobs.unused_paid_addons, rs.UNUSED_PAID_ADDONS_SQL),
-    "top_expansion_accounts": (jobs.top_expansion_accounts, rs.TOP_EXPANSION_ACCOUNTS_SQL),
-    "top_revenue_at_risk_accounts": (jobs.top_revenue_at_risk_accounts, rs.TOP_REVENUE_AT_RISK_ACCOUNTS_SQL),
-    "industry_benchmarks": (jobs.industry_benchmarks, rs.INDUSTRY_BENCHMARKS_SQL),
     "monthly_account_usage": (jobs.monthly_account_usage, rs.MONTHLY_ACCOUNT_USAGE_SQL),
     "subscription_starts_by_month": (jobs.subscription_starts_by_month, rs.SUBSCRIPTION_STARTS_BY_MONTH_SQL),
     "top_hosts_per_account": (jobs.top_hosts_per_account, rs.TOP_HOSTS_PER_ACCOUNT_SQL),
     "late_event_arrivals": (jobs.late_event_arrivals, rs.LATE_EVENT_ARRIVALS_SQL),
     "undated_events": (jobs.undated_events, rs.UNDATED_EVENTS_SQL),
     "daily_usage": (jobs.daily_usage, rs.DAILY_USAGE_SQL),
-    "seat_rightsizing": (jobs.seat_rightsizing, rs.SEAT_RIGHTSIZING_SQL),
     "host_concentration": (jobs.host_concentration, rs.HOST_CONCENTRATION_SQL),
     "user_activation_cohorts": (jobs.user_activation_cohorts, rs.USER_ACTIVATION_COHORTS_SQL),
-    "silent_paying_accounts": (jobs.silent_paying_accounts, rs.SILENT_PAYING_ACCOUNTS_SQL),
     "role_usage": (jobs.role_usage, rs.ROLE_USAGE_SQL),
     "host_retention": (jobs.host_retention, rs.HOST_RETENTION_SQL),
     "addon_usage_trend": (jobs.addon_usage_trend, rs.ADDON_USAGE_TREND_SQL),

@@ -266,3 +266,10 @@ def test_scorecard_ignores_copies_and_partitioning(spark):
 def test_flags_never_null(spark, column):
     card = _scorecard(_scorecard_inputs(spark))
     assert card.where(F.col(column).isNull()).count() == 0
+
+
+def test_title_case_keeps_characters_without_a_one_character_form(spark):
+    from acctpulse.functions.text import title_case
+
+    names = spark.createDataFrame([("\u00dfeta ABC",), ("\u0149ab",), ("\ufb01ne",), ("a\u0130B",)], "n string")
+    assert [r[0] for r in names.select(title_case(names.n)).collect()] == ["\u00dfeta Abc", "\u0149ab", "\ufb01ne", "A\u0130b"]
