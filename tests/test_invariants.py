@@ -52,11 +52,12 @@ def test_every_engagement_and_health_label_occurs(spark):
 def test_user_reports_cover_the_same_rows(spark, folder):
     src = os.path.join(data_root(), folder)
     accounts = jobs.clean_accounts(spark, src)
-    users = jobs.clean_users(spark, src).join(accounts.select("account_id"), "account_id", "left_semi").count()
+    known = jobs.clean_users(spark, src).join(accounts.select("account_id"), "account_id", "left_semi")
+    users, in_roles = known.count(), known.select("account_id", "user_id", "role").distinct().count()
     cohorts = jobs.user_activation_cohorts(spark, src)
     roles = jobs.role_usage(spark, src)
     assert cohorts.agg(F.sum("users")).first()[0] == users
-    assert roles.agg(F.sum("users")).first()[0] == users
+    assert roles.agg(F.sum("users")).first()[0] == in_roles  # a user on several rows of a role counts once
     assert _violations(cohorts, "active_users + ghost_users = users AND hosting_users <= users") == 0
     assert _violations(roles, "hosting_users <= users AND hosted_events >= hosting_users") == 0
 
