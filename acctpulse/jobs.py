@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from acctpulse.functions import rules
 from acctpulse.functions.lists import addon_columns, feature_columns
 from acctpulse.functions.parse import bounded_decimal, bounded_int, parse_date
-from acctpulse.functions.text import canonical_label, clean_email, clean_name, ghost_flag, is_valid_key
+from acctpulse.functions.text import canonical_label, clean_email, clean_name, ghost_flag, is_valid_key, trim_spaces
 from acctpulse.operators import rollups, scoring
 from acctpulse.plans import audits, late_arrivals, links, models, reports, staging, summaries
 from acctpulse.plans import scorecard as sc
 from acctpulse.sources import sinks
 from acctpulse.sources.raw import read_all_raw, read_raw
 
+SCORECARD_TABLE = "fct_account_utilization"
+
 # ---------------------------------------------------------------- staging
 
 def _staged(spark: SparkSession, source_dir: str, view: str, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -69,25 +71,26 @@ def subscription_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.subscription_rollup(active_subscriptions(spark, source_dir))
 
 
-def _event_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.event_rollup(rollups.dated_events(clean_events(spark, source_dir)))
+def _event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rollups.event_totals(rollups.dated_events(clean_events(spark, source_dir)))
 
 
 def event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated meetings in total and per main type, per account id."""
-    return _event_metrics(spark, source_dir).select(
+    return _event_totals(spark, source_dir).select(
         "account_id", "total_events", "meeting_count", "webinar_count"
     )
 
 
 def unique_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact number of distinct hosts of dated meetings, per account id."""
-    return _event_metrics(spark, source_dir).select("account_id", "unique_hosts")
+    dated = rollups.dated_events(clean_events(spark, source_dir))
+    return rollups.event_rollup(dated).select("account_id", "unique_hosts")
 
 
 def usage_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total and mean minutes and participants of dated meetings, per account id."""
-    return _event_metrics(spark, source_dir).select(
+    return _event_totals(spark, source_dir).select(
         "account_id", "total_duration_mins", "avg_duration_mins", "total_participants",
         "avg_participants_per_event",
     )
@@ -95,7 +98,7 @@ def usage_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated meetings per feature and basic meetings, per account id."""
-    return _event_metrics(spark, source_dir).select(
+    return _event_totals(spark, source_dir).select(
         "account_id", "screen_share_usage_count", "recording_usage_count",
         "breakout_rooms_usage_count", "polling_usage_count", "basic_meeting_count",
     )
@@ -103,12 +106,12 @@ def feature_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_usage_pcts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of dated meetings per feature and of basic meetings, per account id."""
-    return _event_metrics(spark, source_dir).select("account_id", *rollups.PCT_COLUMNS)
+    return _event_totals(spark, source_dir).select("account_id", *rollups.PCT_COLUMNS)
 
 
 def activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last dated meeting per account id."""
-    return _event_metrics(spark, source_dir).select("account_id", "first_event_date", "last_event_date")
+    return _event_totals(spark, source_dir).select("account_id", "first_event_date", "last_event_date")
 
 
 # ---------------------------------------------------------------- per-account summaries
@@ -157,16 +160,29 @@ def basic_usage_only(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scorecard
 
-def scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 40-column scorecard as one lazy plan over the raw delivery."""
+def scorecard(spark: SparkSession, source_dir: str, hosts: bool = True) -> DataFrame:
+    """The 40-column scorecard as one lazy plan over the raw delivery (39 columns without ``hosts``)."""
     return sc.scorecard_from_clean(
         clean_accounts(spark, source_dir),
         clean_users(spark, source_dir),
         clean_subscriptions(spark, source_dir),
         clean_events(spark, source_dir),
+        hosts,
     )
 
 
+def stored_scorecard(spark: SparkSession, scorecard_dir: str) -> DataFrame:
+    """The scorecard that ``build_account_scorecard`` stored under its ``output_dir``."""
+    return spark.read.parquet(os.path.join(scorecard_dir, SCORECARD_TABLE))
+
+
+def _report_card(spark: SparkSession, source_dir: str, scorecard_dir: str | None) -> DataFrame:
+    """What scorecard reports read: the stored scorecard if its folder is given, else a fresh one without hosts."""
+    if scorecard_dir is not None:
+        return stored_scorecard(spark, scorecard_dir)
+    return scorecard(spark, source_dir, hosts=False)
+
+
 def build_account_scorecard(
     spark: SparkSession,
     source_dir: str,
@@ -197,12 +213,12 @@ def build_account_scorecard(
     ):
         sinks.publish_table(spark, profile.select(*columns), os.path.join(out, name))
     card = sc.scorecard_from_profile(profile)
-    return sinks.publish_table(spark, card, os.path.join(out, "fct_account_utilization"))
+    return sinks.publish_table(spark, card, os.path.join(out, SCORECARD_TABLE))
 
 
 def _score(column: str):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return sc.select_score(scorecard(spark, source_dir), column)
+    def job(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
+        return sc.select_score(_report_card(spark, source_dir, scorecard_dir), column)
 
     job.__name__ = column
     job.__doc__ = f"account_id and {column} of every clean account."
@@ -224,17 +240,16 @@ def engagement_level(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reports
+# Reports on the scorecard rebuild it from the delivery, or read the stored one under ``scorecard_dir``.
 
-
-
-def action_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def action_plan(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Accounts per recommended action."""
-    return reports.action_plan(scorecard(spark, source_dir))
+    return reports.action_plan(_report_card(spark, source_dir, scorecard_dir))
 
 
-def portfolio_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def portfolio_risk(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Annual revenue at risk and at-risk account counts over the portfolio."""
-    return reports.portfolio_risk(scorecard(spark, source_dir))
+    return reports.portfolio_risk(_report_card(spark, source_dir, scorecard_dir))
 
 
 def portfolio_seat_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,39 +262,39 @@ def underutilized_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.underutilized_accounts(account_user_summary(spark, source_dir))
 
 
-def revenue_at_risk_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_at_risk_by_industry(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Revenue at risk per industry and health status."""
-    return reports.revenue_at_risk_by_industry(scorecard(spark, source_dir))
+    return reports.revenue_at_risk_by_industry(_report_card(spark, source_dir, scorecard_dir))
 
 
-def health_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+def health_by_plan(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Accounts and mean utilization per plan and health status."""
-    return reports.health_by_plan(scorecard(spark, source_dir))
+    return reports.health_by_plan(_report_card(spark, source_dir, scorecard_dir))
 
 
-def engagement_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def engagement_distribution(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Accounts per engagement level and recommended action."""
-    return reports.engagement_distribution(scorecard(spark, source_dir))
+    return reports.engagement_distribution(_report_card(spark, source_dir, scorecard_dir))
 
 
-def unused_paid_addons(spark: SparkSession, source_dir: str) -> DataFrame:
+def unused_paid_addons(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Paid add-ons that accounts do not use enough."""
-    return reports.unused_paid_addons(scorecard(spark, source_dir))
+    return reports.unused_paid_addons(_report_card(spark, source_dir, scorecard_dir))
 
 
-def top_expansion_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_expansion_accounts(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """The 50 accounts with the highest expansion opportunity."""
-    return reports.top_expansion_accounts(scorecard(spark, source_dir))
+    return reports.top_expansion_accounts(_report_card(spark, source_dir, scorecard_dir))
 
 
-def top_revenue_at_risk_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_revenue_at_risk_accounts(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """The 100 accounts with the most monthly revenue at risk."""
-    return reports.top_revenue_at_risk_accounts(scorecard(spark, source_dir))
+    return reports.top_revenue_at_risk_accounts(_report_card(spark, source_dir, scorecard_dir))
 
 
-def industry_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
+def industry_benchmarks(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Utilization, adoption and premium share per industry."""
-    return reports.industry_benchmarks(scorecard(spark, source_dir))
+    return reports.industry_benchmarks(_report_card(spark, source_dir, scorecard_dir))
 
 
 def monthly_account_usage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,14 +324,14 @@ def daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_usage(events)
 
 
-def seat_rightsizing(spark: SparkSession, source_dir: str) -> DataFrame:
+def seat_rightsizing(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Seats each account could release and the monthly saving."""
-    return reports.seat_rightsizing(scorecard(spark, source_dir))
+    return reports.seat_rightsizing(_report_card(spark, source_dir, scorecard_dir))
 
 
-def silent_paying_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def silent_paying_accounts(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Paying accounts with no dated meeting in the 30 days before the delivery's latest meeting."""
-    return reports.silent_paying_accounts(scorecard(spark, source_dir), clean_events(spark, source_dir))
+    return reports.silent_paying_accounts(_report_card(spark, source_dir, scorecard_dir), clean_events(spark, source_dir))
 
 
 def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -443,8 +458,12 @@ def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read, rejected, deduplicated and kept per raw table."""
     raw = read_all_raw(spark, source_dir)
-    cleaned = {raw_name: clean(raw[raw_name]) for raw_name, clean in staging.STAGING_VIEWS.values()}
-    return audits.staging_row_audit(raw, cleaned)
+    return audits.staging_row_audit(raw, {
+        "raw_accounts": [trim_spaces(F.col("account_id"))],
+        "raw_users": staging.clean_user_columns(),
+        "raw_subscriptions": staging.clean_subscription_columns(),
+        "raw_events": staging.clean_event_columns(),
+    })
 
 
 def dedup_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -595,5 +614,4 @@ def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancellation risk of every account from a model trained on usage and seat figures."""
     accounts = clean_accounts(spark, source_dir)
     labels = models.cancellation_labels(accounts, clean_subscriptions(spark, source_dir))
-    scored, _ = models.cancellation_risk(scorecard(spark, source_dir), labels)
-    return scored
+    return models.cancellation_risk(scorecard(spark, source_dir), labels)

@@ -111,10 +111,13 @@ def merge_host_partials(partials: DataFrame, regroup: bool = False) -> DataFrame
         F.count("user_id").alias("unique_hosts"),
         *[_FINAL_MERGE.get(n, F.sum)(n).alias(n) for n in names],
     )
-    return merged.select(
-        "account_id",
-        "total_events",
-        "unique_hosts",
+    return _event_metrics(merged, "account_id", "total_events", "unique_hosts")
+
+
+def _event_metrics(sums: DataFrame, *first: str) -> DataFrame:
+    """The columns ``first`` and the metrics that follow from summed partials."""
+    return sums.select(
+        *first,
         "meeting_count",
         "webinar_count",
         F.col("total_duration_mins").cast("decimal(28,6)").alias("total_duration_mins"),
@@ -132,6 +135,15 @@ def merge_host_partials(partials: DataFrame, regroup: bool = False) -> DataFrame
     )
 
 
+def event_totals(dated: DataFrame, *by: str) -> DataFrame:
+    """Event metrics per account id without distinct hosts, in a single aggregation.
+
+    ``by`` names columns that divide an account's meetings further.
+    """
+    sums = dated.groupBy("account_id", *by).agg(*[e.alias(n) for n, e in _event_partials().items()])
+    return _event_metrics(sums, "account_id", *by, "total_events")
+
+
 def event_rollup(dated: DataFrame) -> DataFrame:
     """All event metrics per account id, in two aggregations.
 

@@ -271,19 +271,21 @@ def raw_column_profile(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def staging_row_audit(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:
-    """Rows read, rejected for an invalid key, removed as duplicates, and kept, per raw table."""
+def staging_row_audit(raw: dict[str, DataFrame], identity: dict[str, list[Column]]) -> DataFrame:
+    """Rows read, rejected for an invalid key, removed as duplicates, and kept, per raw table.
+
+    ``identity`` lists, per table, the columns on which staging keeps one row each.  Every table is
+    read once: its rows are counted per identity, with all rejected rows under NULL.
+    """
     frames = []
     for table, df in raw.items():
-        key = F.col(RAW_KEYS[table])
-        read = df.select(
-            F.lit(1).alias("_raw"), (~is_valid_key(key)).cast("int").alias("_invalid"), F.lit(0).alias("_staged")
-        )
-        kept = cleaned[table].select(F.lit(0).alias("_raw"), F.lit(0).alias("_invalid"), F.lit(1).alias("_staged"))
-        totals = read.unionByName(kept).agg(
-            F.coalesce(F.sum("_raw"), F.lit(0)).cast("bigint").alias("raw_rows"),
-            F.coalesce(F.sum("_invalid"), F.lit(0)).cast("bigint").alias("invalid_key_rows"),
-            F.coalesce(F.sum("_staged"), F.lit(0)).cast("bigint").alias("staged_rows"),
+        row = F.when(is_valid_key(F.col(RAW_KEYS[table])), F.struct(*identity[table]))
+        copies = df.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+        rejected = F.when(F.col("_row").isNull(), F.col("_n"))
+        totals = copies.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_rows"),
+            F.coalesce(F.sum(rejected), F.lit(0)).cast("bigint").alias("invalid_key_rows"),
+            F.count("_row").alias("staged_rows"),
         )
         frames.append(
             totals.select(

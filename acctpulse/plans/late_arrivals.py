@@ -39,27 +39,30 @@ def health_status_transitions(
 ) -> DataFrame:
     """Accounts whose health differs between the scorecard as of ``cutoff`` and the current one.
 
-    Accounts, users and subscriptions are shared by both scorecards; only the
-    meeting metrics are computed twice, from one deduplicated pass.
+    Every raw table is read once.  A meeting known before the cutoff counts in both versions of an
+    account, a later one only in the second, and both versions are scored in one plan.
     """
+    versions = F.array(F.lit("before"), F.lit("after"))
     accounts = staging.clean_accounts(read_raw(spark, source_dir, "raw_accounts"))
-    users = summaries.account_user_summary(accounts, staging.clean_users(read_raw(spark, source_dir, "raw_users")))
-    subs = summaries.account_subscription_features(
-        accounts, staging.clean_subscriptions(read_raw(spark, source_dir, "raw_subscriptions"))
+    users = staging.clean_users(read_raw(spark, source_dir, "raw_users"))
+    subscriptions = staging.clean_subscriptions(read_raw(spark, source_dir, "raw_subscriptions"))
+    events = rollups.dated_events(staging.clean_events_with_arrival(read_raw(spark, source_dir, "raw_events")))
+    known = F.when(F.col("arrived_at") < _cutoff_lit(cutoff), versions).otherwise(F.array(F.lit("after")))
+    profile = summaries.account_profile_from_rollups(
+        accounts.withColumn("version", F.explode(versions)),
+        rollups.user_rollup(users),
+        rollups.subscription_rollup(rollups.active_subscriptions(subscriptions)),
+        rollups.event_totals(events.withColumn("version", F.explode(known)), "version"),
+        "version",
     )
-    events = staging.clean_events_with_arrival(read_raw(spark, source_dir, "raw_events"))
-    cards = {}
-    for label, rows in (("before", arrived_before(events, cutoff)), ("after", events)):
-        usage = summaries.account_event_usage(accounts, rows.drop("arrived_at"))
-        cards[label] = sc.account_scorecard(users, subs, usage).select(
-            "account_id",
-            F.col("account_health_status").alias(f"status_{label}"),
-            F.col("total_events").alias(f"events_{label}"),
-        )
-    joined = cards["before"].join(cards["after"], "account_id", "inner")
-    return joined.where(~F.col("status_before").eqNullSafe(F.col("status_after"))).select(
-        "account_id", "status_before", "status_after", "events_before", "events_after"
+    value = lambda version, c: F.max(F.when(F.col("version") == version, F.col(c)))
+    both = sc.score_accounts(profile).groupBy("account_id").agg(
+        value("before", "account_health_status").alias("status_before"),
+        value("after", "account_health_status").alias("status_after"),
+        value("before", "total_events").alias("events_before"),
+        value("after", "total_events").alias("events_after"),
     )
+    return both.where(~F.col("status_before").eqNullSafe(F.col("status_after")))
 
 
 MONTH_KEYS = ("account_id", "month")
@@ -121,8 +124,10 @@ def monthly_late_arrival_rebuild(
     import uuid
 
     out = table_dir or os.path.join(sinks.workspace(spark, "monthly", source_dir), uuid.uuid4().hex)
-    accounts = staging.clean_accounts(read_raw(spark, source_dir, "raw_accounts"))
-    events = staging.clean_events_with_arrival(read_raw(spark, source_dir, "raw_events"))
+    # Both runs read these, so clean the raw tables once.
+    accounts = sinks.stored(
+        staging.clean_accounts(read_raw(spark, source_dir, "raw_accounts")).select("account_id"), "accounts")
+    events = sinks.stored(staging.clean_events_with_arrival(read_raw(spark, source_dir, "raw_events")), "meetings")
     merge_monthly_usage(spark, out, 0, accounts, arrived_before(events, cutoff).drop("arrived_at"))
     late = rollups.dated_events(events.where(F.col("arrived_at") >= _cutoff_lit(cutoff)))
     touched = late.select("account_id", F.trunc("event_date", "month").alias("month")).distinct()

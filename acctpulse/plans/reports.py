@@ -196,10 +196,12 @@ def top_hosts_per_account(accounts: DataFrame, events: DataFrame, per_account: i
     """Each clean account's busiest hosts by dated meetings (ties broken by user id)."""
     hosted = rollups.dated_events(events).where(F.col("user_id").isNotNull())
     counts = hosted.groupBy("account_id", "user_id").agg(F.count(F.lit(1)).alias("events"))
-    known = counts.join(accounts.select("account_id"), "account_id", "left_semi")
     w = Window.partitionBy("account_id").orderBy(F.col("events").desc(), F.col("user_id").asc())
-    ranked = known.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= per_account)
-    return ranked.select("account_id", "rank_no", "user_id", "events")
+    ranked = counts.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= per_account)
+    # An inner join (account ids are unique): Spark would move a semi-join below the ranking, and all
+    # hosts of a large account would be shuffled to one task before the cut to its busiest ones.
+    known = ranked.join(accounts.select("account_id"), "account_id")
+    return known.select("account_id", "rank_no", "user_id", "events")
 
 
 def late_event_arrivals(accounts: DataFrame, events_with_arrival: DataFrame, late_after_days: int = 1) -> DataFrame:

@@ -46,18 +46,19 @@ def account_scorecard(user_summary: DataFrame, subscription_features: DataFrame,
 
 
 def scorecard_from_profile(profile: DataFrame) -> DataFrame:
-    """Scorecard from a wide account profile holding every summary column."""
-    return score_accounts(profile.select(*IDENTITY, *SEATS, *SUBSCRIPTION, *USAGE, *FEATURES))
+    """Scorecard from a wide account profile holding the summary columns (all, or all but unique_hosts)."""
+    names = (*IDENTITY, *SEATS, *SUBSCRIPTION, *USAGE, *FEATURES)
+    return score_accounts(profile.select(*[n for n in names if n != "unique_hosts" or n in profile.columns]))
 
 
-def scorecard_from_clean(accounts, users, subscriptions, events) -> DataFrame:
+def scorecard_from_clean(accounts, users, subscriptions, events, hosts: bool = True) -> DataFrame:
     """Scorecard straight from the four cleaned tables, as one lazy plan.
 
-    Accounts are joined once to the three rollups.
+    Accounts are joined once to the three rollups.  Without ``hosts`` the column unique_hosts is left out.
     """
     from acctpulse.plans import summaries
 
-    return scorecard_from_profile(summaries.account_profile(accounts, users, subscriptions, events))
+    return scorecard_from_profile(summaries.account_profile(accounts, users, subscriptions, events, hosts))
 
 
 def select_score(scorecard: DataFrame, column: str) -> DataFrame:

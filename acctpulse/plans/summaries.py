@@ -110,10 +110,11 @@ def event_columns() -> dict[str, Column]:
 
 
 def _project(joined: DataFrame, names, *groups: dict[str, Column]) -> DataFrame:
+    """The named columns of the groups; ``unique_hosts`` only if the event metrics have it."""
     available: dict[str, Column] = {}
     for group in groups:
         available.update(group)
-    return joined.select(*[available[n].alias(n) for n in names])
+    return joined.select(*[available[n].alias(n) for n in names if n != "unique_hosts" or n in joined.columns])
 
 
 def account_user_summary(accounts: DataFrame, users: DataFrame) -> DataFrame:
@@ -146,28 +147,36 @@ PROFILE_COLUMNS = tuple(
 
 
 def account_profile_from_rollups(
-    accounts: DataFrame, user_rollup: DataFrame, subscription_rollup: DataFrame, event_metrics: DataFrame
+    accounts: DataFrame, user_rollup: DataFrame, subscription_rollup: DataFrame, event_metrics: DataFrame, *by: str
 ) -> DataFrame:
     """Every summary column in one row per account, from one join of accounts to the three rollups.
 
     All inputs are unique on account_id, so the chain of left joins keeps one
-    row per account and shares a single partitioning of the accounts.
+    row per account and shares a single partitioning of the accounts.  ``by``
+    names further key columns that accounts and event metrics share; they are kept.
     """
     joined = (
         accounts.join(user_rollup, "account_id", "left")
         .join(subscription_rollup, "account_id", "left")
-        .join(event_metrics, "account_id", "left")
+        .join(event_metrics, ["account_id", *by], "left")
     )
+    keys = {c: F.col(c) for c in by}
     return _project(
-        joined, PROFILE_COLUMNS, account_columns(), user_columns(), subscription_columns(), event_columns()
+        joined, (*PROFILE_COLUMNS, *by), account_columns(), user_columns(), subscription_columns(), event_columns(), keys
     )
 
 
-def account_profile(accounts: DataFrame, users: DataFrame, subscriptions: DataFrame, events: DataFrame) -> DataFrame:
-    """All summary columns per clean account, from the four cleaned tables."""
+def account_profile(
+    accounts: DataFrame, users: DataFrame, subscriptions: DataFrame, events: DataFrame, hosts: bool = True
+) -> DataFrame:
+    """All summary columns per clean account, from the four cleaned tables.
+
+    Without ``hosts`` the column unique_hosts is left out, which saves grouping meetings by host.
+    """
+    dated = rollups.dated_events(events)
     return account_profile_from_rollups(
         accounts,
         rollups.user_rollup(users),
         rollups.subscription_rollup(rollups.active_subscriptions(subscriptions)),
-        rollups.event_rollup(rollups.dated_events(events)),
+        rollups.event_rollup(dated) if hosts else rollups.event_totals(dated),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,14 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table once, into a new shared folder, and go on from its files."""
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), _WORKSPACE_ROOT, "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table exists at ``path``, on whatever file system the path names."""
     from pyspark.errors import AnalysisException

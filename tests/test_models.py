@@ -38,7 +38,8 @@ def _planted_card(spark, n=2000):
 
 def test_cancellation_model_learns_planted_signal(spark):
     card, labels = _planted_card(spark)
-    scored, auc = models.cancellation_risk(card, labels)
+    scored = models.cancellation_risk(card, labels)
+    auc = models.holdout_auc(scored)
     assert auc is not None and auc > 0.85
     assert scored.count() == 2000
     assert scored.where((F.col("cancellation_risk") < 0) | (F.col("cancellation_risk") > 1)).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -54,3 +55,36 @@ def test_scan_reads_only_needed_columns(spark):
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]
     assert scans and all("raw_events" not in s and "raw_subscriptions" not in s for s in scans)
     assert len(scans) == 2
+
+
+@pytest.mark.parametrize("name", ["staging_row_audit", "health_status_transitions", "portfolio_risk"])
+def test_each_raw_table_is_read_once(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    read = re.findall(r"FileScan parquet .*?/(raw_\w+)\.parquet", plan)
+    assert "raw_events" in read and len(read) == len(set(read)) == plan.count("FileScan parquet")
+
+
+def test_event_counts_shuffle_twice(spark):
+    # Once to collapse copies of a meeting, once per account.
+    plan = _plan(jobs.event_counts(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_hosts_are_cut_to_the_busiest_before_the_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.top_hosts_per_account(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = [ln.strip(" :+-") for ln in plan.splitlines()]
+    partial = next(i for i, ln in enumerate(lines) if ln.startswith("WindowGroupLimit") and "Partial" in ln)
+    assert lines[partial - 1].startswith("Exchange hashpartitioning(account_id")
+
+
+def test_reports_read_the_stored_scorecard(spark, tmp_path):
+    source = os.path.join(data_root(), "sf0.001")
+    jobs.build_account_scorecard(spark, source, str(tmp_path))
+    for job in (jobs.portfolio_risk, jobs.industry_benchmarks, jobs.seat_rightsizing, jobs.severity_score):
+        stored, fresh = job(spark, source, str(tmp_path)), job(spark, source)
+        assert "raw_events" not in _plan(stored)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, fresh.collect()))
