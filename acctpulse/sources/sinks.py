@@ -68,23 +68,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists at ``path``, on whatever file system the path names."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).limit(1).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Write the output of one batch under ``batch_id=<id>``, replacing only that batch's files.
 
     Rerunning a batch after a failure rewrites exactly what its first attempt
-    wrote, so batch outputs are idempotent.
+    wrote, so batch outputs are idempotent.  Rows are gathered by ``partition_by``
+    first, which keeps files few; large partitions are split over several tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -120,39 +112,14 @@ def latest_per_key(df: DataFrame, keys) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
-def write_snapshot(df: DataFrame, path: str, upto: int) -> None:
-    """Store the folded state of all batches before ``upto`` under ``upto=<id>`` (idempotent)."""
-    (
-        df.withColumn("batch_id", F.lit(upto - 1))
-        .withColumn("upto", F.lit(upto))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("upto")
-        .parquet(path)
-    )
-
-
-def read_state(spark: SparkSession, log_path: str, snapshot_path: str, schema, before: int | None) -> DataFrame:
-    """State of all batches before ``before``: the latest snapshot that fits plus the later batches.
-
-    Without snapshots this is every batch of the log; with them, reads stay
-    bounded by the batches since the last snapshot.
-    """
+def read_batches(spark: SparkSession, path: str, schema, first: int, end: int) -> DataFrame:
+    """Rows written by the batches ``first`` to ``end - 1``, without listing any other batch's folder."""
     from pyspark.errors import AnalysisException
-    from pyspark.sql.types import IntegerType, StructField, StructType
 
-    with_batch = schema if "batch_id" in schema.fieldNames() else StructType(
-        list(schema.fields) + [StructField("batch_id", IntegerType())])
-    snap_schema = StructType(list(with_batch.fields) + [StructField("upto", IntegerType())])
+    ids = ",".join(map(str, range(first, end)))
     try:
-        stored = spark.read.schema(snap_schema).parquet(snapshot_path)
-        points = [r.upto for r in stored.select("upto").distinct().collect()
-                  if before is None or r.upto <= before]
-    except AnalysisException:
-        points = []
-    log = read_batches_before(spark, log_path, with_batch, before)
-    if not points:
-        return log
-    base_point = max(points)
-    base = stored.where(F.col("upto") == base_point).drop("upto")
-    return base.unionByName(log.where(F.col("batch_id") >= base_point))
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id={{{ids}}}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+        return spark.createDataFrame([], schema)

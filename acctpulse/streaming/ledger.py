@@ -11,12 +11,8 @@ side of the comparison reads two narrow columns instead of every cleaned
 column.  Two different rows would have to collide in SHA-256 to be mistaken
 for each other.
 
-The stored side grows with every batch while a batch stays bounded by the
-stream's trigger size, so a batch whose row count is at most
-``BROADCAST_KEY_ROWS`` is broadcast: the stored keys are filtered against it
-in the scan tasks (no shuffle of the state), and the few matches are
-broadcast back for the anti-join.  A larger batch falls back to a shuffled
-anti-join on (day, key).
+The stored keys are first cut to those that the batch holds too, so the second
+join is small; Spark picks both joins from the sizes it knows.
 """
 
 from __future__ import annotations
@@ -66,7 +62,7 @@ def new_clean_rows(spark: SparkSession, ledger_dir: str, raw_batch: DataFrame, b
         # Only keys that the batch holds too matter, so the stored side shrinks before the second join.
         keys = ["event_day", "row_key"]
         fresh = cleaned.join(seen.join(cleaned.select(*keys), keys, "left_semi"), keys, "left_anti")
-        sinks.write_batch_partition(fresh.repartition("event_day"), ledger_dir, batch_id, partition_by=("event_day",))
+        sinks.write_batch_partition(fresh, ledger_dir, batch_id, partition_by=("event_day",))
     finally:
         cleaned.unpersist()
     return sinks.read_batches_before(spark, ledger_dir, schema, batch_id + 1).where(F.col("batch_id") == batch_id)
