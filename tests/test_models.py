@@ -49,3 +49,14 @@ def test_cancellation_model_on_real_tables(spark):
     src = os.path.join(data_root(), "sf0.01")
     scored = jobs.cancellation_risk_model(spark, src)
     assert scored.count() == jobs.clean_accounts(spark, src).count()
+
+
+def test_segments_find_planted_groups(spark):
+    # Made-up accounts of three kinds: idle, small and busy.
+    card, _ = _planted_card(spark, 300)
+    kind = F.substring("account_id", 2, 5).cast("int") % 3
+    card = card.withColumn("total_events", F.pow(F.lit(40), kind).cast("long") - 1)
+    for c in ("seat_utilization_pct", "recording_usage_pct", "avg_duration_mins", "basic_meeting_pct"):
+        card = card.withColumn(c, kind * 40.0)
+    found = models.usage_segments(card, k=3).withColumn("kind", kind).groupBy("kind", "segment", "segment_size").count().collect()
+    assert len(found) == 3 and len({r.segment for r in found}) == 3 and all(r["count"] == r.segment_size == 100 for r in found)

@@ -81,3 +81,47 @@ def test_a_user_on_two_rows_of_a_role_counts_once(spark):
     events = cleaned(spark, [(f"E{i}", "A1", "U1", "Meeting", "2024-07-01", "30", "4", "chat") for i in range(3)])
     got = {r.role: (r.users, r.hosting_users, r.hosted_events) for r in reports.role_usage(users.select("account_id").distinct(), users, events).collect()}
     assert got == {"Host": (2, 1, 3), "Admin": (1, 1, 3)}
+
+
+@pytest.fixture(scope="module")
+def meetings(spark):
+    # Made-up meetings: A1 has four hosts and one meeting without a host, A2 one host, A9 is no known account.
+    hosts = ["U1"] * 3 + ["U2"] * 2 + ["U3"] * 2 + ["U4", None]
+    rows = [(f"E{i}", "A1", u, "Meeting", "2024-07-01" if i % 2 else "2024-08-01", "30", "4", "recording") for i, u in enumerate(hosts)]
+    rows += [("E20", "A2", "U1", "Webinar", "2024-07-05", "10", "4", None), ("E21", "A9", "U1", "Meeting", "2024-07-05", "10", "4", None)]
+    rows += [("E22", "A2", "U5", "Meeting", "not a date", "10", "4", None), rows[0]]
+    return cleaned(spark, rows).cache()
+
+
+@pytest.fixture(scope="module")
+def known(spark):
+    return spark.createDataFrame([("A1",), ("A2",), ("A3",)], "account_id string")
+
+
+def test_top_hosts(known, meetings):
+    got = {tuple(r) for r in reports.top_hosts_per_account(known, meetings).collect()}
+    assert got == {("A1", 1, "U1", 3), ("A1", 2, "U2", 2), ("A1", 3, "U3", 2), ("A2", 1, "U1", 1)}
+
+
+def test_monthly_usage(known, meetings):
+    got = {(r.account_id, str(r.month), r.total_events, r.unique_hosts, r.total_duration_mins, r.basic_meeting_pct)
+           for r in reports.monthly_account_usage(known, meetings).collect()}
+    assert got == {
+        ("A1", "2024-07-01", 4, 4, 120, 0), ("A1", "2024-08-01", 5, 3, 150, 0), ("A2", "2024-07-01", 1, 1, 10, 100),
+    }
+
+
+def test_undated_meetings(known, meetings):
+    rows = reports.undated_events(known, meetings).collect()
+    assert [r.account_id for r in rows if r.undated_events] == ["A2"]
+
+
+def test_staging_row_audit(spark):
+    from pyspark.sql import functions as F
+
+    from acctpulse.plans import audits
+
+    # Made-up ids: one padded copy, one missing and one placeholder.
+    raw = spark.createDataFrame([("A1",), (" A1 ",), ("A2",), (None,), ("N/A",)], "account_id string")
+    got = audits.staging_row_audit({"raw_accounts": raw}, {"raw_accounts": [F.trim("account_id")]}).collect()
+    assert [tuple(r) for r in got] == [("raw_accounts", 5, 2, 1, 2)]
