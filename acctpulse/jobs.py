@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +19,10 @@ from acctpulse.functions.lists import addon_columns, feature_columns
 from acctpulse.functions.parse import bounded_decimal, bounded_int, parse_date
 from acctpulse.functions.text import canonical_label, clean_email, clean_name, ghost_flag, is_valid_key, trim_spaces
 from acctpulse.operators import rollups, scoring
-from acctpulse.plans import audits, late_arrivals, links, models, reports, staging, summaries
+from acctpulse.plans import audits, history, late_arrivals, links, models, reports, staging, summaries
 from acctpulse.plans import scorecard as sc
 from acctpulse.sources import sinks
-from acctpulse.sources.raw import read_all_raw, read_raw
+from acctpulse.sources.raw import read_all_raw, read_raw, read_typed_csv, write_typed_csv
 
 SCORECARD_TABLE = "fct_account_utilization"
 
@@ -216,6 +217,19 @@ def build_account_scorecard(
     return sinks.publish_table(spark, card, os.path.join(out, SCORECARD_TABLE))
 
 
+def _published_scorecard(spark: SparkSession, source_dir: str, scorecard_dir: str | None) -> DataFrame:
+    """The stored scorecard of a delivery; it is built only if there is none yet."""
+    if scorecard_dir is not None:
+        return stored_scorecard(spark, scorecard_dir)
+    try:
+        return stored_scorecard(spark, sinks.workspace(spark, "scorecard", source_dir))
+    except AnalysisException as err:
+        # A folder without a schema is what a build leaves that was stopped before its first commit.
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return build_account_scorecard(spark, source_dir)
+
+
 def _score(column: str):
     def job(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
         return sc.select_score(_report_card(spark, source_dir, scorecard_dir), column)
@@ -252,6 +266,30 @@ def portfolio_risk(spark: SparkSession, source_dir: str, scorecard_dir: str | No
     return reports.portfolio_risk(_report_card(spark, source_dir, scorecard_dir))
 
 
+def portfolio_cube(
+    spark: SparkSession, source_dir: str, scorecard_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Dashboard feed with all subtotals, computed from the stored scorecard and stored itself."""
+    cube = reports.portfolio_cube(_published_scorecard(spark, source_dir, scorecard_dir))
+    return sinks.publish_table(spark, cube, output_dir or sinks.workspace(spark, "portfolio_cube", source_dir))
+
+
+def success_outreach_list(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
+    """Accounts of the stored scorecard that need action, with the person to contact."""
+    card = _published_scorecard(spark, source_dir, scorecard_dir)
+    return reports.success_outreach_list(card, clean_users(spark, source_dir), clean_events(spark, source_dir))
+
+
+def scorecard_csv_export(
+    spark: SparkSession, source_dir: str, scorecard_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write the stored scorecard as CSV files for spreadsheets and return what they hold."""
+    card = _published_scorecard(spark, source_dir, scorecard_dir)
+    out = output_dir or sinks.workspace(spark, "scorecard_csv", source_dir)
+    write_typed_csv(card, out)
+    return read_typed_csv(spark, out, card.schema)
+
+
 def portfolio_seat_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean seat utilization over the portfolio."""
     return reports.portfolio_seat_utilization(account_user_summary(spark, source_dir))
@@ -577,6 +615,20 @@ def normalize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- history
+
+def account_record_history(spark: SparkSession, source_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Add the delivery's newly recorded account versions to the stored history and return all periods."""
+    out = history_dir or sinks.workspace(spark, "account_history", source_dir)
+    return history.update_record_history(spark, out, read_raw(spark, source_dir, "raw_account_versions"))
+
+
+def account_health_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Health of every account at each month end, from the rows known then."""
+    logs = (read_raw(spark, source_dir, name) for name in ("raw_account_versions", "raw_user_versions", "raw_events"))
+    return history.account_health_history(*logs)
+
+
 # ---------------------------------------------------------------- late arrivals
 
 

@@ -40,6 +40,48 @@ def portfolio_risk(card: DataFrame) -> DataFrame:
     )
 
 
+CUBE_DIMENSIONS = ("industry", "plan_type", "account_health_status", "recommended_action")
+
+
+def portfolio_cube(card: DataFrame) -> DataFrame:
+    """Accounts, cost, revenue at risk and mean seat use for every mix of four dimensions, with all subtotals.
+
+    ``dimensions`` names those that a row is broken down by; the others are NULL in it.
+    """
+    named = [F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS]
+    cells = card.cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *named).alias("dimensions"),
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("monthly_cost").cast("decimal(38,6)").alias("monthly_cost_total"),
+        F.sum("revenue_at_risk").cast("decimal(38,7)").alias("monthly_revenue_at_risk"),
+        F.sum("seat_utilization_pct").alias("_sum"),
+        F.count("seat_utilization_pct").alias("_measured"),
+    )
+    return cells.select(
+        "dimensions", *CUBE_DIMENSIONS, "accounts", "monthly_cost_total", "monthly_revenue_at_risk",
+        rounded_ratio("_sum", "_measured").alias("avg_seat_utilization_pct"),
+    )
+
+
+def success_outreach_list(card: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
+    """Accounts that need action, with the active user to contact who hosted most of their meetings.
+
+    Meetings are counted per host first, and contacts compared map-side, so a very large account is
+    never gathered in one task.
+    """
+    hosted = rollups.dated_events(events).groupBy("account_id", "user_id").agg(F.count(F.lit(1)).alias("events"))
+    candidates = users.where(F.col("email").isNotNull() & ~F.col("is_ghost_user")).select("account_id", "user_id", "email")
+    # The smallest entry has the most meetings, then the smaller id and address.
+    entry = F.struct((-F.coalesce("events", F.lit(0))).alias("rank"), "user_id", "email")
+    best = candidates.join(hosted, ["account_id", "user_id"], "left").groupBy("account_id").agg(F.min(entry).alias("best"))
+    return card.where("recommended_action != 'Monitor'").join(best, "account_id", "left").select(
+        "account_id", "account_name", "recommended_action", "account_health_status", "revenue_at_risk",
+        F.col("best.user_id").alias("contact_user_id"),
+        F.col("best.email").alias("contact_email"),
+        (-F.col("best.rank")).alias("contact_events"),
+    )
+
+
 def portfolio_seat_utilization(user_summary: DataFrame) -> DataFrame:
     """Unweighted mean of the non-NULL seat utilization, with measured and unmeasured counts."""
     agg = user_summary.agg(

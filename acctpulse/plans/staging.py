@@ -56,18 +56,21 @@ def winning_account_records(raw_accounts: DataFrame) -> DataFrame:
     return best_row_per_key(valid, trim_spaces(F.col("account_id")), account_ranking())
 
 
-def clean_accounts(raw_accounts: DataFrame) -> DataFrame:
-    """One typed row per trimmed valid account id."""
-    kept = winning_account_records(raw_accounts)
-    return kept.select(
-        F.col("_key").alias("account_id"),
+def clean_account_columns() -> list[Column]:
+    """Cleaned account columns other than the id, computed from the raw ones."""
+    return [
         clean_name(F.col("account_name")).alias("account_name"),
         canonical_label(
             F.col("industry"), rules.INDUSTRY_SYNONYMS, rules.INDUSTRY_PLACEHOLDERS
         ).alias("industry"),
         parse_date(F.col("created_at")).alias("created_at"),
         bounded_int(F.col("account_size"), rules.MAX_ACCOUNT_SEATS).alias("account_size"),
-    )
+    ]
+
+
+def clean_accounts(raw_accounts: DataFrame) -> DataFrame:
+    """One typed row per trimmed valid account id."""
+    return winning_account_records(raw_accounts).select(F.col("_key").alias("account_id"), *clean_account_columns())
 
 
 def clean_user_columns() -> list[Column]:

@@ -99,10 +99,9 @@ def subscription_columns() -> dict[str, Column]:
 def event_columns() -> dict[str, Column]:
     """Usage columns over accounts joined to ``rollups.event_rollup``.
 
-    Accounts without dated meetings get 0; sums and means over meetings without a usable value stay NULL.
+    Accounts without dated meetings get 0, as do sums and means over meetings without a usable value.
     """
-    idle = F.col("total_events").isNull()
-    cols = {c: F.when(idle, F.lit(0)).otherwise(F.col(c)).cast(t) for c, t in EVENT_ZERO_DEFAULTS.items()}
+    cols = {c: F.coalesce(F.col(c), F.lit(0)).cast(t) for c, t in EVENT_ZERO_DEFAULTS.items()}
     cols["first_event_date"] = F.col("first_event_date")
     cols["last_event_date"] = F.col("last_event_date")
     cols["is_basic_usage_only"] = F.coalesce(F.col("basic_meeting_pct"), F.lit(0)) >= 90

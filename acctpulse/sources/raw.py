@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from acctpulse.sources.schemas import RAW_COLUMNS, raw_schema, text_schema
 
@@ -60,7 +61,10 @@ def load_raw_csv(
     )
     reader = reader.option("nullValue", _UNUSED_NULL_TOKEN if blank_as_null else "")
     parsed = reader.csv(path)
-    good = parsed.where(F.col(CORRUPT_COLUMN).isNull()).select(*columns)
+    # Always true, but it makes Spark read a data column: it refuses plans that read the corrupt-record
+    # column alone, as counting rows would.
+    reads_data = F.coalesce(F.left(F.col(columns[0]), F.lit(0)), F.lit("")) == ""
+    good = parsed.where(F.col(CORRUPT_COLUMN).isNull() & reads_data).select(*columns)
     if not blank_as_null:
         good = good.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
     # Spark reads the corrupt-record column only together with data columns,
@@ -95,3 +99,14 @@ def record_text(df: DataFrame, columns, source_table: str) -> DataFrame:
         F.lit(source_table).alias("source_table"),
         F.concat_ws("\u001f", *fields).alias("record"),
     )
+
+
+def write_typed_csv(df: DataFrame, path: str) -> None:
+    """Write a typed table as headered CSV files with plain decimals and ISO dates, replacing earlier ones."""
+    write_raw_csv(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]), path)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what ``write_typed_csv`` wrote, each column in its type."""
+    rows, _ = load_raw_csv(spark, path, schema.fieldNames())
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -1,7 +1,7 @@
 """Explicit schemas of the four raw exports.
 
 Every business column is text exactly as delivered; types are never inferred.
-Only the arrival stamp of meeting records is a timestamp.
+Only the times when records arrived or were recorded are timestamps.
 """
 
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -30,10 +30,14 @@ RAW_COLUMNS = {
     ),
 }
 
+# Logs of every recorded version of a raw table's records, with the time of recording.
+VERSION_LOGS = {"raw_account_versions": "raw_accounts", "raw_user_versions": "raw_users"}
+
 # The own id of each raw table is its first column.
 RAW_KEYS = {name: cols[0] for name, cols in RAW_COLUMNS.items()}
 
 ARRIVAL_COLUMN = "ingested_at"
+RECORDED_COLUMN = "recorded_at"
 
 
 def text_schema(columns) -> StructType:
@@ -42,8 +46,10 @@ def text_schema(columns) -> StructType:
 
 
 def raw_schema(name: str) -> StructType:
-    """Schema of a raw table; raw_events also carries its arrival timestamp."""
-    schema = text_schema(RAW_COLUMNS[name])
+    """Schema of a raw table; raw_events and version logs also carry a timestamp."""
+    schema = text_schema(RAW_COLUMNS[VERSION_LOGS.get(name, name)])
+    if name in VERSION_LOGS:
+        schema = schema.add(StructField(RECORDED_COLUMN, TimestampType(), True))
     if name == "raw_events":
         schema = schema.add(StructField(ARRIVAL_COLUMN, TimestampType(), True))
     return schema

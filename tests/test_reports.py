@@ -57,7 +57,7 @@ def cleaned(spark, rows):
     return clean_events(spark.createDataFrame([(*r, None) for r in rows], EVENT))
 
 
-def test_sums_are_null_only_for_accounts_with_unusable_values(spark):
+def test_sums_without_usable_values_are_zero(spark):
     # Made-up meetings: A1 has unusable figures, A2 usable ones, A3 none at all.
     events = cleaned(spark, [
         ("E1", "A1", "U1", "Meeting", "2024-07-01", "soon", "-1", "chat"),
@@ -68,7 +68,7 @@ def test_sums_are_null_only_for_accounts_with_unusable_values(spark):
         [(a, a, None, 10) for a in ("A1", "A2", "A3")], "account_id string, account_name string, industry string, account_size int")
     usage = {r.account_id: r for r in summaries.attach_event_usage(accounts, rollups.event_rollup(events)).collect()}
     figures = lambda a: (usage[a].total_duration_mins, usage[a].avg_duration_mins, usage[a].total_participants)
-    assert figures("A1") == (None, None, None) and usage["A1"].total_events == 1
+    assert figures("A1") == (0, 0, 0) and usage["A1"].total_events == 1
     assert figures("A2") == (30, 30, 4) and usage["A2"].total_events == 2
     assert figures("A3") == (0, 0, 0) and usage["A3"].total_events == 0
 
@@ -125,3 +125,54 @@ def test_staging_row_audit(spark):
     raw = spark.createDataFrame([("A1",), (" A1 ",), ("A2",), (None,), ("N/A",)], "account_id string")
     got = audits.staging_row_audit({"raw_accounts": raw}, {"raw_accounts": [F.trim("account_id")]}).collect()
     assert [tuple(r) for r in got] == [("raw_accounts", 5, 2, 1, 2)]
+
+
+def test_portfolio_cube(spark):
+    # Made-up accounts; the missing industry is a group of its own, unlike a subtotal.
+    card = spark.createDataFrame(
+        [("Retail", "Pro", "Healthy", "Monitor", Decimal(10), Decimal("1.5"), Decimal("50.01")),
+         ("Retail", "Basic", "Healthy", "Monitor", None, None, None),
+         (None, "Pro", "Healthy", "Monitor", Decimal(5), Decimal(0), Decimal("50.02"))],
+        "industry string, plan_type string, account_health_status string, recommended_action string, "
+        "monthly_cost decimal(18,6), revenue_at_risk decimal(20,7), seat_utilization_pct decimal(18,2)")
+    rows = reports.portfolio_cube(card).collect()
+    by = lambda names: {tuple(r)[1:] for r in rows if r.dimensions == names}
+    assert len({r.dimensions for r in rows}) == 16 and len({tuple(r)[:5] for r in rows}) == len(rows)
+    assert all(sum(r.accounts for r in rows if r.dimensions == n) == 3 for n in {r.dimensions for r in rows})
+    assert by("") == {(None, None, None, None, 3, Decimal(15), Decimal("1.5"), Decimal("50.02"))}
+    assert by("industry") == {
+        ("Retail", None, None, None, 2, Decimal(10), Decimal("1.5"), Decimal("50.01")),
+        (None, None, None, None, 1, Decimal(5), Decimal(0), Decimal("50.02")),
+    }
+    assert ("Retail", "Basic", None, None, 1, None, None, None) in by("industry,plan_type")
+
+
+def test_success_outreach_list(spark, meetings):
+    # Made-up users: U1 hosts most but has no address, U2 and U3 tie, U4 never became active.
+    card = spark.createDataFrame(
+        [("A1", "Acme", "Train", "Healthy", Decimal(1)), ("A2", "Bolt", "Monitor", "Healthy", None), ("A3", "Core", "Call", "At Risk", None),
+         ("A4", "Dune", "Call", "At Risk", None)],
+        "account_id string, account_name string, recommended_action string, account_health_status string, revenue_at_risk decimal(20,7)")
+    users = spark.createDataFrame(
+        [("A1", "U1", None, False), ("A1", "U3", "c@x.example", False), ("A1", "U2", "z@x.example", False), ("A1", "U2", "b@x.example", False),
+         ("A1", "U2", "b@x.example", False), ("A1", "U4", "d@x.example", True), ("A4", "U9", "e@x.example", False)],
+        "account_id string, user_id string, email string, is_ghost_user boolean")
+    got = {(r[0], *r[5:]) for r in reports.success_outreach_list(card, users, meetings).collect()}
+    assert got == {("A1", "U2", "b@x.example", 2), ("A3", None, None, None), ("A4", "U9", "e@x.example", 0)}
+
+
+def test_typed_csv_files_lose_nothing(spark, tmp_path):
+    from acctpulse.sources.raw import read_typed_csv, write_typed_csv
+
+    # Made-up names that spreadsheets and parsers trip over.
+    names = ["", None, " pad ", "\ttab\t", "\\", '\\"', '"', 'say "x"', ",", ",a,", "\n", "a\nb\n", "\r", "a\r\nb", "é漢", "x\\", "#c", "null"]
+    rows = [(n, i, Decimal("0"), i % 2 == 0, None if i % 3 else "last") for i, n in enumerate(names)]
+    table = spark.createDataFrame(rows, "name string, n int, risk decimal(20,7), flag boolean, note string").selectExpr(
+        "*", "date'2024-01-31' as day").repartition(3)
+    path = str(tmp_path / "export")
+    for _ in range(2):
+        write_typed_csv(table, path)
+    back = read_typed_csv(spark, path, table.schema)
+    assert back.dtypes == table.dtypes and set(back.collect()) == set(table.collect()) and back.count() == len(rows)
+    files = [p.read_text(encoding="utf-8") for p in (tmp_path / "export").glob("part-*")]
+    assert all(f.startswith("name,n,risk,flag,note,day\n") for f in files) and "0.0000000" in files[0] and "2024-01-31" in files[0]
