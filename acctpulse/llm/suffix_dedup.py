@@ -9,6 +9,11 @@ the anchors, each with the few bytes before it that its windows reach, are sorte
 coded (each holds only what differs from the one before) and exchanged.  Loser trees merge the runs;
 they know how long a prefix every candidate shares with the last output and compare only beyond it.
 In the merged order equal cores are neighbours, and the smallest document of each window is read off.
+
+A core that occurs very often, as in a footer, would bring all its surroundings to one task.  Its
+windows are exchanged by their own hashes instead, each with the smallest and largest document that a
+task saw, so they spread over all tasks.
+
 Workers memory-map that table and cut their texts, so no text is shuffled.
 
 Null texts are empty.  Rows with a null id neither lose bytes nor make others lose any; rows that
@@ -38,6 +43,11 @@ REACH = LENGTH - CORE
 ROW = LENGTH + REACH + 2
 BUCKET_DOCUMENTS = 2500
 RUN_ROWS = 1 << 18
+#: Suffixes with the same core that one task may have to compare; windows of more frequent cores are exchanged singly.
+CORE_ROWS = 10_000
+#: Core counts hold the texts in the bits below this one and the anchors from it on.
+ANCHOR = 1 << 24
+#: Without ``shared``, a row holds window hashes and their documents.
 RUNS = "bucket int, shared binary, rests binary, docs binary"
 
 
@@ -214,12 +224,33 @@ def first_documents(merged: Iterator[tuple[int, bytes, int]]) -> Iterator[tuple[
         yield from settle(group)
 
 
+def window_hashes(flat: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and anchor number of each window from ``first`` to ``last``."""
+    count = last - first + 1
+    which = np.repeat(np.arange(len(first)), count)
+    start = first[which] + np.arange(len(which)) - (np.cumsum(count) - count)[which]
+    keys = tb.Hasher(flat)(start, start + LENGTH) if len(start) else np.zeros(0, np.uint64)
+    return keys, start, which
+
+
+def outer_documents(windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted windows, each with its smallest document and, if there is another, its largest."""
+    order = np.lexsort((docs, windows))
+    windows, docs = windows[order], docs[order]
+    edge = np.ones(len(windows) + 1, bool)
+    np.not_equal(windows[1:], windows[:-1], out=edge[1:-1])
+    least = docs[np.maximum.accumulate(np.where(edge[:-1], np.arange(len(docs)), 0))] if len(docs) else docs
+    keep = edge[:-1] | (edge[1:] & (docs > least))
+    return windows[keep], docs[keep]
+
+
 @dataclass
 class Repeats:
-    """Where the tables of repeated cores and of windows' smallest documents lie."""
+    """Where the tables of repeated cores and of windows' smallest documents lie, and the very frequent cores."""
 
     folder: str
     buckets: int
+    frequent: np.ndarray
 
     def known(self, arrays: Arrays, cores: np.ndarray) -> np.ndarray:
         """Places of the cores that occur in two documents, in order of their buckets."""
@@ -229,8 +260,8 @@ class Repeats:
         return np.concatenate([*(g[find(arrays[f"cores-{bucket[g[0]]}"], cores[g])[1]] for g in groups), np.zeros(0, np.int64)]).astype(np.int64)
 
 
-def _find_cores(docs: DataFrame, folder: str, buckets: int) -> None:
-    """Store the hashes of the cores that two documents have."""
+def _find_cores(docs: DataFrame, folder: str, buckets: int, core_rows: int) -> np.ndarray:
+    """Store the hashes of the cores that two documents have; return those with more than ``core_rows`` anchors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def runs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -242,27 +273,32 @@ def _find_cores(docs: DataFrame, folder: str, buckets: int) -> None:
                     first = np.flatnonzero(np.concatenate([[True], cores[1:] != cores[:-1]])) if len(cores) else order
                     if len(first):
                         several = np.minimum.reduceat(text, first) < np.maximum.reduceat(text, first)
-                        yield cores[first], 1 + several
+                        yield cores[first], 1 + several + ANCHOR * np.diff(np.append(first, len(cores)))
 
-        return blocks(runs(), lambda k: core_bucket(k, buckets), np.uint32)
+        return blocks(runs(), lambda k: core_bucket(k, buckets), np.int64)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, keys, counts in merged_buckets(batches, np.uint64, np.uint32):
-            save(folder, f"cores-{bucket}", keys[counts > 1])
-            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32())], ["bucket"])
+        for bucket, keys, counts in merged_buckets(batches, np.uint64, np.int64):
+            repeated = counts % ANCHOR > 1
+            save(folder, f"cores-{bucket}", keys[repeated])
+            frequent = keys[repeated & (counts // ANCHOR > core_rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(frequent.view(np.int64))], ["core"])
 
-    docs.select("text").mapInArrow(count, BLOCK).repartitionById(buckets, F.col("bucket")).mapInArrow(store, "bucket int").count()
+    counted = docs.select("text").mapInArrow(count, BLOCK).repartitionById(buckets, F.col("bucket"))
+    return np.sort(counted.mapInArrow(store, "core long").toArrow()["core"].to_numpy().view(np.uint64))
 
 
 def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
     """Exchange sorted runs of suffixes, merge them and store each window's smallest document."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, rows, ids, buckets, held = Arrays(repeats.folder), [], [], [], 0
+        arrays, rows, ids, buckets, windows, owners, held = Arrays(repeats.folder), [], [], [], [], [], 0
 
         def hand_on() -> pa.RecordBatch:
             flat, docs, bucket = np.concatenate(rows), np.concatenate(ids), np.concatenate(buckets)
-            parts = []
+            keys, outer = outer_documents(np.concatenate(windows), np.concatenate(owners))
+            ends = np.searchsorted(hash_bucket(keys, repeats.buckets), np.arange(repeats.buckets + 1)).tolist()
+            parts = [(b, None, keys[i:j].tobytes(), outer[i:j].tobytes()) for b, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
             for b in np.unique(bucket).tolist():
                 own = np.flatnonzero(bucket == b)
                 shared, rests, least = front_coded(flat[own], docs[own])
@@ -275,21 +311,39 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
             for flat, offsets, numbers, _ in stretches(batch.column(0)):
                 anchor, first, last, cores = anchors(flat, offsets)
                 at = repeats.known(arrays, cores)
+                doc = names[numbers[np.searchsorted(offsets, anchor[at], side="right") - 1]]
+                often = find(repeats.frequent, cores[at])[1]
+                keys, _, which = window_hashes(flat, first[at[often]], last[at[often]])
+                windows.append(keys)
+                owners.append(doc[often][which])
+                at = at[~often]
                 rows.append(context_rows(flat, anchor[at], first[at], last[at]))
-                ids.append(names[numbers[np.searchsorted(offsets, anchor[at], side="right") - 1]])
+                ids.append(doc[~often])
                 buckets.append(core_bucket(cores[at], repeats.buckets))
-                held += len(at)
+                # A window takes about a quarter of a suffix's memory.
+                held += len(at) + len(keys) // 4
                 if held >= RUN_ROWS:
                     yield hand_on()
-                    rows, ids, buckets, held = [], [], [], 0
-        if held:
+                    rows, ids, buckets, windows, owners, held = [], [], [], [], [], 0
+        if rows:
             yield hand_on()
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: dict[int, list] = {}
+        single: dict[int, list] = {}
         for batch in batches:
             for bucket, shared, rests, docs in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                own.setdefault(bucket, []).append((shared, rests, np.frombuffer(docs, np.int64).tolist()))
+                if shared is None:
+                    single.setdefault(bucket, []).append((np.frombuffer(rests, np.uint64), np.frombuffer(docs, np.int64)))
+                else:
+                    own.setdefault(bucket, []).append((shared, rests, np.frombuffer(docs, np.int64).tolist()))
+        for bucket in sorted(single):
+            keys, docs = outer_documents(*map(np.concatenate, zip(*single.pop(bucket))))
+            # Only windows of two documents can make a text lose bytes.
+            shared_by_two = np.flatnonzero(keys[1:] == keys[:-1])
+            save(repeats.folder, f"windows-{bucket}", keys[shared_by_two])
+            save(repeats.folder, f"firsts-{bucket}", docs[shared_by_two])
+            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32())], ["bucket"])
         for bucket in sorted(own):
             rows, sizes, least = [], [], []
             for row, docs in first_documents(merge_runs(own.pop(bucket))):
@@ -308,24 +362,40 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
     named.mapInArrow(runs, RUNS).repartitionById(repeats.buckets, F.col("bucket")).mapInArrow(store, "bucket int").count()
 
 
-def find_repeats(docs: DataFrame, buckets: int | None = None) -> Repeats:
+def find_repeats(docs: DataFrame, buckets: int | None = None, core_rows: int = CORE_ROWS) -> Repeats:
     """Find every string of LENGTH bytes that documents share."""
     buckets = buckets or max(16, docs.count() // BUCKET_DOCUMENTS)
-    repeats = Repeats(new_folder(docs.sparkSession, "suffixes"), buckets)
-    _find_cores(docs.where("doc_id is not null"), repeats.folder, buckets)
+    folder = new_folder(docs.sparkSession, "suffixes")
+    repeats = Repeats(folder, buckets, _find_cores(docs.where("doc_id is not null"), folder, buckets, core_rows))
     _sort_suffixes(docs, repeats)
     return repeats
 
 
+def _repeated_windows(flat: np.ndarray, first: np.ndarray, last: np.ndarray, doc: np.ndarray, repeats: Repeats, arrays: Arrays) -> np.ndarray:
+    """Starts of the windows at very frequent cores that a document with a smaller id has."""
+    keys, start, which = window_hashes(flat, first, last)
+    order = np.argsort(keys)
+    keys, start, doc = keys[order], start[order], doc[which[order]]
+    bucket, found = hash_bucket(keys, repeats.buckets), [np.zeros(0, np.int64)]
+    for g in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(bucket)) + 1) if len(keys) else []:
+        place, seen = find(arrays[f"windows-{bucket[g[0]]}"], keys[g])
+        g, place = g[seen], place[seen]
+        found.append(start[g[arrays[f"firsts-{bucket[g[0]]}"][place] < doc[g]]] if len(g) else start[g])
+    return np.concatenate(found)
+
+
 def _repeated(flat: np.ndarray, offsets: np.ndarray, own: np.ndarray, repeats: Repeats, arrays: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of stretches that a document with a smaller id than the text's ``own`` has."""
     anchor, first, last, cores = anchors(flat, offsets)
     at = repeats.known(arrays, cores)
     anchor, first, last, cores = anchor[at], first[at], last[at], cores[at]
     doc = own[np.searchsorted(offsets, anchor, side="right") - 1]
+    often = find(repeats.frequent, cores)[1]
+    single = _repeated_windows(flat, first[often], last[often], doc[often], repeats, arrays)
+    anchor, first, last, cores, doc = (x[~often] for x in (anchor, first, last, cores, doc))
     keys, bucket = row_hashes(context_rows(flat, anchor, first, last)), core_bucket(cores, repeats.buckets)
-    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for g in np.split(np.arange(len(at)), np.flatnonzero(np.diff(bucket)) + 1) if len(at) else []:
+    starts, ends = [single], [single + LENGTH]
+    for g in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(bucket)) + 1) if len(doc) else []:
         b = int(bucket[g[0]])
         place, seen = find(arrays[f"rows-{b}"], keys[g])
         g, place = g[seen], place[seen]

@@ -15,6 +15,7 @@ from acctpulse.llm import (
     decontamination, ngram_model, packing, quality_classifier, quality_rules, sharding, simhash, suffix_dedup,
     token_counts, toxicity,
 )
+from acctpulse.llm.hash_arrays import Arrays
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdefgh", k=RANDOM.randint(2, 7))) for _ in range(400)]
@@ -54,7 +55,8 @@ def counted(rows) -> Counter:
     return Counter(tuple(r) for r in rows)
 
 
-def test_repeated_passages(docs, empty):
+@pytest.mark.parametrize("core_rows", [suffix_dedup.CORE_ROWS, 3, 0])
+def test_repeated_passages(docs, empty, core_rows):
     n, first = suffix_dedup.LENGTH, {}
     texts = [(i, (t or "").encode()) for i, t in ROWS]
     for i, t in texts:
@@ -68,10 +70,19 @@ def test_repeated_passages(docs, empty):
                 gone[j : j + n] = b"\1" * n
         spans = len([p for p in bytes(gone).split(b"\0") if p])
         want[i, len(t), sum(gone), spans, hashlib.sha256(bytes(c for c, g in zip(t, gone) if not g)).hexdigest()] += 1
-    assert counted(suffix_dedup.removal_report(docs, suffix_dedup.find_repeats(docs)).collect()) == want
+    assert counted(suffix_dedup.removal_report(docs, suffix_dedup.find_repeats(docs, core_rows=core_rows)).collect()) == want
     assert suffix_dedup.removal_report(empty, suffix_dedup.find_repeats(empty)).count() == 0
 
 
+def test_surroundings_of_a_common_line_spread_over_tasks(spark):
+    line = "Read our terms of use and the privacy notice before you write to us."
+    texts = [(i, f"{prose(12)}{i} {line} {i}{prose(12)}") for i in range(400)]
+    repeats = suffix_dedup.find_repeats(spark.createDataFrame(texts, "doc_id long, text string"), buckets=8, core_rows=50)
+    arrays = Arrays(repeats.folder)
+    assert max(len(arrays[f"rows-{b}"]) for b in range(8)) < 100
+    assert sum(len(arrays[f"windows-{b}"]) > 0 for b in range(8)) > 4
+
+
 def test_front_coded_runs_merge_in_order():
     rng = np.random.default_rng(3)
     rows = rng.integers(0, 3, (900, suffix_dedup.ROW)).astype(np.uint8) * (np.arange(suffix_dedup.ROW) > 70)
