@@ -13,6 +13,7 @@ from acctpulse.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    secret_scan,
     sharding,
     simhash,
     suffix_dedup,
@@ -94,3 +95,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when passages of earlier documents are removed."""
     docs = table(spark, folder, "documents")
     return suffix_dedup.removal_report(docs, suffix_dedup.find_repeats(docs))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "literal")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
