@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,20 @@ from acctpulse.functions.lists import addon_columns, feature_columns
 from acctpulse.functions.parse import bounded_decimal, bounded_int, parse_date
 from acctpulse.functions.text import canonical_label, clean_email, clean_name, ghost_flag, is_valid_key, trim_spaces
 from acctpulse.operators import rollups, scoring
-from acctpulse.plans import audits, history, late_arrivals, links, models, reports, staging, summaries
+from acctpulse.plans import (
+    audits,
+    history,
+    host_sketches,
+    late_arrivals,
+    links,
+    models,
+    name_matches,
+    outreach,
+    reports,
+    staging,
+    summaries,
+    trends,
+)
 from acctpulse.plans import scorecard as sc
 from acctpulse.sources import sinks
 from acctpulse.sources.raw import read_all_raw, read_raw, read_typed_csv, write_typed_csv
@@ -28,7 +40,7 @@ SCORECARD_TABLE = "fct_account_utilization"
 
 # ---------------------------------------------------------------- staging
 
-def _staged(spark: SparkSession, source_dir: str, view: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+def _published(spark: SparkSession, source_dir: str, view: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Clean one raw table, publish it as a view with one load time, and return it without that time."""
     raw_name, clean = staging.STAGING_VIEWS[view]
     table = staging.stamp_load_time(clean(read_raw(spark, source_dir, raw_name)), loaded_at or dt.datetime.now(dt.timezone.utc))
@@ -36,35 +48,53 @@ def _staged(spark: SparkSession, source_dir: str, view: str, loaded_at: dt.datet
 
 
 def clean_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One typed row per valid account id, keeping the best raw record."""
-    return _staged(spark, source_dir, "stg_accounts")
+    """One typed row per valid account id, keeping the best raw record; published as ``stg_accounts``."""
+    return _published(spark, source_dir, "stg_accounts")
 
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed user rows with the ghost flag, identical rows collapsed."""
-    return _staged(spark, source_dir, "stg_users")
+    """Typed user rows with the ghost flag, identical rows collapsed; published as ``stg_users``."""
+    return _published(spark, source_dir, "stg_users")
 
 
 def clean_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed subscription rows with add-on flags, identical rows collapsed."""
-    return _staged(spark, source_dir, "stg_subscriptions")
+    """Typed subscription rows with add-on flags, identical rows collapsed; published as ``stg_subscriptions``."""
+    return _published(spark, source_dir, "stg_subscriptions")
 
 
 def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed meeting rows with feature flags, identical rows (and resends) collapsed."""
-    return _staged(spark, source_dir, "stg_events")
+    """Typed meeting rows with feature flags, identical rows (and resends) collapsed; published as ``stg_events``."""
+    return _published(spark, source_dir, "stg_events")
+
+
+# The other jobs clean what they need for themselves: a report leaves the published views alone.
+
+def _accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.clean_accounts(read_raw(spark, source_dir, "raw_accounts"))
+
+
+def _users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.clean_users(read_raw(spark, source_dir, "raw_users"))
+
+
+def _subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.clean_subscriptions(read_raw(spark, source_dir, "raw_subscriptions"))
+
+
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.clean_events(read_raw(spark, source_dir, "raw_events"))
 
 
 def active_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned subscriptions whose status is Active."""
-    return rollups.active_subscriptions(clean_subscriptions(spark, source_dir))
+    return rollups.active_subscriptions(_subscriptions(spark, source_dir))
 
 
 # ---------------------------------------------------------------- rollups by account id
 
 def user_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """User counts and latest activity per account id found on users."""
-    return rollups.user_rollup(clean_users(spark, source_dir))
+    return rollups.user_rollup(_users(spark, source_dir))
 
 
 def subscription_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +103,7 @@ def subscription_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _event_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.event_totals(rollups.dated_events(clean_events(spark, source_dir)))
+    return rollups.event_totals(rollups.dated_events(_events(spark, source_dir)))
 
 
 def event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +115,7 @@ def event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unique_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact number of distinct hosts of dated meetings, per account id."""
-    dated = rollups.dated_events(clean_events(spark, source_dir))
+    dated = rollups.dated_events(_events(spark, source_dir))
     return rollups.event_rollup(dated).select("account_id", "unique_hosts")
 
 
@@ -119,19 +149,19 @@ def activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def account_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users, seats and seat utilization per clean account."""
-    return summaries.account_user_summary(clean_accounts(spark, source_dir), clean_users(spark, source_dir))
+    return summaries.account_user_summary(_accounts(spark, source_dir), _users(spark, source_dir))
 
 
 def account_subscription_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plan, cost and add-ons of active subscriptions per clean account."""
     return summaries.account_subscription_features(
-        clean_accounts(spark, source_dir), clean_subscriptions(spark, source_dir)
+        _accounts(spark, source_dir), _subscriptions(spark, source_dir)
     )
 
 
 def account_event_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meeting usage metrics per clean account."""
-    return summaries.account_event_usage(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+    return summaries.account_event_usage(_accounts(spark, source_dir), _events(spark, source_dir))
 
 
 def seat_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,10 +194,10 @@ def basic_usage_only(spark: SparkSession, source_dir: str) -> DataFrame:
 def scorecard(spark: SparkSession, source_dir: str, hosts: bool = True) -> DataFrame:
     """The 40-column scorecard as one lazy plan over the raw delivery (39 columns without ``hosts``)."""
     return sc.scorecard_from_clean(
-        clean_accounts(spark, source_dir),
-        clean_users(spark, source_dir),
-        clean_subscriptions(spark, source_dir),
-        clean_events(spark, source_dir),
+        _accounts(spark, source_dir),
+        _users(spark, source_dir),
+        _subscriptions(spark, source_dir),
+        _events(spark, source_dir),
         hosts,
     )
 
@@ -202,7 +232,7 @@ def build_account_scorecard(
     """
     out = output_dir or sinks.workspace(spark, "scorecard", source_dir)
     at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    staged = {view: _staged(spark, source_dir, view, at) for view in staging.STAGING_VIEWS}
+    staged = {view: _published(spark, source_dir, view, at) for view in staging.STAGING_VIEWS}
     profile = summaries.account_profile(
         staged["stg_accounts"], staged["stg_users"], staged["stg_subscriptions"], staged["stg_events"]
     )
@@ -221,13 +251,8 @@ def _published_scorecard(spark: SparkSession, source_dir: str, scorecard_dir: st
     """The stored scorecard of a delivery; it is built only if there is none yet."""
     if scorecard_dir is not None:
         return stored_scorecard(spark, scorecard_dir)
-    try:
-        return stored_scorecard(spark, sinks.workspace(spark, "scorecard", source_dir))
-    except AnalysisException as err:
-        # A folder without a schema is what a build leaves that was stopped before its first commit.
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return build_account_scorecard(spark, source_dir)
+    stored = sinks.stored_table(spark, os.path.join(sinks.workspace(spark, "scorecard", source_dir), SCORECARD_TABLE))
+    return build_account_scorecard(spark, source_dir) if stored is None else stored
 
 
 def _score(column: str):
@@ -277,7 +302,7 @@ def portfolio_cube(
 def success_outreach_list(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Accounts of the stored scorecard that need action, with the person to contact."""
     card = _published_scorecard(spark, source_dir, scorecard_dir)
-    return reports.success_outreach_list(card, clean_users(spark, source_dir), clean_events(spark, source_dir))
+    return reports.success_outreach_list(card, _users(spark, source_dir), _events(spark, source_dir))
 
 
 def scorecard_csv_export(
@@ -290,6 +315,13 @@ def scorecard_csv_export(
     return read_typed_csv(spark, out, card.schema)
 
 
+def outreach_plan(
+    spark: SparkSession, source_dir: str, scorecard_dir: str | None = None, hours: int = 40
+) -> DataFrame:
+    """Accounts of the stored scorecard to contact within ``hours``, to protect the most revenue."""
+    return outreach.outreach_plan(_published_scorecard(spark, source_dir, scorecard_dir), hours)
+
+
 def portfolio_seat_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean seat utilization over the portfolio."""
     return reports.portfolio_seat_utilization(account_user_summary(spark, source_dir))
@@ -337,23 +369,23 @@ def industry_benchmarks(spark: SparkSession, source_dir: str, scorecard_dir: str
 
 def monthly_account_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meetings, hosts, minutes and basic share per account and month."""
-    return reports.monthly_account_usage(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+    return reports.monthly_account_usage(_accounts(spark, source_dir), _events(spark, source_dir))
 
 
 def subscription_starts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """New subscriptions per start month, plan and status."""
-    return reports.subscription_starts_by_month(clean_subscriptions(spark, source_dir))
+    return reports.subscription_starts_by_month(_subscriptions(spark, source_dir))
 
 
 def top_hosts_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three busiest hosts of every account."""
-    return reports.top_hosts_per_account(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+    return reports.top_hosts_per_account(_accounts(spark, source_dir), _events(spark, source_dir))
 
 
 def late_event_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meetings that reached the platform more than a day late, per account."""
     events = staging.clean_events_with_arrival(read_raw(spark, source_dir, "raw_events"))
-    return reports.late_event_arrivals(clean_accounts(spark, source_dir), events)
+    return reports.late_event_arrivals(_accounts(spark, source_dir), events)
 
 
 def daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,51 +401,88 @@ def seat_rightsizing(spark: SparkSession, source_dir: str, scorecard_dir: str |
 
 def silent_paying_accounts(spark: SparkSession, source_dir: str, scorecard_dir: str | None = None) -> DataFrame:
     """Paying accounts with no dated meeting in the 30 days before the delivery's latest meeting."""
-    return reports.silent_paying_accounts(_report_card(spark, source_dir, scorecard_dir), clean_events(spark, source_dir))
+    return reports.silent_paying_accounts(_report_card(spark, source_dir, scorecard_dir), _events(spark, source_dir))
 
 
 def host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each account's meetings held by its busiest host."""
-    return reports.host_concentration(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+    return reports.host_concentration(_accounts(spark, source_dir), _events(spark, source_dir))
 
 
 def host_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account and month: hosts, hosts of the month before, and how many of them kept hosting."""
-    return reports.host_retention(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+    return reports.host_retention(_accounts(spark, source_dir), _events(spark, source_dir))
 
 
 def user_activation_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per signup month: users of clean accounts, how many became active and how many hosted a meeting."""
     return reports.user_activation_cohorts(
-        clean_accounts(spark, source_dir), clean_users(spark, source_dir), clean_events(spark, source_dir))
+        _accounts(spark, source_dir), _users(spark, source_dir), _events(spark, source_dir))
 
 
 def role_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user role: users, hosts, hosted meetings and minutes, recording and screen-share shares."""
     return reports.role_usage(
-        clean_accounts(spark, source_dir), clean_users(spark, source_dir), clean_events(spark, source_dir))
+        _accounts(spark, source_dir), _users(spark, source_dir), _events(spark, source_dir))
 
 
 def addon_usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly use of each owned add-on's feature, per account."""
     return reports.addon_usage_trend(
-        clean_accounts(spark, source_dir), active_subscriptions(spark, source_dir), clean_events(spark, source_dir)
+        _accounts(spark, source_dir), active_subscriptions(spark, source_dir), _events(spark, source_dir)
     )
 
 
+def usage_level_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The week from which each account held more or fewer meetings for good."""
+    return trends.usage_level_changes(_accounts(spark, source_dir), _events(spark, source_dir))
+
+
+def user_dormancy_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of users still active by months since signup."""
+    return trends.user_dormancy_curve(_users(spark, source_dir))
+
+
+def feature_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meeting features and paid add-ons that are used together."""
+    return trends.feature_combinations(account_subscription_features(spark, source_dir), _events(spark, source_dir))
+
+
+EARLIER_MONTHS = (dt.date(2024, 7, 1), dt.date(2024, 8, 31))
+LATER_MONTHS = (dt.date(2024, 9, 1), dt.date(2024, 10, 31))
+
+
+def hosts_between_dates(
+    spark: SparkSession,
+    source_dir: str,
+    earlier: tuple[dt.date, dt.date] = EARLIER_MONTHS,
+    later: tuple[dt.date, dt.date] = LATER_MONTHS,
+    sketch_dir: str | None = None,
+) -> DataFrame:
+    """Hosts of two periods and those gained and lost, per meeting type, from stored daily sketches.
+
+    The delivery's meetings are read only if ``sketch_dir`` (by default a folder of the workspace) holds none yet.
+    """
+    path = sketch_dir or sinks.workspace(spark, "host_sketches", source_dir)
+    sketches = sinks.stored_table(spark, path)
+    if sketches is None:
+        sketches = sinks.publish_table(spark, host_sketches.daily_host_sketches(_events(spark, source_dir)), path)
+    return host_sketches.hosts_between_dates(sketches, earlier, later)
+
+
 def undated_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned meetings without a usable date, per account."""
-    return reports.undated_events(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+    return reports.undated_events(_accounts(spark, source_dir), _events(spark, source_dir))
 
 
 def approx_unique_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based distinct hosts per account id."""
-    return reports.approx_unique_hosts(clean_events(spark, source_dir))
+    return reports.approx_unique_hosts(_events(spark, source_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile meeting length per account."""
-    return reports.approx_duration_quantiles(clean_accounts(spark, source_dir), clean_events(spark, source_dir))
+    return reports.approx_duration_quantiles(_accounts(spark, source_dir), _events(spark, source_dir))
 
 
 def approx_utilization_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -456,7 +525,7 @@ def padded_key_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ghost_user_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ghost users of known accounts, for an activation campaign."""
-    return audits.ghost_user_list(clean_accounts(spark, source_dir), clean_users(spark, source_dir))
+    return audits.ghost_user_list(_accounts(spark, source_dir), _users(spark, source_dir))
 
 
 def event_resend_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -481,11 +550,11 @@ def quarantine_invalid_keys(spark: SparkSession, source_dir: str, quarantine_dir
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child rows whose account matches no clean account."""
     children = {
-        "clean_users": clean_users(spark, source_dir),
-        "clean_subscriptions": clean_subscriptions(spark, source_dir),
-        "clean_events": clean_events(spark, source_dir),
+        "clean_users": _users(spark, source_dir),
+        "clean_subscriptions": _subscriptions(spark, source_dir),
+        "clean_events": _events(spark, source_dir),
     }
-    return audits.orphan_references(clean_accounts(spark, source_dir).select("account_id"), children)
+    return audits.orphan_references(_accounts(spark, source_dir).select("account_id"), children)
 
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -629,9 +698,12 @@ def account_health_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.account_health_history(*logs)
 
 
-# ---------------------------------------------------------------- late arrivals
+def seats_when_held(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dated meeting with the seats its account had on that day."""
+    return history.seats_when_held(read_raw(spark, source_dir, "raw_account_versions"), _events(spark, source_dir))
 
 
+# ---------------------------------------------------------------- late arrivals
 
 def health_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts whose health changed after the meetings that arrived past the default cutoff."""
@@ -645,17 +717,18 @@ def monthly_late_arrival_rebuild(spark: SparkSession, source_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- account links
 
-
-
 def email_domain_account_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of accounts connected by users sharing an email domain."""
-    accounts = clean_accounts(spark, source_dir)
-    return links.email_domain_account_links(accounts, clean_users(spark, source_dir))
+    accounts = _accounts(spark, source_dir)
+    return links.email_domain_account_links(accounts, _users(spark, source_dir))
 
 
-# ---------------------------------------------------------------- learned views
+def similar_account_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every account, the other one with the most similar name."""
+    return name_matches.similar_account_names(_accounts(spark, source_dir))
 
 
+# ---------------------------------------------------------------- learned views
 
 def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts clustered by usage, seats and spend."""
@@ -664,6 +737,6 @@ def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancellation risk of every account from a model trained on usage and seat figures."""
-    accounts = clean_accounts(spark, source_dir)
-    labels = models.cancellation_labels(accounts, clean_subscriptions(spark, source_dir))
+    accounts = _accounts(spark, source_dir)
+    labels = models.cancellation_labels(accounts, _subscriptions(spark, source_dir))
     return models.cancellation_risk(scorecard(spark, source_dir), labels)

@@ -46,6 +46,28 @@ def _periods(versions: DataFrame) -> DataFrame:
     )
 
 
+def seats_when_held(accounts_log: DataFrame, events: DataFrame) -> DataFrame:
+    """Every dated meeting with the seats that its account's record held on that day.
+
+    Days are looked up instead of meetings: an account has few of them, however many meetings it held.
+    Records and days of an account are read in order of time, and each day takes the record before it.
+    The meetings then fetch their day's answer, spread over (account, day).
+    """
+    dated = rollups.dated_events(events)
+    days = dated.where("account_id is not null").select("account_id", "event_date").distinct()
+    records = _periods(account_versions(accounts_log)).select(
+        "account_id", utc_date("valid_from").alias("day"),
+        F.struct(F.col("account_size").alias("licensed_seats"), F.col("valid_from").alias("record_valid_from")).alias("record"),
+    )
+    both = records.unionByName(days.withColumn("day", F.col("event_date")), allowMissingColumns=True)
+    in_order = Window.partitionBy("account_id").orderBy("day", F.col("record.record_valid_from").asc_nulls_last())
+    held = both.withColumn("record", F.last("record", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    held = held.where("event_date is not null").select("account_id", "event_date", "record.*")
+    return dated.join(held, ["account_id", "event_date"], "left").select(
+        "event_id", "account_id", "user_id", "event_date", "participants_count", "licensed_seats", "record_valid_from"
+    )
+
+
 def _stored_periods(spark: SparkSession, table_dir: str) -> DataFrame:
     """All rows that runs wrote, with their run and whether the period was open after it."""
     schema = f"{PERIODS}, run int, is_open boolean"

@@ -127,16 +127,19 @@ def clean_event_columns() -> list[Column]:
     ]
 
 
+def clean_event_rows(raw_events: DataFrame, *more: Column) -> DataFrame:
+    """Typed meeting rows, resent ones included, with ``more`` columns worked out from the raw ones."""
+    return drop_invalid_keys(raw_events, "event_id").select(*clean_event_columns(), *more)
+
+
 def clean_events(raw_events: DataFrame) -> DataFrame:
     """Typed meeting rows with feature flags; identical rows collapse, so resends count once."""
-    valid = drop_invalid_keys(raw_events, "event_id")
-    return distinct_rows(valid.select(*clean_event_columns()))
+    return distinct_rows(clean_event_rows(raw_events))
 
 
 def clean_events_with_arrival(raw_events: DataFrame, arrival: str = "ingested_at") -> DataFrame:
     """``clean_events`` plus ``arrived_at``: the earliest arrival among the raw rows of each cleaned row."""
-    valid = drop_invalid_keys(raw_events, "event_id")
-    cleaned = valid.select(*clean_event_columns(), F.col(arrival).alias("_arrival"))
+    cleaned = clean_event_rows(raw_events, F.col(arrival).alias("_arrival"))
     return cleaned.groupBy(*CLEAN_EVENT_COLUMNS).agg(F.min("_arrival").alias("arrived_at"))
 
 

@@ -6,7 +6,9 @@ import hashlib
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ def _context(spark: SparkSession):
 
 def workspace(spark: SparkSession, job: str, source_dir: str) -> str:
     """Stable output folder of a job for one delivery, so a rerun replaces its outputs."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    delivery = source_dir if urlparse(source_dir).scheme else os.path.abspath(source_dir)
+    tag = hashlib.sha1(delivery.encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_dir(spark), _WORKSPACE_ROOT, job, tag)
 
 
@@ -60,6 +63,17 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that ``publish_table`` stored under ``path``, or None if there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        # A folder without a schema is what a job leaves that was stopped before its first commit.
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table once, into a new shared folder, and go on from its files."""
     spark = df.sparkSession
@@ -90,8 +104,6 @@ def read_batches_before(spark: SparkSession, path: str, schema, batch_id: int |
     """Rows written by batches before ``batch_id`` (all batches when None); empty if none yet."""
     from pyspark.sql.types import IntegerType, StructField, StructType
 
-    from pyspark.errors import AnalysisException
-
     full = schema
     if "batch_id" not in schema.fieldNames():
         full = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
@@ -114,8 +126,6 @@ def latest_per_key(df: DataFrame, keys) -> DataFrame:
 
 def read_batches(spark: SparkSession, path: str, schema, first: int, end: int) -> DataFrame:
     """Rows written by the batches ``first`` to ``end - 1``, without listing any other batch's folder."""
-    from pyspark.errors import AnalysisException
-
     ids = ",".join(map(str, range(first, end)))
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id={{{ids}}}")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from acctpulse import jobs
 from acctpulse.operators import rollups, scoring
 from acctpulse.plans import history, staging, summaries
 from acctpulse.sources.raw import read_raw
@@ -92,3 +94,26 @@ def test_no_months_without_meetings(spark):
     users = spark.createDataFrame([], raw_schema("raw_user_versions"))
     events = spark.createDataFrame([], raw_schema("raw_events"))
     assert history.account_health_history(log(spark, FIRST), users, events).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_seats_of_each_meeting_equal_a_lookup(spark, folder):
+    folder = os.path.join(data_root(), folder)
+    periods = defaultdict(list)
+    for r in history.update_record_history(spark, tempfile.mkdtemp(prefix="history-"), read_raw(spark, folder, "raw_account_versions")).collect():
+        periods[r.account_id].append((r.valid_from, r.account_size))
+    want = Counter()
+    for r in jobs.clean_events(spark, folder).where("event_date is not null").collect():
+        end = dt.datetime.combine(r.event_date + dt.timedelta(1), dt.time())
+        since, seats = max((p for p in periods[r.account_id] if p[0] < end), key=lambda p: p[0], default=(None, None))
+        want[r.event_id, r.account_id, r.user_id, r.event_date, r.participants_count, seats, since] += 1
+    assert Counter(tuple(r) for r in jobs.seats_when_held(spark, folder).collect()) == want
+
+
+def test_meetings_of_a_large_account_are_spread_by_day(spark):
+    """No task gets an account's meetings: they are grouped and joined by account and day."""
+    days = spark.range(1000).selectExpr(
+        "'E' || id as event_id", "'A' || id % 2 as account_id", "'U' as user_id", "date_add(date'2024-01-01', cast(id % 100 as int)) as event_date", "1 as participants_count")
+    plan = history.seats_when_held(log(spark, FIRST), days)._jdf.queryExecution().optimizedPlan().toString()
+    (join,) = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "account_id" in join and "event_date" in join

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from acctpulse import jobs
 from acctpulse.functions.text import is_valid_key
+from acctpulse.sources import sinks
 from acctpulse.sources.raw import read_raw
 from tests.conftest import data_root
 
@@ -58,3 +59,17 @@ def test_raw_tables_are_read_without_an_extra_shuffle(spark, sf0001):
     from acctpulse import jobs
 
     assert "RoundRobin" not in jobs.scorecard(spark, sf0001)._jdf.queryExecution().toString()
+
+
+def test_reports_leave_published_views_alone(spark):
+    jobs.clean_accounts(spark, os.path.join(data_root(), "sf0.01"))
+    before = spark.table("stg_accounts").count()
+    jobs.action_plan(spark, os.path.join(data_root(), "sf0.001")).collect()
+    jobs.account_user_summary(spark, os.path.join(data_root(), "sf0.001")).collect()
+    assert spark.table("stg_accounts").count() == before
+
+
+def test_a_delivery_on_shared_storage_has_one_workspace(spark, monkeypatch, tmp_path):
+    at_home = sinks.workspace(spark, "scorecard", "hdfs://store/delivery")
+    monkeypatch.chdir(tmp_path)
+    assert sinks.workspace(spark, "scorecard", "hdfs://store/delivery") == at_home
