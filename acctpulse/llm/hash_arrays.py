@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import mmap
 import os
+import sys
+from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +16,10 @@ from acctpulse.llm.storage import mounted
 #: Entries that a task holds before it hands them on.
 RUN_ENTRIES = 4 << 20
 BLOCK = "bucket int, keys binary, counts binary"
+ALIGNED = 64
+#: From Python 3.13 on, a map needs no open file; a process may have some 65,000 maps, but often only 1,024 files.
+NO_FILE = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+MOST_MAPS = 50_000 if NO_FILE else 500
 
 
 def merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,13 +70,15 @@ def merged_buckets(batches: Iterator[pa.RecordBatch], key_type, count_type) -> I
         yield bucket, *merge(*parts.pop(bucket))
 
 
-def save(folder: str, name: str, values: np.ndarray) -> None:
-    """Write an array so that readers see all of it or none; a repeated task writes the same again."""
-    path = os.path.join(mounted(folder), f"{name}.npy")
+def save(folder: str, name: str, *arrays: np.ndarray) -> None:
+    """Write arrays into one file so that readers see all of it or none; a repeated task writes the same again."""
+    path = os.path.join(mounted(folder), name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     part = f"{path}.{os.getpid()}.{os.urandom(4).hex()}"
     with open(part, "wb") as f:
-        np.save(f, values)
+        for values in arrays:
+            f.write(bytes(-f.tell() % ALIGNED))
+            np.save(f, values)
     os.replace(part, path)
 
 
@@ -82,16 +91,41 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Arrays:
-    """Memory-mapped arrays of a model folder; a missing file is an empty array."""
-
-    def __init__(self, folder: str):
-        self.folder, self.open = mounted(folder), {}
-
-    def __getitem__(self, name: str) -> np.ndarray:
-        if name not in self.open:
-            path = os.path.join(self.folder, f"{name}.npy")
-            self.open[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
-        return self.open[name]
+    """Memory-mapped arrays of a model folder, by file; a missing file holds empty arrays.
+
+    The number of files grows with the table, so no map keeps its file open where Python allows that, and
+    only the most recently used ones stay mapped.
+    """
+
+    def __init__(self, folder: str, most: int = MOST_MAPS):
+        self.folder, self.most = mounted(folder), most
+        self.maps: OrderedDict[str, list[np.ndarray]] = OrderedDict()
+
+    def get(self, name: str, n: int) -> list[np.ndarray]:
+        """The ``n`` arrays that one ``save`` wrote."""
+        if name in self.maps:
+            self.maps.move_to_end(name)
+            return self.maps[name]
+        if len(self.maps) >= self.most:
+            self.maps.popitem(last=False)
+        self.maps[name] = arrays = self._load(name) or [np.zeros(0, np.uint64)] * n
+        return arrays
+
+    def _load(self, name: str) -> list[np.ndarray]:
+        try:
+            f = open(os.path.join(self.folder, name), "rb")
+        except FileNotFoundError:
+            return []
+        arrays = []
+        with f:
+            data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ, **NO_FILE)
+            while f.tell() < len(data):
+                np.lib.format.read_magic(f)
+                shape, _, kind = np.lib.format.read_array_header_1_0(f)
+                arrays.append(np.ndarray(shape, kind, data, f.tell()))
+                end = f.tell() + arrays[-1].nbytes
+                f.seek(end + -end % ALIGNED)
+        return arrays
 
 
 def hash_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from acctpulse.llm import textbytes as tb
 from acctpulse.llm.hash_arrays import BLOCK, Arrays, blocks, cut, find, hash_bucket, merged_buckets, save
-from acctpulse.llm.storage import new_folder
+from acctpulse.llm.storage import new_folder, text_bytes
 
 END = np.uint64(0x5B1D6F0B3C2A9E47)
-#: Documents whose words one bucket holds on average.
-BUCKET_DOCUMENTS = 4000
+#: Bytes of text whose words one bucket holds on average.
+BUCKET_BYTES = 8 << 20
 SCORES = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 
 
@@ -77,9 +77,10 @@ class Model:
         bucket = self.word_bucket(hashes)
         for b in np.unique(bucket).tolist():
             lo, hi = np.searchsorted(bucket, [b, b + 1])
-            at, known = find(self.arrays[f"words-{b}"], hashes[lo:hi])
+            words, seen = self.arrays.get(f"words-{b}", 2)
+            at, known = find(words, hashes[lo:hi])
             ids[lo:hi][known] = self.first_id[b] + at[known]
-            counts[lo:hi][known] = self.arrays[f"word-counts-{b}"][at[known]]
+            counts[lo:hi][known] = seen[at[known]]
         return ids, counts
 
     def pair_bucket(self, pairs: np.ndarray) -> np.ndarray:
@@ -107,8 +108,7 @@ def _count_words(docs: DataFrame, folder: str, buckets: int) -> Model:
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, keys, counts in merged_buckets(batches, np.uint64, np.uint32):
-            save(folder, f"words-{bucket}", keys)
-            save(folder, f"word-counts-{bucket}", counts)
+            save(folder, f"words-{bucket}", keys, counts)
             top = np.sort(np.argpartition(-counts, min(4 * buckets, len(counts)) - 1)[: 4 * buckets])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([bucket], pa.int32()), pa.array([len(keys)]), pa.array([int(counts.sum())]), pa.array([top.tolist()]), pa.array([counts[top].tolist()])],
@@ -159,14 +159,12 @@ def _count_pairs(docs: DataFrame, model: Model) -> None:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep each bucket's pairs and followers' totals; hand on how many pairs end in each word."""
         for bucket, keys, counts in merged_buckets(batches, np.uint64, np.uint32):
-            save(model.folder, f"pairs-{bucket}", keys)
-            save(model.folder, f"pair-counts-{bucket}", counts.astype(np.uint32))
             before, stats = _follower_stats((keys >> np.uint64(32)).astype(np.int64), counts)
             shared = find(model.common, before)[1]
-            save(model.folder, f"firsts-{bucket}", before[~shared].astype(np.uint32))
-            save(model.folder, f"first-stats-{bucket}", stats[~shared].astype(np.uint32))
-            save(model.folder, f"common-{bucket}", np.column_stack([before[shared], stats[shared]]))
-            save(model.folder, f"sizes-{bucket}", np.array([np.sum(counts == i) for i in range(1, 5)] + [len(counts)]))
+            own = before[~shared].astype(np.uint32), stats[~shared].astype(np.uint32)
+            save(model.folder, f"pairs-{bucket}", keys, counts.astype(np.uint32), *own)
+            sizes = np.array([np.sum(counts == i) for i in range(1, 5)] + [len(counts)])
+            save(model.folder, f"sizes-{bucket}", sizes, np.column_stack([before[shared], stats[shared]]))
             last, n = np.unique((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), return_counts=True)
             yield cut(last, n, lambda k: np.searchsorted(model.first_id, k, side="right").astype(np.int32) - 1, np.uint32)
 
@@ -184,9 +182,9 @@ def _count_pairs(docs: DataFrame, model: Model) -> None:
     lower = np.sum([r.sizes for r in ends], axis=0)
     sizes, stats = np.zeros(5, np.int64), np.zeros((len(model.common), 4), np.int64)
     for b in range(model.buckets):  # a handful of numbers from each bucket
-        if len(own := Arrays(model.folder)[f"sizes-{b}"]):
+        own, part = Arrays(model.folder).get(f"sizes-{b}", 2)
+        if len(own):
             sizes += own
-            part = Arrays(model.folder)[f"common-{b}"]
             np.add.at(stats, np.searchsorted(model.common, part[:, 0]), part[:, 1:])
     model.common_stats, model.n_pairs = stats, int(sizes[4])
     model.discounts, model.lower_discounts = _discounts(sizes), _discounts(lower)
@@ -196,7 +194,7 @@ def _count_pairs(docs: DataFrame, model: Model) -> None:
 
 def train(docs: DataFrame, buckets: int | None = None) -> Model:
     """Count all texts of ``docs`` and store the model in the shared folder."""
-    buckets = buckets or max(16, docs.count() // BUCKET_DOCUMENTS)
+    buckets = buckets or max(16, text_bytes(docs) // BUCKET_BYTES)
     folder = new_folder(docs.sparkSession, "ngrams")
     model = _count_words(docs, folder, buckets)
     if model.n_tokens:
@@ -212,7 +210,7 @@ def _probabilities(pairs: np.ndarray, model: Model) -> np.ndarray:
     bucket = np.searchsorted(model.first_id, after[known], side="right") - 1
     for b in np.unique(bucket).tolist():
         at = known[bucket == b]
-        endings[at] = model.arrays[f"endings-{b}"][after[at] - model.first_id[b]]
+        endings[at] = model.arrays.get(f"endings-{b}", 1)[0][after[at] - model.first_id[b]]
     lower = (endings - model.lower_discounts[np.minimum(endings, 3)]) / max(model.n_pairs, 1)
     lower += model.lower_weight / (model.n_words + 1)
 
@@ -221,10 +219,11 @@ def _probabilities(pairs: np.ndarray, model: Model) -> np.ndarray:
     order = np.argsort(bucket, kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
         b = int(bucket[own[0]])
-        at, seen = find(model.arrays[f"pairs-{b}"], pairs[own])
-        counts[own[seen]] = model.arrays[f"pair-counts-{b}"][at[seen]]
-        at, seen = find(model.arrays[f"firsts-{b}"], before[own].astype(np.uint32))
-        stats[own[seen]] = model.arrays[f"first-stats-{b}"][at[seen]]
+        known, times, firsts, totals = model.arrays.get(f"pairs-{b}", 4)
+        at, seen = find(known, pairs[own])
+        counts[own[seen]] = times[at[seen]]
+        at, seen = find(firsts, before[own].astype(np.uint32))
+        stats[own[seen]] = totals[at[seen]]
     at, seen = find(model.common, before)
     stats[seen] = model.common_stats[at[seen]]
     total = stats[:, 0]

@@ -6,6 +6,7 @@ import uuid
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctpulse.sources.sinks import shared_dir
 
@@ -22,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """Bytes of all texts, to size a job's buckets."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def mounted(path: str) -> str:
     """The path by which Python opens files of a shared folder that every worker mounts."""
     url = urlparse(path)

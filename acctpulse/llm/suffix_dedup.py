@@ -34,14 +34,15 @@ from pyspark.sql import functions as F
 
 from acctpulse.llm import textbytes as tb
 from acctpulse.llm.hash_arrays import BLOCK, Arrays, blocks, find, hash_bucket, merged_buckets, save
-from acctpulse.llm.storage import new_folder
+from acctpulse.llm.storage import new_folder, text_bytes
 
 LENGTH = 50
 CORE = 24
 REACH = LENGTH - CORE
 #: A row: the suffix from the anchor, its length, the bytes before it, their number.
 ROW = LENGTH + REACH + 2
-BUCKET_DOCUMENTS = 2500
+#: Bytes of text whose suffixes one bucket holds on average.
+BUCKET_BYTES = 5 << 20
 RUN_ROWS = 1 << 18
 #: Suffixes with the same core that one task may have to compare; windows of more frequent cores are exchanged singly.
 CORE_ROWS = 10_000
@@ -257,7 +258,7 @@ class Repeats:
         bucket = core_bucket(cores, self.buckets)
         order = np.argsort(bucket, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
-        return np.concatenate([*(g[find(arrays[f"cores-{bucket[g[0]]}"], cores[g])[1]] for g in groups), np.zeros(0, np.int64)]).astype(np.int64)
+        return np.concatenate([*(g[find(arrays.get(f"cores-{bucket[g[0]]}", 1)[0], cores[g])[1]] for g in groups), np.zeros(0, np.int64)]).astype(np.int64)
 
 
 def _find_cores(docs: DataFrame, folder: str, buckets: int, core_rows: int) -> np.ndarray:
@@ -341,8 +342,7 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
             keys, docs = outer_documents(*map(np.concatenate, zip(*single.pop(bucket))))
             # Only windows of two documents can make a text lose bytes.
             shared_by_two = np.flatnonzero(keys[1:] == keys[:-1])
-            save(repeats.folder, f"windows-{bucket}", keys[shared_by_two])
-            save(repeats.folder, f"firsts-{bucket}", docs[shared_by_two])
+            save(repeats.folder, f"windows-{bucket}", keys[shared_by_two], docs[shared_by_two])
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32())], ["bucket"])
         for bucket in sorted(own):
             rows, sizes, least = [], [], []
@@ -352,10 +352,8 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
                 least += docs
             keys = row_hashes(np.frombuffer(b"".join(rows), np.uint8).reshape(-1, ROW))
             order, size = np.argsort(keys), np.array(sizes)
-            save(repeats.folder, f"rows-{bucket}", keys[order])
-            save(repeats.folder, f"places-{bucket}", (np.cumsum(size) - size)[order])
-            save(repeats.folder, f"sizes-{bucket}", size[order].astype(np.uint8))
-            save(repeats.folder, f"docs-{bucket}", np.array(least, np.int64))
+            places = (np.cumsum(size) - size)[order]
+            save(repeats.folder, f"rows-{bucket}", keys[order], places, size[order].astype(np.uint8), np.array(least, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32())], ["bucket"])
 
     named = docs.where("doc_id is not null").select("text", F.col("doc_id").cast("long").alias("doc_id"))
@@ -364,7 +362,7 @@ def _sort_suffixes(docs: DataFrame, repeats: Repeats) -> None:
 
 def find_repeats(docs: DataFrame, buckets: int | None = None, core_rows: int = CORE_ROWS) -> Repeats:
     """Find every string of LENGTH bytes that documents share."""
-    buckets = buckets or max(16, docs.count() // BUCKET_DOCUMENTS)
+    buckets = buckets or max(16, text_bytes(docs) // BUCKET_BYTES)
     folder = new_folder(docs.sparkSession, "suffixes")
     repeats = Repeats(folder, buckets, _find_cores(docs.where("doc_id is not null"), folder, buckets, core_rows))
     _sort_suffixes(docs, repeats)
@@ -378,9 +376,10 @@ def _repeated_windows(flat: np.ndarray, first: np.ndarray, last: np.ndarray, doc
     keys, start, doc = keys[order], start[order], doc[which[order]]
     bucket, found = hash_bucket(keys, repeats.buckets), [np.zeros(0, np.int64)]
     for g in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(bucket)) + 1) if len(keys) else []:
-        place, seen = find(arrays[f"windows-{bucket[g[0]]}"], keys[g])
+        windows, firsts = arrays.get(f"windows-{bucket[g[0]]}", 2)
+        place, seen = find(windows, keys[g])
         g, place = g[seen], place[seen]
-        found.append(start[g[arrays[f"firsts-{bucket[g[0]]}"][place] < doc[g]]] if len(g) else start[g])
+        found.append(start[g[firsts[place] < doc[g]]] if len(g) else start[g])
     return np.concatenate(found)
 
 
@@ -397,9 +396,10 @@ def _repeated(flat: np.ndarray, offsets: np.ndarray, own: np.ndarray, repeats: R
     starts, ends = [single], [single + LENGTH]
     for g in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(bucket)) + 1) if len(doc) else []:
         b = int(bucket[g[0]])
-        place, seen = find(arrays[f"rows-{b}"], keys[g])
+        rows, places, sizes, least = arrays.get(f"rows-{b}", 4)
+        place, seen = find(rows, keys[g])
         g, place = g[seen], place[seen]
-        size, begin, least = arrays[f"sizes-{b}"][place], arrays[f"places-{b}"][place], arrays[f"docs-{b}"]
+        size, begin = sizes[place], places[place]
         whole = np.flatnonzero((size == 1) & (least[begin] < doc[g]))
         starts.append(first[g[whole]])
         ends.append(last[g[whole]] + LENGTH)

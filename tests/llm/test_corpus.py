@@ -15,7 +15,7 @@ from acctpulse.llm import (
     decontamination, ngram_model, packing, quality_classifier, quality_rules, sharding, simhash, suffix_dedup,
     token_counts, toxicity,
 )
-from acctpulse.llm.hash_arrays import Arrays
+from acctpulse.llm.hash_arrays import NO_FILE, Arrays, save
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdefgh", k=RANDOM.randint(2, 7))) for _ in range(400)]
@@ -79,8 +79,26 @@ def test_surroundings_of_a_common_line_spread_over_tasks(spark):
     texts = [(i, f"{prose(12)}{i} {line} {i}{prose(12)}") for i in range(400)]
     repeats = suffix_dedup.find_repeats(spark.createDataFrame(texts, "doc_id long, text string"), buckets=8, core_rows=50)
     arrays = Arrays(repeats.folder)
-    assert max(len(arrays[f"rows-{b}"]) for b in range(8)) < 100
-    assert sum(len(arrays[f"windows-{b}"]) > 0 for b in range(8)) > 4
+    assert max(len(arrays.get(f"rows-{b}", 4)[0]) for b in range(8)) < 100
+    assert sum(len(arrays.get(f"windows-{b}", 2)[0]) > 0 for b in range(8)) > 4
+
+
+def test_many_buckets_need_few_open_files(spark, docs, tmp_path):
+    """A large table has thousands of buckets, but a process may often open 1,024 files only."""
+    few, many = (suffix_dedup.find_repeats(docs, buckets=n) for n in (16, 600))
+    want = counted(suffix_dedup.removal_report(docs, few).collect())
+    assert counted(suffix_dedup.removal_report(docs, many).collect()) == want
+    scores = lambda n: {r.doc_id: round(r.score, 9) for r in ngram_model.score_documents(docs, ngram_model.train(docs, buckets=n)).collect()}
+    assert scores(16) == scores(600)
+    for i in range(700):
+        save(str(tmp_path), f"a-{i}", np.arange(i), np.arange(3.0))
+    for most in (50_000 if NO_FILE else 500, 100):
+        arrays, before = Arrays(str(tmp_path), most), len(os.listdir("/proc/self/fd"))
+        for i in [*range(700), *range(700)]:
+            a, b = arrays.get(f"a-{i}", 2)
+            assert len(a) == i and b.tolist() == [0, 1, 2]
+        assert len(os.listdir("/proc/self/fd")) < before + 510 and [len(x) for x in arrays.get("none", 3)] == [0, 0, 0]
+        assert len(arrays.maps) <= most
 
 
 def test_front_coded_runs_merge_in_order():
