@@ -1,18 +1,21 @@
 """Document quality from random-indexing word vectors and a small network.
 
 Every word has a fixed sparse random index vector.  Its word vector is the sum of the index vectors
-of the words around it, over all documents of the corpus: words used alike get alike vectors.  A
+of the words around it, over all documents of the corpus: words used alike get alike vectors.  The table
+of sums has a fixed size however many words there are.  Each word adds to two of its rows, picked by
+independent hashes, and is read as their sum, so two words share a vector only if both rows agree.  A
 document is pooled to the mean of its word vectors, how much neighbouring vectors differ, and its
 length.  A two-layer numpy network learns quality from a bounded labelled sample, and a temperature
 fitted on a part it hasn't trained on turns its output into probabilities.
 
-Words are runs of letters or of punctuation, hashed into ``WORDS`` rows.  Null and empty texts pool to
-zeros; repeated rows are scored one by one; without labels of both kinds the score is the mean label, or 0.5.
+Words are runs of letters or of punctuation.  Null and empty texts pool to zeros; repeated rows are scored
+one by one; without labels of both kinds the score is the mean label, or 0.5.  Other columns are ignored,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +29,10 @@ from acctpulse.llm.labelled import held_out, sample_labels, training_labels
 WORDS = 1 << 13
 SIZE = 32
 REACH = 2
-SPREAD = 2
+#: Stretches of table rows that are added up apart.
+PARTS = 64
+#: Rows that a word adds to; each also gives one entry of its index vector.
+ROWS = 2
 MOST_LABELS = 12000
 
 _KINDS = np.full(256, 2, np.uint8)
@@ -35,15 +41,21 @@ _KINDS[list(tb.SPACES)] = 0
 
 
 def _rows(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vector row and text number of each word."""
+    """The ROWS table rows of each word, and its text number."""
     start, end, owner = tb.words(flat, offsets, _KINDS)
-    return (tb.Hasher(flat)(start, end) % np.uint64(WORDS)).astype(np.int64), owner
+    hashes = tb.Hasher(flat)(start, end)
+    return np.stack([(hashes >> np.uint64(20 * i)) % np.uint64(WORDS) for i in range(ROWS)]).astype(np.int64), owner
 
 
 def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Places and signs of the SPREAD entries of each word's index vector."""
+    """Place and sign of the index entry that each row gives its words."""
     rng = np.random.Generator(np.random.PCG64(7))
-    return rng.integers(0, SIZE, (WORDS, SPREAD)), rng.choice([-1.0, 1.0], (WORDS, SPREAD))
+    return rng.integers(0, SIZE, (ROWS, WORDS)), rng.choice([-1.0, 1.0], (ROWS, WORDS))
+
+
+def _table(parts: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    rows = [(part, sums.astype(np.float32).tobytes()) for part, sums in parts]
+    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "sums"])
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,47 +63,55 @@ def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     total, seen = np.zeros(WORDS * SIZE), False
     for batch in batches:
         for _, _, flat, offsets in tb.slices(batch.column(0)):
-            row, owner = _rows(flat, offsets)
-            seen = seen or len(row) > 0
+            rows, owner = _rows(flat, offsets)
+            seen = seen or len(owner) > 0
             for step in range(1, REACH + 1):
                 near = np.flatnonzero(owner[step:] == owner[:-step])
-                for word, other in ((row[near], row[near + step]), (row[near + step], row[near])):
-                    for i in range(SPREAD):
-                        total += np.bincount(word * SIZE + places[other, i], signs[other, i], WORDS * SIZE)
+                for one, other in ((near, near + step), (near + step, near)):
+                    for i in range(ROWS):
+                        place, sign = places[i][rows[i][other]], signs[i][rows[i][other]]
+                        for row in rows:
+                            total += np.bincount(row[one] * SIZE + place, sign, WORDS * SIZE)
     if seen:
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
+        yield _table(enumerate(np.split(total, PARTS)))
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(WORDS * SIZE)
+    totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for sums in batch.column(0):
-            total += np.frombuffer(sums.as_buffer(), np.float32)
-    yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
+        for part, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+            own = totals.setdefault(part, np.zeros(WORDS * SIZE // PARTS))
+            own += np.frombuffer(sums.as_buffer(), np.float32)
+    yield _table(totals.items())
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """Unit-length vectors of all word rows, from the whole corpus.
+    """Unit-length vectors of all table rows, from the whole corpus.
 
-    Tasks add up fixed-size tables; these are added in two steps, so the driver gets few of them.
+    Each task adds up a table of fixed size and hands it on in PARTS stretches of rows, which are added
+    apart, so the work of adding is spread and the driver gets one table.
     """
-    parts = docs.select("text").mapInArrow(_context_sums, "sums binary")
-    few = parts.repartition(8).mapInArrow(_add, "sums binary").collect()
-    total = np.sum([np.frombuffer(r.sums, np.float32) for r in few], axis=0, dtype=np.float64).reshape(WORDS, SIZE)
+    parts = docs.select("text").mapInArrow(_context_sums, "part int, sums binary")
+    added = parts.repartition(PARTS, "part").mapInArrow(_add, "part int, sums binary").collect()
+    total = np.zeros((PARTS, WORDS * SIZE // PARTS))
+    for r in added:
+        total[r.part] = np.frombuffer(r.sums, np.float32)
+    total = total.reshape(WORDS, SIZE)
     return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
 def _pool(flat: np.ndarray, offsets: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    row, owner = _rows(flat, offsets)
+    rows, owner = _rows(flat, offsets)
+    vectors = vectors[rows].sum(axis=0)
     n = len(offsets) - 1
     count = np.bincount(owner, minlength=n)
     pooled = np.zeros((n, SIZE + 3))
     for i in range(SIZE):
-        pooled[:, i] = np.bincount(owner, vectors[row, i], n) / np.maximum(count, 1)
+        pooled[:, i] = np.bincount(owner, vectors[:, i], n) / np.maximum(count, 1)
     pair = np.flatnonzero(owner[1:] == owner[:-1])
     pairs = np.maximum(np.bincount(owner[pair], minlength=n), 1)
-    pooled[:, SIZE] = np.bincount(owner[pair], 1 - np.einsum("ij,ij->i", vectors[row[pair]], vectors[row[pair + 1]]), n) / pairs
-    pooled[:, SIZE + 1] = np.bincount(owner[pair], row[pair] == row[pair + 1], n) / pairs
+    pooled[:, SIZE] = np.bincount(owner[pair], 1 - np.einsum("ij,ij->i", vectors[pair], vectors[pair + 1]), n) / pairs
+    pooled[:, SIZE + 1] = np.bincount(owner[pair], (rows[:, pair] == rows[:, pair + 1]).all(axis=0), n) / pairs
     pooled[:, SIZE + 2] = np.log1p(count) / 10
     return pooled
 

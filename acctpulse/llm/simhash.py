@@ -12,7 +12,8 @@ budget.  Budgets grow from 1, and node pairs whose leaves are all connected alre
 dense group costs no walk over all its pairs.  A task returns a forest, never all pairs.
 
 Null and empty texts have fingerprint zero and are linked like others; repeated rows share a group;
-null ids belong to a group but never name it.
+null ids belong to a group but never name it.  Texts are hashed whole, however long; other columns are
+ignored, or kept where documents are returned; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctpulse.llm.components import components
@@ -182,29 +183,43 @@ def _forest(fixed: int, max_bits: int):
     return forest
 
 
-def near_groups(docs: DataFrame, k: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, fp and component_id (smallest doc_id within reach) of each document."""
-    rows = stored(docs.select("doc_id", fingerprint(F.col("text"), k).alias("fp")), "simhash")
+def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
+    """``rows`` (doc_id, fp and others) with the component_id of their fingerprint's group."""
     named = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = components(links(named.select("fp"), max_bits))
     members = named.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = members.join(names, "root").select("fp", "component_id")
-    return rows.join(groups, "fp").select("doc_id", "fp", "component_id")
+    return rows.join(members.join(names, "root").select("fp", "root", "component_id"), "fp")
+
+
+def near_groups(docs: DataFrame, k: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """doc_id, fp and component_id (smallest doc_id within reach) of each document."""
+    rows = stored(docs.select("doc_id", fingerprint(F.col("text"), k).alias("fp")), "simhash")
+    return _grouped(rows, max_bits).select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, k: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, all columns, without near-copies of a document with a smaller id.
+    """One document of each group of near-copies, all columns: that with the smallest id (null last).
 
-    Of rows that repeat an id, or that have the same text and no id, one stays.
+    Rows are told apart by id and text, so different texts under one id are judged each by their own group.
+    Which rows go is settled on ids and hashes alone, and then each text is touched once.
     """
-    gone = near_groups(docs, k, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    rest = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    row, rank = "_row", "_rank"
-    while row in docs.columns or rank in docs.columns:
-        row, rank = f"{row}_", f"{rank}_"
-    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text").cast("string")))
-    rest = rest.withColumn(row, key)
-    return rest.withColumn(rank, F.row_number().over(Window.partitionBy(row).orderBy(row))).where(f"`{rank}` = 1").drop(row, rank)
+    digest = F.xxhash64("text")
+    rows = stored(docs.select("doc_id", digest.alias("digest"), fingerprint(F.col("text"), k).alias("fp")), "simhash")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    texts = stored(_grouped(rows, max_bits).groupBy("root", "doc_id", "digest").agg(F.count(F.lit(1)).alias("copies")), "texts")
+    first = texts.groupBy("root").agg(F.min(order).alias("first"))
+    judged = texts.join(first, "root").select(F.struct("doc_id", "digest").alias("_id"), "copies", (order != F.col("first")).alias("goes"))
+    row = F.struct(docs["doc_id"], digest.alias("digest"))
+    gone = judged.where("goes").select("_id")
+    rest = docs.join(gone, row == gone["_id"], "left_anti")
+    repeated = stored(judged.where("not goes and copies > 1").select("_id"), "repeated")
+    if repeated.isEmpty():
+        return rest
+    # Rows that repeat both id and text: one of them stays.
+    once = rest.join(repeated, row == repeated["_id"], "left_semi").groupBy("doc_id", digest.alias("_digest")).agg(
+        F.first(F.struct(*docs.columns)).alias("_row")
+    )
+    return rest.join(repeated, row == repeated["_id"], "left_anti").unionByName(once.select("_row.*"))

@@ -8,6 +8,7 @@ strings get equal hashes in every process, wherever they stand.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -60,6 +61,15 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int,
         lo = hi
 
 
+def checksum(texts: pa.Array) -> str:
+    """A name for the contents of a text column."""
+    digest = hashlib.sha256()
+    for _, _, flat, offsets in slices(texts):
+        digest.update(offsets.tobytes())
+        digest.update(flat.tobytes())
+    return digest.hexdigest()[:16]
+
+
 def lower(flat: np.ndarray) -> np.ndarray:
     """The bytes with A-Z lower-cased."""
     return _LOWER[flat]

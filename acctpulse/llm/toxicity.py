@@ -7,6 +7,8 @@ the class prior expects in it, and where that difference turns negative the step
 
 The examples are bounded samples (``most_toxic``, ``most_unlabelled``); every text is scored whole.
 Null and empty texts get the score of a text without words.  Without toxic examples the score is 0.
+Repeated rows are scored one by one, rows without an id are scored but not learnt from, other columns are
+ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from acctpulse.llm.labelled import held_out, sample_labels, training_labels
 MOST_TOXIC = 4000
 MOST_UNLABELLED = 12000
 VOCABULARY = 2000
+#: Toxic examples that a word must occur in to be learnt, however many there are.
+LEAST_TEXTS = 3
 
 #: Letters, digits and all bytes of non-ASCII characters make words.
 _LETTERS = np.zeros(256, np.uint8)
@@ -88,7 +92,7 @@ def choose_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], size: in
     base[mine] = other_counts[theirs]
     share, base = counts / len(toxic), (base + 1) / (len(unlabelled) + 2)
     excess = (share - base) / np.sqrt(base * (1 - base) / len(toxic))
-    likely = np.flatnonzero((counts >= max(3, 0.02 * len(toxic))) & (excess > 4))
+    likely = np.flatnonzero((counts >= LEAST_TEXTS) & (excess > 4))
     return np.sort(words[likely[np.argsort(-excess[likely], kind="stable")[:size]]])
 
 
@@ -132,7 +136,8 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most
     known = training_labels(labels, "toxic")
     prior = min(max(known.agg(F.avg("label")).first()[0] or 0.0, 1e-3), 0.5)
     ids = sample_labels(known.where("label = 1"), most_toxic).select("doc_id")
-    text = docs.where(~held_out(F.col("doc_id"), 5, 0)).select("doc_id", "text")
+    # All rows without an id share one hash, so a sample by hashes can't take some of them.
+    text = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"), 5, 0)).select("doc_id", "text")
     share = min(1.0, most_unlabelled / max(1, docs.count()))
     some = text.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 34) < int(share * (1 << 30)))
     return fit(_word_arrays(text.join(ids, "doc_id", "left_semi")), _word_arrays(some), prior)

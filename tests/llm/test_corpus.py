@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from acctpulse.llm import (
     decontamination, ngram_model, packing, quality_classifier, quality_rules, sharding, simhash, suffix_dedup,
@@ -141,26 +143,40 @@ def test_bm25_returns_the_document_with_the_same_rare_words():
     assert packing.Bm25(owner, words, 4).neighbours(0, np.array([False, True, True, True]))[0] == 2
 
 
+def holds(text: str | None, item: str | None) -> bool:
+    """Whether a text has 80% of an item's runs of five words (of all its words, if it has fewer), by plain search."""
+    item, text = ((t or "").lower().split() for t in (item, text))
+    k = min(5, len(item))
+    runs = {" ".join(item[i : i + k]) for i in range(len(item) - k + 1)} if item else set()
+    padded = f" {' '.join(text)} "
+    return bool(item) and sum(f" {r} " in padded for r in runs) >= 0.8 * len(runs)
+
+
 def test_leaks(spark, docs, empty):
-    items = [(1, SHARED), (2, prose(30)), (3, None), (4, ""), (5, "one"), (6, " ".join(SHARED.split()[:26] + ["new"] * 4))]
-    bench = spark.createDataFrame(items, "item_id long, text string")
-    want = Counter()
-    for i, t in ROWS:
-        own = decontamination.shingle_set(t or "", 5)
-        for item, text in items:
-            wanted = decontamination.shingle_set(text or "", 5)
-            if wanted and len(wanted & own) >= 0.8 * len(wanted):
-                want[i, item] += 1
+    items = [(1, SHARED), (2, prose(30)), (3, None), (4, ""), (5, "one"), (6, " ".join(SHARED.split()[:26] + ["new"] * 4)), (None, SHARED), (1, SHARED)]
+    bench = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "1 as found", "'x' as doc_id")
+    want = Counter((i, item) for i, t in ROWS for item, text in items if holds(t, text))
     assert counted(decontamination.find_leaks(docs, bench).select("doc_id", "item_id").collect()) == want
     assert {(7, 1), (8, 1), (7, 6), (5, 5)} <= set(want)
-    assert decontamination.drop_leaking(docs, bench).count() == len(ROWS) - len(leaking_rows(want))
+    clean = [i for i, t in ROWS if not any(holds(t, text) for _, text in items)]
+    left = decontamination.drop_leaking(docs, bench)
+    assert Counter(r.doc_id for r in left.collect()) == Counter(clean) and left.columns == docs.columns
     assert decontamination.find_leaks(empty, bench).count() == 0 and decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
-def leaking_rows(found: Counter) -> list:
-    """Rows whose id and text hold a found item; of repeated ids only those that do."""
-    texts = {SHARED, "one"}
-    return [1 for i, t in ROWS if any(i == d for d, _ in found) and t and (t in texts or SHARED in t)]
+def test_short_items_are_found_inside_long_texts(spark):
+    items = [(1, "Capital of France"), (2, "capital of"), (3, "France."), (4, "of France in spring now")]
+    texts = [(1, f"{prose(5000)} the capital  of\nFRANCE in {prose(3000)}"), (2, "capital of France"), (3, "of France capital"), (4, "France")]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2)}
+
+
+def test_a_large_benchmark_takes_one_pass_over_the_documents(spark, docs):
+    bench = spark.range(20_000).selectExpr("id as item_id", "concat('item ', id, repeat(concat(' word', id), 100)) as text")
+    found = decontamination.find_leaks(docs, bench)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == 0
 
 
 def components_of(values: np.ndarray, bits: int) -> list[int]:
@@ -201,6 +217,26 @@ def test_near_groups(docs, empty):
     assert simhash.near_groups(empty).count() == 0
 
 
+def test_fingerprints_equal_a_count_of_bits(spark):
+    texts = [None, "", " \t\n", "One", "one two", "one two three", "One  TWO\x0bthree four", "a b " * 700, "é É x y z", prose(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in simhash.near_groups(docs).collect():
+        folded = re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id] or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", folded)
+        shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert r.fp % 2**64 == want
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = prose(80), prose(80), prose(80)
+    rows = [(1, a, 0), (1, b, 1), (2, a, 2), (2, c, 3), (3, c, 4), (None, c, 5), (4, None, 6), (None, "", 7), (1, b, 8), (1, b, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    kept = sorted((r.doc_id, r.text) for r in simhash.keep_one_of_each(docs.selectExpr("*", "1 as root", "2 as copies")).collect())
+    assert kept == sorted([(1, a), (1, b), (2, c), (4, None)])
+
+
 def test_quality_measures(docs, empty):
     want = Counter()
     for i, t in ROWS:
