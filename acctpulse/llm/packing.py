@@ -26,7 +26,6 @@ from acctpulse.llm.token_counts import load_tokenizer
 WINDOW = 2048
 END_ID = 1
 SHARD_TOKENS = 4 << 20
-QUERY_WORDS = 16
 NEIGHBOURS = 16
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -89,24 +88,28 @@ class Bm25:
         idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
         self.impact = idf[term] * tf * (k1 + 1) / (tf + norm[self.doc])
         self.ends = np.concatenate([[0], np.cumsum(df)])
-        # A seed asks with its strongest words among those that another document has.
+        # A seed asks with all its words that another document has.
         asked = np.flatnonzero(df[term] > 1)
-        asked = asked[np.lexsort((-self.impact[asked], self.doc[asked]))]
+        asked = asked[np.argsort(self.doc[asked], kind="stable")]
         self.query = term[asked]
         self.query_ends = np.searchsorted(self.doc[asked], np.arange(n + 1))
 
-    def neighbours(self, seed: int, free: np.ndarray, k: int = NEIGHBOURS) -> np.ndarray:
-        """The ``k`` best matches of a document among those marked ``free``, best first."""
-        lo = self.query_ends[seed]
-        terms = self.query[lo : min(lo + QUERY_WORDS, self.query_ends[seed + 1])]
+    def neighbours(self, seed: int, free: np.ndarray, k: int = NEIGHBOURS) -> Iterator[np.ndarray]:
+        """All matches of a document among those marked ``free``, best first, in growing groups from ``k`` on."""
+        terms = self.query[self.query_ends[seed] : self.query_ends[seed + 1]]
         if not len(terms):
-            return np.zeros(0, np.int64)
+            return
         lists = [slice(self.ends[t], self.ends[t + 1]) for t in terms.tolist()]
         score = np.bincount(np.concatenate([self.doc[s] for s in lists]), np.concatenate([self.impact[s] for s in lists]), self.n)
         score *= free
-        best = np.argpartition(-score, k)[:k] if self.n > k else np.arange(self.n)
-        best = best[score[best] > 0]
-        return best[np.argsort(-score[best], kind="stable")]
+        while True:
+            best = np.argpartition(-score, k)[:k] if self.n > k else np.arange(self.n)
+            best = best[score[best] > 0]
+            yield best[np.argsort(-score[best], kind="stable")]
+            if len(best) < k:
+                return
+            score[best] = 0
+            k *= 4
 
 
 def pack(sizes: np.ndarray, index: Bm25, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
@@ -128,14 +131,18 @@ def pack(sizes: np.ndarray, index: Bm25, window: int = WINDOW) -> Iterator[tuple
         yield seed, int(start[seed]), int(left[seed]), sequence, window - room
         room -= int(left[seed])
         cut = None
-        for near in index.neighbours(seed, free).tolist():
-            if left[near] <= room:
-                free[near] = False
-                yield near, int(start[near]), int(left[near]), sequence, window - room
-                room -= int(left[near])
-            elif cut is None:
-                cut = near
-            if not room:
+        for group in index.neighbours(seed, free):
+            for near in group.tolist():
+                if left[near] <= room:
+                    free[near] = False
+                    yield near, int(start[near]), int(left[near]), sequence, window - room
+                    room -= int(left[near])
+                elif cut is None:
+                    cut = near
+                if not room:
+                    break
+            # Further groups are only asked for while no match fills the window.
+            if not room or cut is not None:
                 break
         if room and cut is not None:
             yield cut, int(start[cut]), room, sequence, window - room

@@ -342,3 +342,22 @@ def test_poor_quality_is_learnt(spark):
     assert accuracy(scored, lambda i: int(i % 3 != 0)) > 0.95 and scored.count() == 602
     unknown = quality_classifier.train(table, labels.limit(0), vectors)
     assert quality_classifier.score_documents(table.limit(0), vectors, unknown).count() == 0
+
+
+def test_packing_finds_the_best_matches():
+    """Neighbours come in the order of BM25 scores worked out pair by pair."""
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, 60, rng.integers(1, 40)).tolist() for _ in range(90)]
+    owner = np.repeat(np.arange(90), [len(t) for t in texts])
+    index = packing.Bm25(owner, np.array(sum(texts, []), np.uint64), 90)
+    df, mean = Counter(w for t in texts for w in set(t)), len(owner) / 90
+    idf = {w: np.log(1 + (90 - n + 0.5) / (n + 0.5)) for w, n in df.items()}
+    for seed in range(90):
+        free = np.arange(90) % 7 != seed % 7
+        score = {}
+        for d in np.flatnonzero(free).tolist():
+            norm = 1.2 * (0.25 + 0.75 * len(texts[d]) / mean)
+            score[d] = sum(idf[w] * 2.2 * texts[d].count(w) / (texts[d].count(w) + norm) for w in set(texts[seed]) & set(texts[d]))
+        found = np.concatenate([*index.neighbours(seed, free, 5), np.zeros(0, int)]).tolist()
+        assert sorted(found) == [d for d, s in score.items() if s > 0]
+        assert [score[d] for d in found] == pytest.approx(sorted((s for s in score.values() if s > 0), reverse=True))
