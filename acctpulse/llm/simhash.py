@@ -208,10 +208,14 @@ def keep_one_of_each(docs: DataFrame, k: int = SHINGLE_WORDS, max_bits: int = MA
     """
     digest = F.xxhash64("text")
     rows = stored(docs.select("doc_id", digest.alias("digest"), fingerprint(F.col("text"), k).alias("fp")), "simhash")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
-    texts = stored(_grouped(rows, max_bits).groupBy("root", "doc_id", "digest").agg(F.count(F.lit(1)).alias("copies")), "texts")
-    first = texts.groupBy("root").agg(F.min(order).alias("first"))
-    judged = texts.join(first, "root").select(F.struct("doc_id", "digest").alias("_id"), "copies", (order != F.col("first")).alias("goes"))
+    texts = _grouped(rows, max_bits).groupBy("root", "component_id", "doc_id", "digest").agg(F.count(F.lit(1)).alias("copies"))
+    texts = stored(texts.withColumn("leads", F.col("doc_id").eqNullSafe(F.col("component_id"))), "texts")
+    # Few rows have their group's smallest id; where these differ in text, the smallest hash stays.
+    leads = texts.where("leads")
+    leads = leads.join(leads.groupBy("root").agg(F.min("digest").alias("first")), "root").withColumn("goes", F.col("digest") != F.col("first"))
+    judged = leads.select("doc_id", "digest", "copies", "goes").unionByName(
+        texts.where("not leads").select("doc_id", "digest", "copies", F.lit(True).alias("goes"))
+    ).select(F.struct("doc_id", "digest").alias("_id"), "copies", "goes")
     row = F.struct(docs["doc_id"], digest.alias("digest"))
     gone = judged.where("goes").select("_id")
     rest = docs.join(gone, row == gone["_id"], "left_anti")
