@@ -9,7 +9,7 @@ account ids:
     ledger/      cleaned meeting rows first seen in the batch (see streaming.ledger)
     partials/    per (account, host) meeting metric partials of those rows
     scorecard/   scorecard rows that changed in the batch (a keyed change log)
-    snapshots/   every few batches, the accounts, users, subscriptions and partials so far
+    snapshots/   every few batches, all of these tables so far, but for the ledger
     batches/     one marker per finished batch, written last
 
 A batch reads the buckets of the accounts it touches, from the last snapshot and the batches after it,
@@ -90,6 +90,8 @@ def _state(spark: SparkSession, state_dir: str, table: str, schema: StructType,
 
 def _write_snapshots(spark: SparkSession, state_dir: str, schemas: dict, snapshot: int, end: int, buckets: int) -> None:
     """Fold the state of all batches before ``end`` into one snapshot per table."""
+    cards = sinks.latest_per_key(_state(spark, state_dir, "scorecard", schemas["scorecard"], snapshot, end), ["account_id"])
+    sinks.write_batch_partition(cards, os.path.join(state_dir, "snapshots", "scorecard"), end - 1, ("bucket",))
     for table in STATE_TABLES:
         rows = _state(spark, state_dir, table, schemas[table], snapshot, end).drop("batch_id")
         folded = rows.distinct()
@@ -147,7 +149,7 @@ def refresh_scorecard(
         rollups.subscription_rollup(rollups.active_subscriptions(subs.distinct())),
         rollups.merge_host_partials(partials, regroup=True),
     )
-    log = sinks.read_batches_before(spark, os.path.join(state_dir, "scorecard"), schemas["scorecard"], batch_id)
+    log = _state(spark, state_dir, "scorecard", schemas["scorecard"], snapshot, batch_id)
     stored = _touching(_latest_cards(log.where(F.col("bucket").isin(used))), touched)
     changed = sc.scorecard_from_profile(profile).subtract(stored).withColumn("bucket", account_bucket("account_id", buckets))
     sinks.write_batch_partition(changed, os.path.join(state_dir, "scorecard"), batch_id, ("bucket",))

@@ -1,9 +1,10 @@
 """Ledger of cleaned meeting rows already seen, kept across batches and restarts.
 
 Each batch appends the cleaned rows that no earlier batch produced, with
-their first arrival time, under ``batch_id=<id>/event_day=<day>``.  A batch
-compares only with the days it touches (partition pruning) and only with
-earlier batches, so replaying a batch after a failure gives the same result.
+their first arrival time, under ``batch_id=<id>/event_day=<day>``.  Their keys
+are also kept per day in a folded table.  A batch reads only the keys of the
+days it touches and only from earlier batches, so its cost does not grow with their
+number, and replaying it after a failure gives the same result.
 
 Rows are compared by a stored 32-byte key, the SHA-256 of the row's JSON
 form (JSON keeps NULL apart from '' and needs no delimiter), so the state
@@ -23,6 +24,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType, T
 
 from acctpulse.plans.staging import CLEAN_EVENT_COLUMNS, clean_events_with_arrival
 from acctpulse.sources import sinks
+from acctpulse.sources.folded import FoldedTable
 
 UNDATED = "undated"
 
@@ -57,15 +59,17 @@ def new_clean_rows(spark: SparkSession, ledger_dir: str, raw_batch: DataFrame, b
     try:
         # One row per touched day: bounded by the calendar, not by the data.
         days = [r.event_day for r in cleaned.select("event_day").distinct().collect()]
-        seen = (sinks.read_batches_before(spark, ledger_dir, schema, batch_id)
-                .where(F.col("event_day").isin(days)).select("event_day", "row_key"))
-        # Only keys that the batch holds too matter, so the stored side shrinks before the second join.
         keys = ["event_day", "row_key"]
+        known = FoldedTable(spark, f"{ledger_dir}-keys", StructType([schema[c] for c in keys]), "event_day")
+        seen = known.read(days, batch_id).select(*keys)
+        # Only keys that the batch holds too matter, so the stored side shrinks before the second join.
         fresh = cleaned.join(seen.join(cleaned.select(*keys), keys, "left_semi"), keys, "left_anti")
         sinks.write_batch_partition(fresh, ledger_dir, batch_id, partition_by=("event_day",))
     finally:
         cleaned.unpersist()
-    return sinks.read_batches_before(spark, ledger_dir, schema, batch_id + 1).where(F.col("batch_id") == batch_id)
+    stored = sinks.read_batches(spark, ledger_dir, StructType([*schema]).add("batch_id", "integer"), batch_id, batch_id + 1)
+    known.write(stored.select(*keys), batch_id, lambda rows: rows)
+    return stored
 
 
 def ledger_rows(spark: SparkSession, ledger_dir: str, clean_schema: StructType) -> DataFrame:
