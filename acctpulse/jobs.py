@@ -20,6 +20,7 @@ from acctpulse.functions.text import canonical_label, clean_email, clean_name, g
 from acctpulse.operators import rollups, scoring
 from acctpulse.plans import (
     audits,
+    cancellations,
     history,
     host_sketches,
     late_arrivals,
@@ -28,6 +29,7 @@ from acctpulse.plans import (
     name_matches,
     outreach,
     reports,
+    revenue,
     staging,
     summaries,
     trends,
@@ -698,6 +700,17 @@ def account_health_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.account_health_history(*logs)
 
 
+def recurring_revenue_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly recurring revenue and what new, returned, growing, shrinking and lost accounts did to it."""
+    return revenue.recurring_revenue_movements(_accounts(spark, source_dir), read_raw(spark, source_dir, "raw_subscription_versions"))
+
+
+def usage_before_cancelling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usage of paying accounts at each month end, and whether they cancelled within 30 days."""
+    logs = (read_raw(spark, source_dir, name) for name in ("raw_subscription_versions", "raw_events"))
+    return cancellations.usage_before_cancelling(account_health_history(spark, source_dir), *logs)
+
+
 def seats_when_held(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dated meeting with the seats its account had on that day."""
     return history.seats_when_held(read_raw(spark, source_dir, "raw_account_versions"), _events(spark, source_dir))

@@ -108,16 +108,17 @@ def update_record_history(spark: SparkSession, table_dir: str, log: DataFrame) -
 
 # ---------------------------------------------------------------- health at month ends
 
-def _month(c: str) -> Column:
+def month_of(c: str) -> Column:
+    """First day of a timestamp's month in UTC."""
     return F.trunc(utc_date(c), "month")
 
 
-def _with_months(versions: DataFrame, key: str) -> DataFrame:
+def with_months(versions: DataFrame, key: str) -> DataFrame:
     """Add ``since`` and ``until``: a version is the latest at the ends of the months from since to before until."""
     times = versions.select(key, "recorded_at").distinct()
     following = F.lead("recorded_at").over(Window.partitionBy(key).orderBy("recorded_at"))
     times = times.withColumn("_next", following).select(
-        key, "recorded_at", _month("recorded_at").alias("since"), _month("_next").alias("until")
+        key, "recorded_at", month_of("recorded_at").alias("since"), month_of("_next").alias("until")
     )
     return versions.join(times.where("until is null or since < until"), [key, "recorded_at"])
 
@@ -130,11 +131,11 @@ def account_health_history(accounts_log: DataFrame, users_log: DataFrame, raw_ev
     for every month it counts in.
     """
     span = raw_events.agg(F.min("ingested_at").alias("a"), F.max("ingested_at").alias("b"))
-    first, last = span.select(_month("a"), _month("b")).first()
+    first, last = span.select(month_of("a"), month_of("b")).first()
     from_first = lambda c: F.greatest(F.col(c), F.lit(first).cast("date"))
     last_month = F.lit(last).cast("date")
 
-    accounts = _with_months(account_versions(accounts_log), "account_id")
+    accounts = with_months(account_versions(accounts_log), "account_id")
     end = F.least(F.date_sub("until", 1), last_month)
     seats = accounts.where((end >= from_first("since")) & F.lit(first is not None)).select(
         "account_id",
@@ -143,7 +144,7 @@ def account_health_history(accounts_log: DataFrame, users_log: DataFrame, raw_ev
     )
 
     valid = drop_invalid_keys(users_log, "user_id")
-    users = _with_months(distinct_rows(valid.select(*staging.clean_user_columns(), "recorded_at")), "user_id")
+    users = with_months(distinct_rows(valid.select(*staging.clean_user_columns(), "recorded_at")), "user_id")
     steps = F.array(F.struct(from_first("since").alias("month"), F.lit(1).alias("active_users")),
                     F.struct(from_first("until").alias("month"), F.lit(-1).alias("active_users")))
     active = users.where(~F.col("is_ghost_user")).withColumn(
@@ -151,7 +152,7 @@ def account_health_history(accounts_log: DataFrame, users_log: DataFrame, raw_ev
     active = active.groupBy("account_id", "month").agg(F.sum("active_users").alias("active_users"))
 
     meetings = rollups.dated_events(staging.clean_events_with_arrival(raw_events))
-    held = meetings.groupBy("account_id", _month("arrived_at").alias("month")).agg(
+    held = meetings.groupBy("account_id", month_of("arrived_at").alias("month")).agg(
         F.count(F.lit(1)).alias("total_events"), F.count_if("is_basic_meeting").alias("basic_meeting_count")
     )
 

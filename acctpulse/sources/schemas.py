@@ -31,7 +31,11 @@ RAW_COLUMNS = {
 }
 
 # Logs of every recorded version of a raw table's records, with the time of recording.
-VERSION_LOGS = {"raw_account_versions": "raw_accounts", "raw_user_versions": "raw_users"}
+VERSION_LOGS = {
+    "raw_account_versions": "raw_accounts",
+    "raw_user_versions": "raw_users",
+    "raw_subscription_versions": "raw_subscriptions",
+}
 
 # The own id of each raw table is its first column.
 RAW_KEYS = {name: cols[0] for name, cols in RAW_COLUMNS.items()}
