@@ -107,6 +107,8 @@ def write_typed_csv(df: DataFrame, path: str) -> None:
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_typed_csv`` wrote, each column in its type."""
-    rows, _ = load_raw_csv(spark, path, schema.fieldNames())
+    """Read back what ``write_typed_csv`` wrote, each column in its type; a row that can't be read is an error."""
+    rows, rejected = load_raw_csv(spark, path, schema.fieldNames())
+    if not rejected.isEmpty():
+        raise ValueError(f"malformed rows in {path}")
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
