@@ -67,9 +67,8 @@ def load_raw_csv(
     good = parsed.where(F.col(CORRUPT_COLUMN).isNull() & reads_data).select(*columns)
     if not blank_as_null:
         good = good.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
-    # Spark reads the corrupt-record column only together with data columns,
-    # so rejected rows keep their partly parsed fields next to the raw line.
-    rejected = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
+    # Rejected rows keep their partly parsed fields next to the raw line.
+    rejected = parsed.where(F.col(CORRUPT_COLUMN).isNotNull() & reads_data).select(
         *columns, F.col(CORRUPT_COLUMN).alias("raw_line")
     )
     return good, rejected

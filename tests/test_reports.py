@@ -175,4 +175,8 @@ def test_typed_csv_files_lose_nothing(spark, tmp_path):
     back = read_typed_csv(spark, path, table.schema)
     assert back.dtypes == table.dtypes and set(back.collect()) == set(table.collect()) and back.count() == len(rows)
     files = [p.read_text(encoding="utf-8") for p in (tmp_path / "export").glob("part-*")]
+    (tmp_path / "cut").mkdir()
+    (tmp_path / "cut" / "part-0.csv").write_text(files[0] + "only,two\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="malformed"):
+        read_typed_csv(spark, str(tmp_path / "cut"), table.schema)
     assert all(f.startswith("name,n,risk,flag,note,day\n") for f in files) and "0.0000000" in files[0] and "2024-01-31" in files[0]
