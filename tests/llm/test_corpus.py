@@ -140,7 +140,7 @@ def test_packing_round_trip(docs, empty):
 
 def test_bm25_returns_the_document_with_the_same_rare_words():
     owner, words = np.repeat([0, 1, 2, 3], 4), np.array([1, 2, 8, 9, 1, 2, 5, 6, 1, 3, 8, 9, 1, 3, 5, 7], np.uint64)
-    assert packing.Bm25(owner, words, 4).neighbours(0, np.array([False, True, True, True]))[0] == 2
+    assert next(packing.Bm25(owner, words, 4).neighbours(0, np.array([False, True, True, True])))[0] == 2
 
 
 def holds(text: str | None, item: str | None) -> bool:
@@ -288,7 +288,7 @@ def test_shards_are_even_and_move_little(docs, empty):
         return found
 
     before, after = homes(10), homes(11)
-    assert sum(before[i] != after[i] for i in before) < 0.45 * len(before)
+    assert sum(before[i] != after[i] for i in before) < 0.2 * len(before)  # a ninth is the least
 
 
 def test_token_counts(docs, empty):
@@ -315,6 +315,21 @@ def test_language_model_is_a_distribution(docs, empty):
     assert ngram_model.score_documents(docs, ngram_model.train(empty)).count() == len(ROWS)
 
 
+def test_word_counts_and_base_scores_by_hand(spark, docs):
+    """Tokens, known tokens and single-word scores against plain counting over other training rows."""
+    tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None]
+    learnt = [(1, "The cat saw the dog"), (2, "a Cat"), (2, "a Cat"), (None, None), (3, ""), (4, "é É \x0b x" * 50)]
+    counts = Counter(w for _, t in learnt for w in tokens(t))
+    n, v = sum(counts.values()), len(counts)
+    model = ngram_model.train(spark.createDataFrame(learnt, "doc_id long, text string"), buckets=5)
+    assert (model.n_tokens, model.n_words) == (n, v)
+    texts = [(i, t) for i, t in enumerate([*(t for _, t in learnt), *(t for _, t in ROWS), "the the unseen CAT"])]
+    for r in ngram_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string"), model).collect():
+        own = tokens(texts[r.doc_id][1])
+        assert (r.n_tokens, r.n_known) == (len(own), sum(counts[w] > 0 for w in own))
+        assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (n + v + 1)) for w in own))
+
+
 def labelled(spark, column: str, bad):
     """Made-up documents with labels; ``bad`` spoils the text of every third."""
     texts = [(i, bad(prose(60)) if i % 3 == 0 else prose(60)) for i in range(600)] + [(None, None), (9999, "")]
@@ -361,3 +376,17 @@ def test_packing_finds_the_best_matches():
         found = np.concatenate([*index.neighbours(seed, free, 5), np.zeros(0, int)]).tolist()
         assert sorted(found) == [d for d, s in score.items() if s > 0]
         assert [score[d] for d in found] == pytest.approx(sorted((s for s in score.values() if s > 0), reverse=True))
+
+
+def test_hosts_that_mostly_fail_lose_their_good_documents(spark):
+    """One host fails nearly always, one hardly ever, and one has a single bad document, which proves little."""
+    good, bad = (lambda: prose(60)), (lambda: "too short")
+    rows = [("spam", bad() if i else good()) for i in range(40)] + [("news", good() if i else bad()) for i in range(40)]
+    rows += [("new", bad())] + [(f"site{i}", good()) for i in range(40) for _ in range(3)] + [(None, good())]
+    docs = spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
+    judged = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
+    kept = {i for i, r in judged.items() if r.kept}
+    assert kept == {i for i, (h, t) in enumerate(rows) if t != "too short" and h != "spam"}
+    rate = {h: judged[i].host_failure_rate for i, (h, _) in enumerate(rows)}
+    assert 0.8 < rate["spam"] < 39 / 40 and 0 < rate["news"] < 0.1 and rate["news"] < rate["new"] < 0.9
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == kept
