@@ -120,7 +120,7 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
             tops.select(F.col("below").alias("id"), F.col("parent").alias("above")), "id", "left"
         ).withColumn("parent", F.coalesce("above", "parent")).drop("above")
         leaves = inner.where("n = 0")
-        finished.append(leaves.select("id", *values))
+        finished.append(stored(leaves.select("id", *values), "leaves"))
         # Rake the leaves.
         gained = tops.select("parent", *values).unionByName(leaves.where("parent is not null").select("parent", *values))
         gained = gained.groupBy(F.col("parent").alias("id")).agg(*[F.sum(c).alias(f"_{c}") for c in values])
@@ -129,13 +129,13 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         ), "tree")
         if left.isEmpty():
             break
-    totals = finished[0]
-    for leaves in finished[1:]:
-        totals = totals.unionByName(leaves)
-    for links in reversed(chains):
+    # A chain's end was finished in the chain's round or later, so each round reads those tables only.
+    totals = None
+    for links, leaves in zip(reversed(chains), reversed(finished)):
+        totals = totals.unionByName(leaves) if totals else leaves
         below = totals.select(F.col("id").alias("below"), *[F.col(c).alias(f"_{c}") for c in values])
         again = links.join(below, "below").select("id", *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in values])
-        totals = totals.unionByName(again)
+        totals = totals.unionByName(stored(again, "totals"))
     return totals
 
 
