@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from acctpulse.functions import rules
 
 # A word is a maximal run of letters and digits of any script; splitting after
-# every other character leaves pieces that each start one word.
-_WORD_START_SPLIT = r"(?<=[^\p{L}\p{N}])"
+# every other character leaves pieces that each start one word.  The last letter
+# is one of two UTF-16 units; only with such a one does Java look back by whole characters.
+_WORD_START_SPLIT = "(?<=[^\\p{L}\\p{N}\U00010400])"
 
 
 def trim_spaces(c: Column) -> Column:

@@ -79,28 +79,33 @@ def _stored_periods(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _open_periods(rows: DataFrame) -> DataFrame:
+    """Each account's open period: the one written by the last run that had news of the account."""
+    period = F.max_by(F.struct("valid_from", "valid_to", *ACCOUNT_STATE), "run")
+    return rows.where("is_open").groupBy("account_id").agg(period.alias("period")).select("account_id", "period.*")
+
+
 def record_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored periods of every account: those closed by any run, and those the last run left open."""
+    """The stored periods of every account: those closed by any run, and the one that is still open."""
     rows = _stored_periods(spark, table_dir)
-    last = rows.agg(F.max("run")).first()[0]
-    return rows.where(~F.col("is_open") | (F.col("run") == F.lit(last))).drop("run", "is_open")
+    return rows.where(~F.col("is_open")).drop("run", "is_open").unionByName(_open_periods(rows))
 
 
 def update_record_history(spark: SparkSession, table_dir: str, log: DataFrame) -> DataFrame:
     """Add newly recorded versions to the stored history and return it.
 
     ``log`` may hold new rows only or the whole log again: versions up to the start of an account's
-    open period are skipped.  A run writes the periods it closed and all open ones, in one commit;
-    closed periods are never read or written again.
+    open period are skipped.  In one commit, a run writes the periods that it closed and the open ones of
+    the accounts it has news of; closed periods are never read or written again.
     """
     before = _stored_periods(spark, table_dir)
     last = before.agg(F.max("run")).first()[0]
-    still_open = before.where(F.col("is_open") & (F.col("run") == F.lit(last))).select(
-        "account_id", F.col("valid_from").alias("recorded_at"), *ACCOUNT_STATE
-    )
+    still_open = _open_periods(before).withColumnRenamed("valid_from", "recorded_at").drop("valid_to")
     since = still_open.select("account_id", F.col("recorded_at").alias("_since"))
     fresh = account_versions(log).join(since, "account_id", "left").where("_since is null or recorded_at > _since").drop("_since")
-    periods = _periods(still_open.unionByName(fresh)).withColumn("is_open", F.col("valid_to").isNull())
+    both = still_open.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True)))
+    news = both.withColumn("_new", F.bool_or("_new").over(Window.partitionBy("account_id"))).where("_new")
+    periods = _periods(news).withColumn("is_open", F.col("valid_to").isNull())
     run = 0 if last is None else last + 1
     periods.write.mode("overwrite").partitionBy("is_open").parquet(os.path.join(table_dir, f"run={run}"))
     return record_history(spark, table_dir)

@@ -57,6 +57,9 @@ def test_periods_of_a_log_read_in_one_or_two_runs(spark):
     assert found(history.update_record_history(spark, grown, log(spark, LATER))) == WANTED
     assert found(history.update_record_history(spark, grown, log(spark, FIRST + LATER))) == WANTED
     assert found(history.update_record_history(spark, grown, log(spark, []))) == WANTED
+    # The later runs had no news of A2, so none wrote it again.
+    stored = spark.read.parquet(grown).groupBy("account_id").count().collect()
+    assert {r.account_id: r["count"] for r in stored} == {"A1": 4, "A2": 1, "A3": 1}
     assert history.update_record_history(spark, folder(), log(spark, [])).count() == 0
 
 

@@ -273,3 +273,10 @@ def test_title_case_keeps_characters_without_a_one_character_form(spark):
 
     names = spark.createDataFrame([("\u00dfeta ABC",), ("\u0149ab",), ("\ufb01ne",), ("a\u0130B",)], "n string")
     assert [r[0] for r in names.select(title_case(names.n)).collect()] == ["\u00dfeta Abc", "\u0149ab", "\ufb01ne", "A\u0130b"]
+
+
+def test_title_case_reads_letters_of_two_utf16_units_as_letters(spark):
+    from acctpulse.functions.text import title_case
+
+    names = spark.createDataFrame([("a\U00010428B c",), ("\U00010428\U00010400",), ("\U0001f600bC",)], "n string")
+    assert [r[0] for r in names.select(title_case(names.n)).collect()] == ["A\U00010428b C", "\U00010400\U00010428", "\U0001f600Bc"]
