@@ -9,7 +9,8 @@ weight times the second word's share of all distinct pairs (Chen and Goodman, 19
 training hasn't seen gets an even share of what the lower order leaves.
 
 Words are white-space separated, A-Z lower-cased; each text ends with an end token, which also counts as
-a token.  Null and empty texts are the end token alone.  The shared folder must be mounted on all workers.
+a token.  Null and empty texts are the end token alone.  Repeated rows count and are scored one by one; other
+columns are ignored; an empty table gives an empty result.  The shared folder must be mounted on all workers.
 """
 
 from __future__ import annotations

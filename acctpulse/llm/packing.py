@@ -6,7 +6,7 @@ is cut to the room left and its rest seeds the next window, so only a shard's la
 Documents longer than a window are cut into whole windows and a rest.
 
 No text is shuffled, and memory is bounded by a shard.  Null and empty texts are documents of the end
-token alone; repeated rows are packed one by one; an empty table gives no pieces.
+token alone; repeated rows are packed one by one; other columns are ignored; an empty table gives no pieces.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ Each document is measured on its whole text.  The share of failing documents of
 a host with three documents isn't judged like one with three million.
 
 Null texts have no words and fail; documents with a null host share one host; repeated rows are
-judged one by one; an empty table gives an empty result.
+judged one by one; other columns are ignored by ``judge`` and kept by ``keep_good``; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ clockwise.  So shard sizes differ by one row at most, and adding a shard moves f
 not have had to move anyway.
 
 Only counts per ring point reach the driver: shards times points, whatever the number of rows.
-Repeated rows are separate rows; null keys hash like any value; an empty table gives an empty result.
+Repeated rows are separate rows; null keys hash like any value; other columns are ignored; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations

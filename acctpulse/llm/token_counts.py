@@ -8,7 +8,8 @@ If an overlap holds no such boundary it is doubled, up to the end of the text.
 Other documents are cut at spaces between two visible characters, which always begin a pre-token,
 and each distinct piece of a batch is encoded once.
 
-Null and empty texts have no tokens; repeated rows are counted one by one.
+Null and empty texts have no tokens; repeated rows are counted one by one; other columns are ignored; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
