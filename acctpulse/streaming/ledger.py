@@ -1,27 +1,27 @@
 """Ledger of cleaned meeting rows already seen, kept across batches and restarts.
 
 Each batch appends the cleaned rows that no earlier batch produced, with
-their first arrival time, under ``batch_id=<id>/event_day=<day>``.  Their keys
-are also kept per day in a folded table.  A batch reads only the keys of the
-days it touches and only from earlier batches, so its cost does not grow with their
-number, and replaying it after a failure gives the same result.
+their first arrival time, under ``batch_id=<id>/event_month=<month>``.  Their keys
+are also kept per month in a folded table.  A batch reads only the keys of the
+months it touches and only from earlier batches, so its cost does not grow with their
+number, and replaying it after a failure gives the same result.  Months keep the folders
+of a batch few, also when its meetings spread over years.
 
 Rows are compared by a stored 32-byte key, the SHA-256 of the row's JSON
 form (JSON keeps NULL apart from '' and needs no delimiter), so the state
 side of the comparison reads two narrow columns instead of every cleaned
 column.  Two different rows would have to collide in SHA-256 to be mistaken
 for each other.
-
-The stored keys are first cut to those that the batch holds too, so the second
-join is small; Spark picks both joins from the sizes it knows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType, TimestampType
 
+from acctpulse.functions.parse import parse_date
+from acctpulse.operators.keys import drop_invalid_keys
 from acctpulse.plans.staging import CLEAN_EVENT_COLUMNS, clean_events_with_arrival
 from acctpulse.sources import sinks
 from acctpulse.sources.folded import FoldedTable
@@ -30,16 +30,16 @@ UNDATED = "undated"
 
 
 def ledger_schema(clean_schema: StructType) -> StructType:
-    """Schema of ledger rows: the cleaned columns, first arrival, row key and the event-day partition."""
+    """Schema of ledger rows: the cleaned columns, first arrival, row key and the month partition."""
     return StructType(
         list(clean_schema.fields)
         + [StructField("arrived_at", TimestampType()), StructField("row_key", BinaryType()),
-           StructField("event_day", StringType())]
+           StructField("event_month", StringType())]
     )
 
 
-def _event_day(c: str = "event_date"):
-    return F.coalesce(F.concat(F.lit("d"), F.date_format(F.col(c), "yyyy-MM-dd")), F.lit(UNDATED))
+def _event_month(day: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("m"), F.date_format(day, "yyyy-MM")), F.lit(UNDATED)).alias("event_month")
 
 
 def row_key():
@@ -52,21 +52,17 @@ def new_clean_rows(spark: SparkSession, ledger_dir: str, raw_batch: DataFrame, b
 
     Returns the stored new rows (read back, so later steps do not recompute them).
     """
+    # One row per touched month, from one raw column: bounded by the calendar, not by the data.
+    held = drop_invalid_keys(raw_batch, "event_id").select(_event_month(parse_date(F.col("event_date"))))
+    months = [r.event_month for r in held.distinct().collect()]
     cleaned = clean_events_with_arrival(raw_batch).select(
-        *CLEAN_EVENT_COLUMNS, "arrived_at", row_key().alias("row_key"), _event_day().alias("event_day")
-    ).persist()  # asked for its days, compared and written: clean the batch once
+        *CLEAN_EVENT_COLUMNS, "arrived_at", row_key().alias("row_key"), _event_month(F.col("event_date"))
+    )
     schema = ledger_schema(StructType([cleaned.schema[c] for c in CLEAN_EVENT_COLUMNS]))
-    try:
-        # One row per touched day: bounded by the calendar, not by the data.
-        days = [r.event_day for r in cleaned.select("event_day").distinct().collect()]
-        keys = ["event_day", "row_key"]
-        known = FoldedTable(spark, f"{ledger_dir}-keys", StructType([schema[c] for c in keys]), "event_day")
-        seen = known.read(days, batch_id).select(*keys)
-        # Only keys that the batch holds too matter, so the stored side shrinks before the second join.
-        fresh = cleaned.join(seen.join(cleaned.select(*keys), keys, "left_semi"), keys, "left_anti")
-        sinks.write_batch_partition(fresh, ledger_dir, batch_id, partition_by=("event_day",))
-    finally:
-        cleaned.unpersist()
+    keys = ["event_month", "row_key"]
+    known = FoldedTable(spark, f"{ledger_dir}-keys", StructType([schema[c] for c in keys]), "event_month")
+    fresh = cleaned.join(known.read(months, batch_id).select(*keys), keys, "left_anti")
+    sinks.write_batch_partition(fresh, ledger_dir, batch_id, partition_by=("event_month",))
     stored = sinks.read_batches(spark, ledger_dir, StructType([*schema]).add("batch_id", "integer"), batch_id, batch_id + 1)
     known.write(stored.select(*keys), batch_id, lambda rows: rows)
     return stored

@@ -52,3 +52,12 @@ def test_ledger_keeps_first_arrival_and_tells_null_from_text(spark):
     assert stored.count() == 4
     firsts = {(r.event_id, r.user_id, r.features_used): r.arrived_at for r in stored.collect()}
     assert firsts[("EVT00000000001", "USR000000001", "chat")] == _at(1)
+
+
+def test_a_batch_writes_one_folder_per_month(spark, tmp_path):
+    days = [dt.date(2024, 9, 1) + dt.timedelta(n) for n in range(45)]
+    rows = [_row(f"EVT{n:011}", "USR000000001", 1, date=day.isoformat()) for n, day in enumerate(days)]
+    assert new_clean_rows(spark, str(tmp_path / "ledger"), _batch(spark, rows), 0).count() == 45
+    for table in ("ledger/batch_id=0", "ledger-keys/rows/batch_id=0"):
+        folders = {f for f in os.listdir(tmp_path / table) if "=" in f}
+        assert folders == {"event_month=m2024-09", "event_month=m2024-10"}
