@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from acctpulse.functions.arith import rounded_ratio, utc_date
 from acctpulse.operators import rollups
+from acctpulse.operators.keys import with_known_key
 from acctpulse.operators.scoring import unused_addon_conditions
 
 POOR_HEALTH = ("Critical", "At Risk")
@@ -218,7 +219,7 @@ def monthly_account_usage(accounts: DataFrame, events: DataFrame) -> DataFrame:
         F.sum("minutes").cast("decimal(28,6)").alias("total_duration_mins"),
         F.sum("basic").alias("_basic"),
     )
-    known = per_month.join(accounts.select("account_id"), "account_id", "left_semi")
+    known = with_known_key(per_month, accounts, "account_id")
     return known.select(
         "account_id", "month", "total_events", "unique_hosts", "total_duration_mins",
         rounded_ratio("_basic", "total_events", 100).alias("basic_meeting_pct"),
@@ -257,7 +258,7 @@ def late_event_arrivals(accounts: DataFrame, events_with_arrival: DataFrame, lat
         F.max("delay_days").alias("max_delay_days"),
         F.count(F.lit(1)).alias("dated_events"),
     )
-    known = per_account.join(accounts.select("account_id"), "account_id", "left_semi")
+    known = with_known_key(per_account, accounts, "account_id")
     return known.where(F.col("late_events") > 0).select(
         "account_id", "late_events", "max_delay_days", "dated_events"
     )
@@ -269,7 +270,7 @@ def undated_events(accounts: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if(F.col("event_date").isNull()).alias("undated_events"),
         F.count(F.lit(1)).alias("total_clean_events"),
     )
-    known = per_account.join(accounts.select("account_id"), "account_id", "left_semi")
+    known = with_known_key(per_account, accounts, "account_id")
     return known.where(F.col("undated_events") > 0)
 
 
@@ -538,7 +539,7 @@ def host_retention(accounts: DataFrame, events: DataFrame) -> DataFrame:
     by_account = Window.partitionBy("account_id").orderBy("month")
     prev = F.when(F.lag("month").over(by_account) == F.add_months("month", -1),
                   F.lag("hosts").over(by_account)).otherwise(F.lit(0).cast("bigint"))
-    known = per_month.join(accounts.select("account_id"), "account_id", "left_semi")
+    known = with_known_key(per_month, accounts, "account_id")
     return known.withColumn("prev_month_hosts", prev).select(
         "account_id", "month", "hosts", "prev_month_hosts", "retained_hosts",
         rounded_ratio("retained_hosts", "prev_month_hosts", 100).alias("retention_pct"),

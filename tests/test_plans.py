@@ -81,6 +81,23 @@ def test_hosts_are_cut_to_the_busiest_before_the_shuffle(spark):
     assert lines[partial - 1].startswith("Exchange hashpartitioning(account_id")
 
 
+def _assert_meetings_added_up_first(df):
+    # Otherwise all steps of the report can end up in the same tasks, by account.
+    plan = _plan(df).splitlines()
+    scan = next(i for i, ln in enumerate(plan) if "FileScan parquet" in ln and "raw_events" in ln)
+    shuffled = max(i for i, ln in enumerate(plan[:scan]) if "Exchange hashpartitioning(" in ln)
+    assert "event_id#" in plan[shuffled]
+    assert not any("Join" in ln for ln in plan[shuffled:scan])
+
+
+ADDED_UP_FIRST = ["monthly_account_usage"]
+
+
+@pytest.mark.parametrize("name", ADDED_UP_FIRST)
+def test_meetings_are_added_up_before_accounts_are_looked_up(spark, name):
+    _assert_meetings_added_up_first(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+
+
 def test_reports_read_the_stored_scorecard(spark, tmp_path):
     source = os.path.join(data_root(), "sf0.001")
     jobs.build_account_scorecard(spark, source, str(tmp_path))
