@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctpulse.functions.arith import rounded_ratio
+from acctpulse.operators.keys import with_known_key
 from acctpulse.operators.rollups import dated_events
 from acctpulse.sources.sinks import stored
 
@@ -25,8 +26,8 @@ def usage_level_changes(accounts: DataFrame, events: DataFrame) -> DataFrame:
     integer and a fraction, both exact, so equal scores are equal and the earliest split wins.  Meetings are
     counted per account and week before anything else, so each account is at most one row per week.
     """
-    held = dated_events(events).join(accounts.select("account_id"), "account_id", "left_semi")
-    daily = stored(held.groupBy("account_id", "event_date").agg(F.count(F.lit(1)).alias("n")), "daily-meetings")
+    held = dated_events(events).groupBy("account_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
+    daily = stored(with_known_key(held, accounts, "account_id"), "daily-meetings")
     span = daily.agg(F.min("event_date").alias("a"), F.max("event_date").alias("b"))
     # Full weeks: from the first Monday on or after the first day to the last Sunday on or before the last.
     first, weeks = span.select(

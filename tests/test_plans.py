@@ -8,6 +8,7 @@ import re
 import pytest
 
 from acctpulse import jobs
+from acctpulse.plans import trends
 from tests.conftest import data_root
 
 LAZY_JOBS = [
@@ -98,6 +99,13 @@ def test_meetings_are_added_up_before_accounts_are_looked_up(spark, name):
     _assert_meetings_added_up_first(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
 
 
+def test_level_changes_count_meetings_before_accounts_are_looked_up(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(trends, "stored", lambda df, name: counted.append(df) or df)
+    jobs.usage_level_changes(spark, os.path.join(data_root(), "sf0.001"))
+    _assert_meetings_added_up_first(counted[0])
+
+
 def test_reports_read_the_stored_scorecard(spark, tmp_path):
     source = os.path.join(data_root(), "sf0.001")
     jobs.build_account_scorecard(spark, source, str(tmp_path))
