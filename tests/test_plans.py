@@ -91,7 +91,7 @@ def _assert_meetings_added_up_first(df):
     assert not any("Join" in ln for ln in plan[shuffled:scan])
 
 
-ADDED_UP_FIRST = ["monthly_account_usage", "host_concentration", "addon_usage_trend"]
+ADDED_UP_FIRST = ["monthly_account_usage", "host_concentration", "addon_usage_trend", "approx_duration_quantiles"]
 
 
 @pytest.mark.parametrize("name", ADDED_UP_FIRST)
