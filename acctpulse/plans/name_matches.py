@@ -20,33 +20,33 @@ def name_pieces(accounts: DataFrame) -> DataFrame:
     return padded.select("account_id", "account_name", F.array_sort(F.array_distinct(pieces)).alias("pieces"))
 
 
-def _nearest(single: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each set in ``single`` the most similar other one of ``sets``, if similar enough.
+def _nearest(sets: DataFrame) -> DataFrame:
+    """For each set of pieces that only one account has, the most similar other set, if similar enough.
 
     Two sets that share 70% of their pieces also share one among the rarest pieces of each: those that
-    remain when 70% are taken away.  Only sets with such a piece in common are compared, in full.
+    remain when 70% are taken away.  Only sets with such a piece in common are compared, in full, where they
+    meet at the first one.  So pairs are neither stored nor made unique, however many there are.
     """
     common = sets.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    account = (F.col("first.account_id").alias("account_id"), F.col("first.account_name").alias("account_name"))
+    ranked = sets.select(*account, F.col("second").isNull().alias("asks"), F.explode("pieces").alias("piece")).join(common, "piece").groupBy(
+        "account_id", "account_name", "asks"
+    ).agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "piece"))), lambda x: x.piece).alias("pieces"))
     size = F.size("pieces")
     short = size - F.ceil(size * LEAST_SIMILARITY_PCT / 100) + 1
-    ranked = sets.select("set_id", "pieces", F.explode("pieces").alias("piece")).join(common, "piece").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("by_rarity")
-    )
-    rare = sets.join(ranked, "set_id").select(
-        "set_id", size.alias("size"), F.explode(F.slice("by_rarity", F.lit(1), short.cast("int"))).alias("p")
-    ).select("set_id", "size", F.col("p.piece").alias("piece"))
-    asking = rare.join(single.select("set_id"), "set_id", "left_semi").select(F.col("set_id").alias("asking"), F.col("size").alias("asking_size"), "piece")
-    fits = (100 * F.least("size", "asking_size") >= LEAST_SIMILARITY_PCT * F.greatest("size", "asking_size")) & (F.col("asking") != F.col("set_id"))
-    pairs = asking.join(rare, "piece").where(fits).select("asking", "set_id").distinct()
-    compared = pairs.join(sets.select("set_id", F.col("pieces").alias("theirs"), "first"), "set_id").join(
-        single.select(F.col("set_id").alias("asking"), F.col("first.account_id").alias("account_id"), F.col("first.account_name").alias("account_name"), "pieces"), "asking"
-    ).withColumn("both", F.size(F.array_intersect("pieces", "theirs"))).withColumn("either", size + F.size("theirs") - F.col("both"))
-    similar = compared.where(100 * F.col("both") >= LEAST_SIMILARITY_PCT * F.col("either")).withColumn("similarity", F.col("both") / F.col("either"))
-    best = F.struct((-F.col("similarity")).alias("s"), F.col("first.account_id").alias("id"))
-    return similar.groupBy("account_id", "account_name").agg(F.min_by(F.struct("first", "similarity"), best).alias("m")).select(
-        "account_id", "account_name", F.col("m.first.account_id").alias("match_account_id"),
-        F.col("m.first.account_name").alias("match_account_name"), "m.similarity",
-    )
+    rare = ranked.select("*", F.posexplode(F.slice("pieces", F.lit(1), short.cast("int"))).alias("before", "piece"))
+    theirs = rare.drop("asks").withColumnsRenamed({c: f"match_{c}" for c in ("account_id", "account_name", "pieces", "before")})
+    their_size = F.size("match_pieces")
+    enough = lambda both: 100 * both >= LEAST_SIMILARITY_PCT * (size + their_size - both)
+    # Sets that meet first here have only what follows in common.
+    first = ~F.arrays_overlap(F.slice("pieces", F.lit(1), F.col("before")), F.slice("match_pieces", F.lit(1), F.col("match_before")))
+    most = F.least(size - F.col("before"), their_size - F.col("match_before"))
+    met = rare.where("asks").join(theirs, "piece").where((F.col("account_id") != F.col("match_account_id")) & enough(most) & first)
+    similar = met.withColumn("both", F.size(F.array_intersect("pieces", "match_pieces"))).where(enough(F.col("both"))).withColumn(
+        "similarity", F.col("both") / (size + their_size - F.col("both")))
+    match = F.struct("match_account_id", "match_account_name", "similarity")
+    best = F.struct((-F.col("similarity")).alias("s"), F.col("match_account_id").alias("id"))
+    return similar.groupBy("account_id", "account_name").agg(F.min_by(match, best).alias("m")).select("account_id", "account_name", "m.*")
 
 
 def similar_account_names(accounts: DataFrame) -> DataFrame:
@@ -62,10 +62,10 @@ def similar_account_names(accounts: DataFrame) -> DataFrame:
     sets = firsts.groupBy("pieces").agg(
         F.min_by(account, "_rank").alias("first"), F.max_by(F.when(F.col("_rank") == 2, account), "_rank").alias("second")
     )
-    sets = stored(sets.withColumn("set_id", F.col("first.account_id")), "name-sets")
+    sets = stored(sets, "name-sets")
     match = F.when(F.col("account_id") == F.col("first.account_id"), F.col("second")).otherwise(F.col("first"))
     equal = named.join(sets.where("second is not null").select("pieces", "first", "second"), "pieces").withColumn("m", match).select(
         "account_id", "account_name", F.col("m.account_id").alias("match_account_id"),
         F.col("m.account_name").alias("match_account_name"), F.lit(1.0).alias("similarity"),
     )
-    return equal.unionByName(_nearest(sets.where("second is null"), sets))
+    return equal.unionByName(_nearest(sets))

@@ -51,3 +51,11 @@ def test_close_spellings_equal_all_pairs(spark):
     table = spark.createDataFrame(list(accounts.items()), "account_id string, account_name string")
     assert {tuple(r) for r in name_matches.similar_account_names(table).collect()} == all_pairs(accounts)
     assert name_matches.similar_account_names(table.limit(0)).collect() == []
+
+
+def test_pairs_of_names_are_not_gathered_to_be_made_unique(spark):
+    names = [("A1", "Northwind Traders"), ("A2", "Northwind Trader"), ("A3", "Blue Harbor")]
+    matches = name_matches.similar_account_names(spark.createDataFrame(names, "account_id string, account_name string"))
+    plan = matches._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[([^\]]+)\], \[\1\]", plan)
+    assert {(r.account_id, r.match_account_id) for r in matches.collect()} == {("A1", "A2"), ("A2", "A1")}
