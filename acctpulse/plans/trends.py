@@ -15,6 +15,8 @@ LEAST_WEEKS = 4  # on each side of a change
 LEAST_SCORE = 15
 DORMANT_DAYS = MONTH_DAYS = 30
 LEAST_SHARE_PCT = 1
+MEETINGS_PER_TASK = 500_000
+MEETINGS_PER_ROW = 10_000
 
 
 # ---------------------------------------------------------------- lasting changes
@@ -107,19 +109,29 @@ def feature_items(features: str):
     return F.filter(F.coalesce(entries, F.array()), lambda x: ~x.isin("", "n/a", "null"))
 
 
+def _one_row_each(counted: DataFrame, total: int) -> DataFrame:
+    """Repeat every item list of ``counted`` ``n`` times, dealt evenly over as many tasks as ``total`` rows need."""
+    begun = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(MEETINGS_PER_ROW))).alias("begun")
+    parts = counted.select("items", "n", begun).repartition(total // MEETINGS_PER_TASK + 1)
+    left = F.least(F.col("n") - F.col("begun"), F.lit(MEETINGS_PER_ROW))
+    return parts.select("items", F.explode(F.sequence(F.lit(1), left))).select("items")
+
+
 def feature_combinations(subscription_features: DataFrame, events: DataFrame) -> DataFrame:
     """Sets of features and paid add-ons that occur together in at least 1% of meetings, by FP-growth.
 
-    ``subscription_features`` is one row per known account with its add-on flags.
+    ``subscription_features`` is one row per known account with its add-on flags.  Equal meetings are counted
+    before accounts are looked up, so an account with very many is a few rows there.
     """
     paid = F.filter(F.array(*[F.when(F.col(c), item) for c, item in ADDON_ITEMS.items()]), lambda x: x.isNotNull())
     accounts = subscription_features.select("account_id", paid.alias("paid"))
-    items = dated_events(events).select("account_id", feature_items("features_used").alias("used")).join(accounts, "account_id")
-    items = stored(items.select(F.array_distinct(F.concat("used", "paid")).alias("items")), "meeting-items")
-    total = items.count()
+    held = dated_events(events).groupBy("account_id", "features_used").agg(F.count(F.lit(1)).alias("n")).join(accounts, "account_id")
+    items = F.array_sort(F.array_distinct(F.concat(feature_items("features_used"), "paid")))
+    counted = stored(held.groupBy(items.alias("items")).agg(F.sum("n").alias("n")), "meeting-items")
+    total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # Slightly under the bar, which is then applied exactly.
     growth = FPGrowth(itemsCol="items", minSupport=LEAST_SHARE_PCT / 100 * (1 - 1e-9))
-    sets = growth.fit(items).freqItemsets.where((F.size("items") >= 2) & (100 * F.col("freq") >= LEAST_SHARE_PCT * total))
+    sets = growth.fit(_one_row_each(counted, total)).freqItemsets.where((F.size("items") >= 2) & (100 * F.col("freq") >= LEAST_SHARE_PCT * total))
     return sets.withColumn("total", F.lit(total).cast("long")).select(
         F.array_join(F.array_sort("items"), ",").alias("items"), F.size("items").alias("item_count"), F.col("freq").alias("events"),
         rounded_ratio("freq", "total", 100).alias("events_pct"),

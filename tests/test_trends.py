@@ -116,3 +116,11 @@ def test_feature_combinations_equal_counting_all_subsets(spark):
         counts.update(s for n in range(2, len(items) + 1) for s in combinations(items, n))
     want = {(",".join(s), len(s), n, rounded(Fraction(100 * n, total))) for s, n in counts.items() if 100 * n >= total}
     assert want and {tuple(r) for r in jobs.feature_combinations(spark, folder).collect()} == want
+
+
+def test_equal_meetings_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(trends, "MEETINGS_PER_TASK", 5_000)
+    counted = spark.createDataFrame([(["chat", "polling"], 25_000), ([], 3)], "items array<string>, n bigint").coalesce(1)
+    rows = trends._one_row_each(counted, 25_003)
+    assert {(tuple(r["items"]), r["count"]) for r in rows.groupBy("items").count().collect()} == {(("chat", "polling"), 25_000), ((), 3)}
+    assert max(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) <= 10_000
