@@ -11,20 +11,23 @@ from acctpulse.plans import staging
 from acctpulse.plans.history import month_of, with_months
 
 MONEY = "decimal(38,6)"
+MONTHS_PER_TASK = 1_000_000
 MOVES = ("new_revenue", "returned_revenue", "expansion_revenue", "contraction_revenue", "lost_revenue", "closing_revenue")
 
 
-def monthly_revenue(accounts: DataFrame, subscriptions_log: DataFrame, last_month) -> DataFrame:
+def monthly_revenue(accounts: DataFrame, subscriptions_log: DataFrame, last_month, tasks: int) -> DataFrame:
     """(account_id, month, revenue) for every month at whose end a known account paid.
 
-    An account pays the greatest monthly cost among its active subscriptions, as in its summary.
+    An account pays the greatest monthly cost among its active subscriptions, as in its summary.  Accounts are
+    dealt over ``tasks`` before their periods become months, which are many more rows.
     """
     valid = drop_invalid_keys(subscriptions_log, "subscription_id").select(*staging.clean_subscription_columns(), "recorded_at")
     held = active_subscriptions(with_months(valid, "subscription_id")).where("monthly_cost > 0")
     end = F.coalesce(F.add_months("until", -1), F.lit(last_month).cast("date"))
-    months = held.select("account_id", "monthly_cost", F.explode(F.sequence("since", end, F.expr("interval 1 month"))).alias("month"))
-    paid = months.groupBy("account_id", "month").agg(F.max("monthly_cost").cast(MONEY).alias("revenue"))
-    return paid.join(accounts.select("account_id"), "account_id", "left_semi")
+    periods = held.groupBy("account_id", "since", end.alias("end")).agg(F.max("monthly_cost").alias("monthly_cost"))
+    known = periods.join(accounts.select("account_id"), "account_id", "left_semi").repartition(tasks, "account_id")
+    months = known.select("account_id", "monthly_cost", F.explode(F.sequence("since", "end", F.expr("interval 1 month"))).alias("month"))
+    return months.groupBy("account_id", "month").agg(F.max("monthly_cost").cast(MONEY).alias("revenue"))
 
 
 def recurring_revenue_movements(accounts: DataFrame, subscriptions_log: DataFrame) -> DataFrame:
@@ -33,10 +36,11 @@ def recurring_revenue_movements(accounts: DataFrame, subscriptions_log: DataFram
     An account's paying months are compared with the ones before and after, so a month in which it paid
     nothing needs no row of its own.
     """
-    span = subscriptions_log.agg(F.min("recorded_at").alias("a"), F.max("recorded_at").alias("b"))
-    first, last = span.select(month_of("a"), month_of("b")).first()
+    span = subscriptions_log.agg(F.min("recorded_at").alias("a"), F.max("recorded_at").alias("b"), F.count(F.lit(1)).alias("versions"))
+    months = F.coalesce(F.months_between(month_of("b"), month_of("a")), F.lit(0)).cast("long") + 1
+    first, last, most = span.select(month_of("a"), month_of("b"), F.col("versions") * months).first()
     of_account = Window.partitionBy("account_id").orderBy("month")
-    paid = monthly_revenue(accounts, subscriptions_log, last).select(
+    paid = monthly_revenue(accounts, subscriptions_log, last, most // MONTHS_PER_TASK + 1).select(
         "month", "revenue", F.lag("month").over(of_account).alias("month_before"), F.lag("revenue").over(of_account).alias("before"),
         F.lead("month").over(of_account).alias("month_after"),
     )

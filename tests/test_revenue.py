@@ -63,3 +63,19 @@ def test_an_empty_log_has_no_months(spark):
     folder = os.path.join(data_root(), "odd")
     log = read_raw(spark, folder, "raw_subscription_versions").limit(0)
     assert revenue.recurring_revenue_movements(jobs.clean_accounts(spark, folder), log).collect() == []
+
+
+def test_accounts_are_dealt_over_tasks_before_their_periods_become_months(spark, monkeypatch):
+    from acctpulse.plans import revenue
+
+    monkeypatch.setattr(revenue, "MONTHS_PER_TASK", 12)
+    accounts = spark.createDataFrame([(f"A{i}",) for i in range(20)], "account_id string")
+    log = spark.createDataFrame(
+        [(f"S{i}", f"A{i}", "Pro", None, "2024-01-01", "10", "Active", dt.datetime(2024, 1 + i % 2 * 11, 5)) for i in range(20)],
+        "subscription_id string, account_id string, plan_type string, add_ons string, start_date string, monthly_cost string, status string, recorded_at timestamp",
+    )
+    paid = revenue.monthly_revenue(accounts, log, dt.date(2024, 12, 1), 10)
+    per_task = paid.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(per_task) == 10 and sum(per_task) == 130 and max(per_task) < 100
+    last = max(revenue.recurring_revenue_movements(accounts, log).collect())
+    assert (last.closing_revenue, last.new_revenue, last.paying_accounts) == (200, 100, 20)
