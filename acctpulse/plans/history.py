@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from acctpulse.functions.arith import rounded_ratio, utc_date
 from acctpulse.functions.text import trim_spaces
 from acctpulse.operators import rollups, scoring
-from acctpulse.operators.keys import best_row_per_key, distinct_rows, drop_invalid_keys
+from acctpulse.operators.keys import best_row_per_key, distinct_rows, drop_invalid_keys, gather_copies
 from acctpulse.plans import staging, summaries
 
 ACCOUNT_STATE = tuple(c for c in staging.CLEAN_ACCOUNT_COLUMNS if c != "account_id")
@@ -148,7 +148,7 @@ def account_health_history(accounts_log: DataFrame, users_log: DataFrame, raw_ev
         F.struct("account_size").alias("account"),
     )
 
-    valid = drop_invalid_keys(users_log, "user_id")
+    valid = drop_invalid_keys(gather_copies(users_log, "user_id"), "user_id")
     users = with_months(distinct_rows(valid.select(*staging.clean_user_columns(), "recorded_at")), "user_id")
     steps = F.array(F.struct(from_first("since").alias("month"), F.lit(1).alias("active_users")),
                     F.struct(from_first("until").alias("month"), F.lit(-1).alias("active_users")))

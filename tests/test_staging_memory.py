@@ -8,7 +8,7 @@ from acctpulse.plans import staging
 from acctpulse.sources.schemas import raw_schema
 
 
-@pytest.mark.parametrize("clean", [staging.clean_events])
+@pytest.mark.parametrize("clean", [staging.clean_events, staging.clean_events_with_arrival])
 def test_meetings_are_combined_after_the_only_shuffle(spark, clean, tmp_path):
     row = ("E1", "A1", "U1", "Meeting", "2024-07-01", "30", "4", "chat", None)
     padded = (" E1 ", *row[1:])
