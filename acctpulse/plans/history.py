@@ -148,8 +148,9 @@ def account_health_history(accounts_log: DataFrame, users_log: DataFrame, raw_ev
         F.struct("account_size").alias("account"),
     )
 
-    valid = drop_invalid_keys(gather_copies(users_log, "user_id"), "user_id")
-    users = with_months(distinct_rows(valid.select(*staging.clean_user_columns(), "recorded_at")), "user_id")
+    valid = drop_invalid_keys(users_log, "user_id")
+    versions = gather_copies(valid.select(*staging.clean_user_columns(), "recorded_at"), "user_id")
+    users = with_months(distinct_rows(versions), "user_id")
     steps = F.array(F.struct(from_first("since").alias("month"), F.lit(1).alias("active_users")),
                     F.struct(from_first("until").alias("month"), F.lit(-1).alias("active_users")))
     active = users.where(~F.col("is_ghost_user")).withColumn(
